@@ -10,6 +10,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repolens.plans import contributors as contrib
 from repolens.plans import deployments as deploy
@@ -89,3 +90,130 @@ def popularity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def root_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root counts, flags, times and elapsed days."""
     return root.root_features(_t(spark, data_dir, "repos"), AS_OF)
+
+
+# ------------------------------------------------------- crawl and responses
+
+def _scan_and_responses(spark: SparkSession, data_dir: str):
+    from repolens.sources import responses as rs
+    scan = rs.repo_scan(_t(spark, data_dir, "crawl_requests"))
+    eff = rs.effective_responses(_t(spark, data_dir, "api_responses"))
+    return scan, eff
+
+
+def _roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repolens.sources import responses as rs
+    scan, eff = _scan_and_responses(spark, data_dir)
+    return rs.root_documents(scan, eff)
+
+
+def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repolens.operators import fields
+    return fields.selected_entries(_roots(spark, data_dir))
+
+
+def repo_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One root API URL per requested repository."""
+    from repolens.sources import responses as rs
+    return rs.repo_scan(_t(spark, data_dir, "crawl_requests"))
+
+
+def fetch_repo_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every requested repository's root fetch, replayed from
+    stored responses."""
+    from repolens.sources import responses as rs
+    scan, eff = _scan_and_responses(spark, data_dir)
+    return rs.fetch_repo_roots(scan, eff)
+
+
+def fetch_endpoint_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of the seven followed lists of each fetched repository."""
+    from repolens.sources import responses as rs
+    scan, eff = _scan_and_responses(spark, data_dir)
+    return rs.fetch_endpoint_lists(scan, eff)
+
+
+def select_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested top-level root keys, in request order, typed."""
+    from repolens.operators import fields
+    return fields.select_keys(_selected(spark, data_dir))
+
+
+def select_nested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven nested owner, licence and organization fields."""
+    from repolens.operators import fields
+    return fields.select_nested_keys(_roots(spark, data_dir))
+
+
+def non_url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected entries that are not strings containing 'http'."""
+    from repolens.operators import fields
+    return fields.non_url_fields(_selected(spark, data_dir))
+
+
+def url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected entries that are strings containing 'http'."""
+    from repolens.operators import fields
+    return fields.url_fields(_selected(spark, data_dir))
+
+
+def merge_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected entries, non-URL first, numbered per repository."""
+    from repolens.operators import fields
+    return fields.merge_fields(_selected(spark, data_dir)).select(
+        "repo_id", "position", "key", "is_url", "value")
+
+
+def field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URL and non-URL entry counts per repository."""
+    from repolens.operators import fields
+    return fields.field_counts(_selected(spark, data_dir))
+
+
+def is_api_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected entries marked when they start with the API root."""
+    from repolens.operators import fields
+    return fields.mark_api_urls(_selected(spark, data_dir))
+
+
+def is_template_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected entries marked when they hold both braces."""
+    from repolens.operators import fields
+    return fields.mark_template_urls(_selected(spark, data_dir))
+
+
+def describe_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected entries with JSON type and 120-character preview."""
+    from repolens.operators import fields
+    return fields.describe_values(_selected(spark, data_dir))
+
+
+def drop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected entries minus the fifteen link, template and id paths."""
+    from repolens.operators import fields
+    return fields.drop_paths(_selected(spark, data_dir))
+
+
+def flatten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every object key of each root document at any depth, arrays not entered."""
+    from repolens.operators.flatten import flatten
+    nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=None, enter_arrays=False)
+    return nodes.select("repo_id", "ord", "path", "key", F.col("y").alias("dtype"), "depth")
+
+
+def flatten_to_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root documents through objects and arrays down to depth one."""
+    from repolens.operators.flatten import flatten
+    nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=1, enter_arrays=True)
+    return nodes.select("repo_id", "ord", "path", "key", F.col("y").alias("dtype"), "depth")
+
+
+def flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level elements of every valid list response."""
+    from repolens.operators.flatten import expand, document_roots
+    from repolens.sources import responses as rs
+    eff = rs.effective_responses(_t(spark, data_dir, "api_responses")).filter(F.col("valid"))
+    roots = document_roots(eff, ["url", "page"]).filter(F.col("y") == "list")
+    kids = expand(roots, ["url", "page"])
+    return kids.select("url", "page", F.element_at("ord", 1).alias("idx"), "path",
+                       F.col("y").alias("dtype"))

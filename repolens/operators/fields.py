@@ -150,3 +150,65 @@ def select_nested_keys(roots: DataFrame) -> DataFrame:
         is_str = F.substring(F.schema_of_variant(node), 1, 6) == "STRING"
         cols.append(F.when(is_str, F.try_variant_get(F.col("_v"), path, "string")).alias(name))
     return parsed.select("repo_id", *cols)
+
+
+def _sql_list(items: list[str]) -> str:
+    return "[" + ", ".join("'" + k + "'" for k in items) + "]"
+
+
+# Reference SQL (DuckDB) for the entry queries, built on the root documents
+# of :data:`repolens.sources.responses.RESPONSES_CTE`.
+ENTRIES_CTE = f"""
+, entries AS (
+  SELECT r.repo_id, j.key, j.value AS raw, j.type AS jt,
+    CASE j.type WHEN 'VARCHAR' THEN 'str' WHEN 'BOOLEAN' THEN 'bool' WHEN 'NULL' THEN 'NoneType'
+      WHEN 'OBJECT' THEN 'dict' WHEN 'ARRAY' THEN 'list' WHEN 'DOUBLE' THEN 'float' ELSE 'int' END AS dtype,
+    CASE WHEN j.type = 'VARCHAR' THEN json_extract_string(j.value, '$')
+         WHEN j.type = 'NULL' THEN NULL ELSE j.value::VARCHAR END AS value
+  FROM roots r, json_each(r.body) j),
+sel AS (
+  SELECT repo_id, (list_position({_sql_list(SELECTED_KEYS)}, key) - 1)::INT AS rank, key, dtype, value,
+    coalesce(dtype = 'str' AND contains(value, 'http'), false) AS is_url
+  FROM entries WHERE list_contains({_sql_list(SELECTED_KEYS)}, key))
+"""
+
+SELECT_KEYS_SQL = "SELECT repo_id, rank, key, dtype, value FROM sel"
+
+NON_URL_FIELDS_SQL = "SELECT repo_id, rank, key, value FROM sel WHERE NOT is_url"
+
+URL_FIELDS_SQL = "SELECT repo_id, rank, key, value FROM sel WHERE is_url"
+
+MERGE_FIELDS_SQL = """
+SELECT repo_id, (row_number() OVER (PARTITION BY repo_id ORDER BY is_url, rank) - 1)::INT AS position,
+  key, is_url, value FROM sel
+"""
+
+FIELD_COUNTS_SQL = """
+SELECT repo_id, count(*) FILTER (WHERE NOT is_url)::BIGINT AS n_non_url,
+  count(*) FILTER (WHERE is_url)::BIGINT AS n_url FROM sel GROUP BY repo_id
+"""
+
+IS_API_URL_SQL = """
+SELECT repo_id, key, coalesce(dtype = 'str' AND starts_with(value, 'https://api.codehub.example/'), false)
+  AS is_api_url FROM sel
+"""
+
+IS_TEMPLATE_URL_SQL = """
+SELECT repo_id, key, coalesce(dtype = 'str' AND contains(value, '{') AND contains(value, '}'), false)
+  AS is_template_url FROM sel
+"""
+
+DESCRIBE_VALUES_SQL = """
+SELECT repo_id, key, dtype,
+  substr(CASE dtype WHEN 'NoneType' THEN 'None' WHEN 'bool' THEN (CASE value WHEN 'true' THEN 'True' ELSE 'False' END)
+         ELSE value END, 1, 120) AS example_value
+FROM sel
+"""
+
+DROP_PATHS_SQL = f"SELECT repo_id, rank, key FROM sel WHERE NOT list_contains({_sql_list(DROP_PATHS)}, key)"
+
+SELECT_NESTED_KEYS_SQL = """
+SELECT repo_id,
+""" + ",\n".join(
+    f"  CASE WHEN json_type(body, '$.{p}.{c}') = 'VARCHAR' THEN json_extract_string(body, '$.{p}.{c}') END AS {n}"
+    for n, p, c in NESTED_FIELDS) + "\nFROM roots"

@@ -146,3 +146,65 @@ def quarantine(classified: DataFrame) -> DataFrame:
 def clean_responses(classified: DataFrame) -> DataFrame:
     """The usable rows of :func:`classify_responses`."""
     return classified.filter(F.col("valid")).select(*RESPONSE_COLUMNS)
+
+
+# Reference SQL (DuckDB) over ``crawl_requests`` and ``api_responses`` views.
+# ``json_valid`` is more lenient than a standard parser (it accepts NaN), which
+# does not matter for bodies that are JSON or cut-off text.
+RESPONSES_CTE = """
+WITH scan AS (
+  SELECT repo_id, arg_min(full_name, (requested_at, request_id)) AS full_name,
+         min(requested_at) AS first_requested_at, count(*) AS n_requests,
+         'https://api.codehub.example/repos/' || arg_min(full_name, (requested_at, request_id)) AS root_url
+  FROM crawl_requests GROUP BY repo_id),
+eff AS (
+  SELECT *, coalesce(status_code = 200 AND body IS NOT NULL AND json_valid(body), false) AS valid
+  FROM api_responses
+  QUALIFY row_number() OVER (PARTITION BY url, page ORDER BY fetched_at DESC) = 1),
+roots AS MATERIALIZED (
+  SELECT s.repo_id, s.full_name, s.root_url, e.body, e.fetched_at
+  FROM scan s JOIN eff e ON e.url = s.root_url AND e.page = 1
+  WHERE CASE WHEN e.valid THEN json_type(e.body) END = 'OBJECT')
+"""
+
+REPO_SCAN_SQL = RESPONSES_CTE + """
+SELECT repo_id, full_name, root_url, first_requested_at, n_requests::BIGINT AS n_requests FROM scan
+"""
+
+FETCH_REPO_ROOTS_SQL = RESPONSES_CTE + """
+SELECT s.repo_id, s.root_url,
+  CASE WHEN e.valid THEN 'success' ELSE 'failed' END AS fetch_status,
+  e.status_code,
+  CASE WHEN e.url IS NULL THEN 'MissingResponse'
+       WHEN e.valid THEN NULL
+       ELSE coalesce(e.error_type, CASE WHEN e.status_code = 200 THEN 'JSONDecodeError' END) END AS error_type,
+  e.fetched_at
+FROM scan s LEFT JOIN eff e ON e.url = s.root_url AND e.page = 1
+"""
+
+FETCH_ENDPOINT_LISTS_SQL = RESPONSES_CTE + """
+, ok AS (SELECT s.repo_id, s.root_url FROM scan s JOIN eff e ON e.url = s.root_url AND e.page = 1 WHERE e.valid),
+ep AS (SELECT ok.repo_id, x.endpoint, ok.root_url || '/' || x.endpoint AS url
+       FROM ok CROSS JOIN (SELECT unnest(['contributors','languages','tags','events','deployments',
+                                          'stargazers','subscribers']) AS endpoint) x)
+SELECT ep.repo_id, ep.endpoint, ep.url,
+  CASE WHEN p1.url IS NULL THEN 'missing' WHEN p1.valid THEN 'success' ELSE 'failed' END AS fetch_status,
+  p1.status_code,
+  CASE WHEN p1.valid THEN NULL
+       ELSE coalesce(p1.error_type, CASE WHEN p1.status_code = 200 THEN 'JSONDecodeError' END) END AS error_type,
+  (SELECT count(*) FROM eff e WHERE e.url = ep.url AND e.valid)::BIGINT AS n_pages
+FROM ep LEFT JOIN eff p1 ON p1.url = ep.url AND p1.page = 1
+"""
+
+VALIDATE_RESPONSES_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (url, page, fetched_at) url, page, fetched_at, status_code, body,
+    coalesce(status_code = 200 AND body IS NOT NULL AND json_valid(body), false) AS valid
+  FROM api_responses)
+SELECT url, page, fetched_at, status_code,
+  CASE WHEN status_code IS NULL THEN 'no_response' WHEN status_code <> 200 THEN 'http_error'
+       ELSE 'invalid_json' END AS reason,
+  coalesce((SELECT max(v.fetched_at) FROM r v WHERE v.url = r.url AND v.page = r.page AND v.valid)
+           > r.fetched_at, false) AS superseded
+FROM r WHERE NOT valid
+"""

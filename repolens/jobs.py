@@ -217,3 +217,212 @@ def flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     kids = expand(roots, ["url", "page"])
     return kids.select("url", "page", F.element_at("ord", 1).alias("idx"), "path",
                        F.col("y").alias("dtype"))
+
+
+def _write(spark: SparkSession, job: str, df: DataFrame, name: str) -> DataFrame:
+    from repolens.session import run_folder
+    from repolens.sources.sinks import write_table
+    return write_table(df, f"{run_folder(spark, job)}/{name}")
+
+
+def _decoded(spark: SparkSession, data_dir: str, fn, job: str, table: str) -> DataFrame:
+    scan, eff = _scan_and_responses(spark, data_dir)
+    return _write(spark, job, fn(scan, eff), table)
+
+
+def decode_contributor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributor list pages decoded and written as the contributors table."""
+    from repolens.sources import decode
+    return _decoded(spark, data_dir, decode.decode_contributor_pages,
+                    "decode_contributor_pages", "contributors")
+
+
+def decode_tag_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag list pages decoded and written as the tag table."""
+    from repolens.sources import decode
+    return _decoded(spark, data_dir, decode.decode_tag_pages, "decode_tag_pages", "tags")
+
+
+def decode_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event list pages decoded and written as an event table."""
+    from repolens.sources import decode
+    return _decoded(spark, data_dir, decode.decode_event_pages, "decode_event_pages", "events")
+
+
+def decode_deployment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deployment list pages decoded and written as a deployment table."""
+    from repolens.sources import decode
+    return _decoded(spark, data_dir, decode.decode_deployment_pages,
+                    "decode_deployment_pages", "deployments")
+
+
+def decode_language_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language maps decoded and written as the language table."""
+    from repolens.sources import decode
+    return _decoded(spark, data_dir, decode.decode_language_maps,
+                    "decode_language_maps", "languages")
+
+
+def decode_repo_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root documents decoded into typed repository records, written."""
+    from repolens.sources import decode
+    return _write(spark, "decode_repo_roots", decode.decode_repo_roots(_roots(spark, data_dir)), "repos")
+
+
+def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable responses written to a clean table; unusable ones to a
+    quarantine with a reason. Returns the quarantine."""
+    from repolens.session import run_folder
+    from repolens.sources import responses as rs
+    from repolens.sources.sinks import write_table
+    folder = run_folder(spark, "validate_responses")
+    classified = write_table(rs.classify_responses(_t(spark, data_dir, "api_responses")),
+                             f"{folder}/classified")
+    write_table(rs.clean_responses(classified), f"{folder}/clean")
+    return write_table(rs.quarantine(classified), f"{folder}/quarantine")
+
+
+# ------------------------------------------------------------------ walks
+
+def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repolens.operators import fields
+    return fields.merge_fields(_selected(spark, data_dir))
+
+
+def _walk(spark: SparkSession, data_dir: str, max_depth: int = 1, store: str | None = None):
+    from repolens.operators import walk as wk
+    from repolens.sources import responses as rs
+    eff = rs.effective_responses(_t(spark, data_dir, "api_responses"))
+    level0 = wk.record_level0(_merged(spark, data_dir))
+    return wk.walk(level0, eff, max_depth=max_depth, store=store)
+
+
+def link_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each selected root record that a depth-one walk follows."""
+    from repolens.operators import walk as wk
+    return wk.root_links(_selected(spark, data_dir))
+
+
+def dedup_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct followable link in the root documents, once."""
+    from repolens.operators import walk as wk
+    from repolens.operators.flatten import flatten
+    nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=None, enter_arrays=True)
+    return wk.dedup_links(nodes)
+
+
+def expand_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success markers of followed root links, with body type and size."""
+    from repolens.operators import walk as wk
+    from repolens.sources import responses as rs
+    eff = rs.effective_responses(_t(spark, data_dir, "api_responses"))
+    return wk.expand_links(wk.root_links(_selected(spark, data_dir)), eff)
+
+
+def _link_errors(spark: SparkSession, data_dir: str, http: bool, job: str) -> DataFrame:
+    from repolens.operators import walk as wk
+    from repolens.session import run_folder
+    from repolens.sources import responses as rs
+    from repolens.sources.sinks import write_table
+    eff = rs.effective_responses(_t(spark, data_dir, "api_responses"))
+    errs = wk.link_errors(wk.root_links(_selected(spark, data_dir)), eff)
+    is_http = F.col("error_type") == "HTTPError"
+    errs = errs.filter(is_http if http else ~is_http)
+    folder = run_folder(spark, job)
+    written = write_table(errs, f"{folder}/errors")
+    write_table(written.select("repo_id", F.col("marker_path").alias("path"), "url"),
+                f"{folder}/failed_markers")
+    return written.select(*wk.ERROR_COLUMNS)
+
+
+def http_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch errors of followed links whose response has an HTTP error status."""
+    return _link_errors(spark, data_dir, True, "http_errors")
+
+
+def other_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch errors of followed links with no response or an undecodable body."""
+    return _link_errors(spark, data_dir, False, "other_errors")
+
+
+def walk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path rows of each repository's record walked to depth one."""
+    return _walk(spark, data_dir, 1).rows
+
+
+def walk_documents_depth2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path rows of each repository's record walked to depth two."""
+    return _walk(spark, data_dir, 2).rows
+
+
+def walk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository: walk rows and errors before and after the path filter."""
+    from repolens.operators import prune
+    w = _walk(spark, data_dir, 1)
+    return prune.walk_summary(w.rows, w.errors)
+
+
+def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five walk rows of each repository."""
+    from repolens.operators import prune
+    return prune.head_rows(_walk(spark, data_dir, 1).rows)
+
+
+def classify_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk rows labelled keep, aggregate or drop."""
+    from repolens.operators import prune
+    return prune.classify_paths(_walk(spark, data_dir, 1).rows)
+
+
+def strip_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk rows without identifiers, actors, download links or user lists."""
+    from repolens.operators import prune
+    return prune.strip_identifiers(prune.classify_paths(_walk(spark, data_dir, 1).rows))
+
+
+def drop_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk rows labelled keep: root features only."""
+    from repolens.operators import prune
+    return prune.drop_endpoints(prune.classify_paths(_walk(spark, data_dir, 1).rows))
+
+
+def save_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk rows and fetch errors written as two CSV outputs; returns the
+    rows read back."""
+    from repolens.session import run_folder
+    from repolens.sources.sinks import read_csv, write_csv
+    w = _walk(spark, data_dir, 1)
+    folder = run_folder(spark, "save_walk")
+    rows = w.rows.withColumn("ord", F.to_json("ord"))
+    write_csv(rows, f"{folder}/rows")
+    write_csv(w.errors, f"{folder}/errors")
+    back = read_csv(spark, f"{folder}/rows",
+                    "repo_id bigint, ord string, path string, key string, dtype string, "
+                    "example_value string, is_api_url boolean, fetch_status string, "
+                    "error_message string, depth int")
+    return back.withColumn("ord", F.from_json("ord", "array<int>"))
+
+
+def checkpoint_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-one walk that writes every finished level durably; a rerun over
+    the same inputs resumes after the last finished level."""
+    from repolens.session import stable_folder
+    store = stable_folder(spark, "checkpoint_walk", data_dir)
+    return _walk(spark, data_dir, 1, store=store).rows
+
+
+def export_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows surviving the path filter written as CSV with their pre-filter
+    index; returns the export read back."""
+    from repolens.operators import prune
+    from repolens.session import run_folder
+    from repolens.sources.sinks import read_csv, write_csv
+    rows = prune.drop_paths(prune.with_row_index(_walk(spark, data_dir, 1).rows))
+    out = rows.select("repo_id", "row_index", "path", "key", "dtype", "example_value",
+                      "is_api_url", "fetch_status", "error_message", "depth")
+    folder = run_folder(spark, "export_pruned")
+    write_csv(out, folder)
+    return read_csv(spark, folder,
+                    "repo_id bigint, row_index bigint, path string, key string, dtype string, "
+                    "example_value string, is_api_url boolean, fetch_status string, "
+                    "error_message string, depth int")

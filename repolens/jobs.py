@@ -426,3 +426,106 @@ def export_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
                     "repo_id bigint, row_index bigint, path string, key string, dtype string, "
                     "example_value string, is_api_url boolean, fetch_status string, "
                     "error_message string, depth int")
+
+
+# ----------------------------------------------- snapshots, activity, graphs
+
+def dedup_repo_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per repository, written with every column."""
+    from repolens.plans import snapshot
+    full = _write(spark, "dedup_repo_snapshot", snapshot.dedup_repo_snapshot(_t(spark, data_dir, "repos")),
+                  "repos")
+    return full.select("repo_id", "full_name", "stargazers_count", "archived", "updated_at",
+                       "fetched_at", "n_reads")
+
+
+def dedup_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log with one row per event id, written."""
+    from repolens.plans import snapshot
+    return _write(spark, "dedup_event_log", snapshot.dedup_event_log(_t(spark, data_dir, "repo_events")),
+                  "events")
+
+
+def refresh_repo_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawled root documents merged into the snapshot, newer read winning."""
+    from repolens.plans import snapshot
+    merged = snapshot.refresh_repo_snapshot(_t(spark, data_dir, "repos"), _roots(spark, data_dir))
+    return _write(spark, "refresh_repo_snapshot", merged, "repos")
+
+
+def upsert_contributor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored contributor lists replaced by newer crawled lists, written."""
+    from repolens.plans import snapshot
+    from repolens.sources import decode
+    scan, eff = _scan_and_responses(spark, data_dir)
+    crawled = decode.decode_contributor_pages(scan, eff)
+    ok = decode.successful_roots(scan, eff).select(
+        "repo_id", F.concat("root_url", F.lit("/contributors")).alias("url"))
+    page1 = eff.filter((F.col("page") == 1) & F.col("valid")).select(
+        "url", F.col("fetched_at").alias("crawl_time"))
+    times = ok.join(page1, "url").select("repo_id", "crawl_time")
+    merged = snapshot.upsert_contributor_lists(_t(spark, data_dir, "contributors"), crawled, times)
+    return _write(spark, "upsert_contributor_lists", merged, "contributors")
+
+
+def daily_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, distinct actors and pushes per repository and UTC day."""
+    from repolens.plans import activity
+    return activity.daily_event_activity(_t(spark, data_dir, "repo_events"))
+
+
+def contributor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories and total contributions per contributor account."""
+    from repolens.plans import activity
+    return activity.contributor_reach(_t(spark, data_dir, "contributors"))
+
+
+def language_ecosystem_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories, stars and archived share per primary language."""
+    from repolens.plans import activity
+    return activity.language_ecosystem_summary(_t(spark, data_dir, "repo_languages"),
+                                               _t(spark, data_dir, "repos"))
+
+
+def shared_contributor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repository pairs sharing at least two human contributor accounts."""
+    from repolens.operators import graph
+    return graph.shared_contributor_pairs(_t(spark, data_dir, "contributors"))
+
+
+def contributor_repo_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories grouped into components by shared human accounts."""
+    from repolens.operators import graph
+    return graph.contributor_repo_components(_t(spark, data_dir, "contributors"))
+
+
+# ----------------------------------------------------------- approximations
+
+def approx_distinct_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct contributor and bot accounts."""
+    from repolens.operators import sketches
+    return sketches.approx_distinct_contributors(_t(spark, data_dir, "contributors"))
+
+
+def approx_distinct_event_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct actors per repository."""
+    from repolens.operators import sketches
+    return sketches.approx_distinct_event_actors(_t(spark, data_dir, "repo_events"))
+
+
+def approx_contribution_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median contribution count per repository."""
+    from repolens.operators import sketches
+    return sketches.approx_contribution_median(_t(spark, data_dir, "contributors"))
+
+
+def approx_star_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate star-count quantiles over the snapshot."""
+    from repolens.operators import sketches
+    return sketches.approx_star_quantiles(_t(spark, data_dir, "repos"))
+
+
+def approx_top_event_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actors behind more than 0.5% of all events."""
+    from repolens.operators import sketches
+    return sketches.approx_top_event_actors(_t(spark, data_dir, "repo_events"))

@@ -529,3 +529,24 @@ def approx_top_event_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actors behind more than 0.5% of all events."""
     from repolens.operators import sketches
     return sketches.approx_top_event_actors(_t(spark, data_dir, "repo_events"))
+
+
+# ------------------------------------------------------ feature table, crawl
+
+def repo_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per repository: root features and all 46 family features."""
+    from repolens.plans import feature_table
+    tables = [_t(spark, data_dir, n) for n in
+              ("repos", "contributors", "repo_languages", "tags", "repo_events", "deployments",
+               "language_groups")]
+    return feature_table.repo_feature_table(*tables, AS_OF)
+
+
+def collect_repo_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl requests and stored responses to a written health table, fetch
+    errors and quarantine; returns the health table."""
+    from repolens.plans.collect import collect_repo_health as run
+    from repolens.session import run_folder
+    out = run_folder(spark, "collect_repo_health")
+    return run(_t(spark, data_dir, "crawl_requests"), _t(spark, data_dir, "api_responses"),
+               _t(spark, data_dir, "language_groups"), AS_OF, out).health

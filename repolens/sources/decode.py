@@ -155,3 +155,16 @@ def decode_repo_roots(roots: DataFrame, columns=ROOT_COLUMNS) -> DataFrame:
     parsed = roots.select(F.try_parse_json("body").alias("_v"))
     return parsed.select(*[typed(F.col("_v"), path, kind).alias(name)
                            for name, path, kind in columns])
+
+
+def root_records(roots: DataFrame) -> DataFrame:
+    """Repository records shaped like the stored snapshot (counts, flags,
+    times, fetched_at) from crawled root documents; repo_id is the
+    requested repository's."""
+    from repolens.plans.root import COUNTS, FLAGS, TIMES
+    v = F.try_parse_json(F.col("body"))
+    cols = ([typed(v, f"$.{c}", "bigint").alias(c) for c in COUNTS]
+            + [typed(v, f"$.{c}", "boolean").alias(c) for c in FLAGS]
+            + [typed(v, f"$.{c}", "timestamp").alias(c) for c in TIMES])
+    return roots.select("repo_id", typed(v, "$.full_name", "string").alias("full_name"),
+                        *cols, "fetched_at")

@@ -550,3 +550,91 @@ def collect_repo_health(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "collect_repo_health")
     return run(_t(spark, data_dir, "crawl_requests"), _t(spark, data_dir, "api_responses"),
                _t(spark, data_dir, "language_groups"), AS_OF, out).health
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_upserts(spark: SparkSession, data_dir: str, job: str, table: str, build,
+                    keys: list[str], schema: str) -> DataFrame:
+    from repolens.session import stable_folder
+    from repolens.streaming import io
+    base = stable_folder(spark, job, data_dir)
+    io.run_upserts(build(io.stream_table(spark, data_dir, table)), f"{base}/out", f"{base}/checkpoint")
+    return io.current_upserts(spark, f"{base}/out", keys, schema)
+
+
+def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event written once as the log streams in; rerunning resumes from
+    the saved stream position."""
+    from repolens.session import stable_folder
+    from repolens.streaming import events, io
+    base = stable_folder(spark, "stream_event_dedup", data_dir)
+    src = io.stream_table(spark, data_dir, "repo_events")
+    io.run_append(events.dedup_events(src), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per repository, type and hour of occurrence, from the stream."""
+    from repolens.streaming import events
+    return _stream_upserts(spark, data_dir, "stream_hourly_event_counts", "repo_events",
+                           events.hourly_event_counts, ["repo_id", "type", "window_start"],
+                           "repo_id bigint, type string, window_start timestamp, n_events bigint")
+
+
+def stream_repo_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-repository event totals, from the stream."""
+    from repolens.streaming import events
+    return _stream_upserts(spark, data_dir, "stream_repo_event_counts", "repo_events",
+                           events.repo_event_counts, ["repo_id"],
+                           "repo_id bigint, n_events bigint, n_types bigint, "
+                           "last_created_at timestamp, last_received_at timestamp")
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late events per UTC day of arrival, from the stream."""
+    from repolens.streaming import events
+    return _stream_upserts(spark, data_dir, "stream_late_arrivals", "repo_events",
+                           events.late_arrivals, ["day"],
+                           "day date, n_events bigint, n_late bigint, max_delay_seconds bigint")
+
+
+def stream_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch outcomes per hour of fetching, from the response stream."""
+    from repolens.streaming import responses
+    return _stream_upserts(spark, data_dir, "stream_fetch_outcomes", "api_responses",
+                           responses.fetch_outcomes, ["hour"],
+                           "hour timestamp, n_rows bigint, n_ok bigint, n_http_error bigint, "
+                           "n_no_response bigint")
+
+
+# ------------------------------------------------------- models and fetching
+
+def archived_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on four repositories in five, save the model, score the rest."""
+    from repolens.plans import models
+    from repolens.session import run_folder
+    folder = run_folder(spark, "archived_risk_model")
+    scores = models.archived_risk_model(repo_feature_table(spark, data_dir), f"{folder}/model")
+    return _write(spark, "archived_risk_model", scores, "scores")
+
+
+def repo_health_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories clustered by standardized health features."""
+    from repolens.plans import models
+    from repolens.session import run_folder
+    folder = run_folder(spark, "repo_health_clusters")
+    return models.repo_health_clusters(repo_feature_table(spark, data_dir), f"{folder}/model")
+
+
+def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses table of a crawl: every requested root URL and its seven
+    lists, answered from stored responses (the same stage runs live with
+    :func:`repolens.sources.http.fetch_live`)."""
+    from repolens.sources import http
+    from repolens.sources import responses as rs
+    scan, eff = _scan_and_responses(spark, data_dir)
+    lists = scan.select("root_url", F.explode(F.array(*[F.lit(e) for e in rs.ENDPOINTS])).alias("endpoint"))
+    urls = scan.select(F.col("root_url").alias("url")).unionByName(
+        lists.select(F.concat("root_url", F.lit("/"), "endpoint").alias("url")))
+    return http.fetch_replay(urls, eff)

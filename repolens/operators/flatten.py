@@ -102,3 +102,47 @@ def flatten(docs: DataFrame, id_cols: list[str], text_col: str = "body",
         level = expand(parents, id_cols)
         depth += 1
     return reduce(DataFrame.unionByName, levels)
+
+
+# Reference SQL (DuckDB) over the ``roots`` of ``responses.RESPONSES_CTE``:
+# DuckDB's json_tree numbers nodes in document order, and a recursive CTE
+# rebuilds paths and positions from the parent links.
+_DTYPE_SQL = ("CASE {t} WHEN 'VARCHAR' THEN 'str' WHEN 'BOOLEAN' THEN 'bool' WHEN 'NULL' THEN 'NoneType' "
+              "WHEN 'OBJECT' THEN 'dict' WHEN 'ARRAY' THEN 'list' WHEN 'DOUBLE' THEN 'float' ELSE 'int' END")
+
+
+def _tree_sql(enter_arrays: bool, max_depth: int | None) -> str:
+    enter = "('OBJECT', 'ARRAY')" if enter_arrays else "('OBJECT')"
+    limit = f"AND rec.depth < {max_depth}" if max_depth is not None else ""
+    return f"""
+, t AS (SELECT r.repo_id, j.id, j.parent, j.key, j.type FROM roots r, json_tree(r.body) j),
+pos AS (SELECT t.*, p.type AS ptype,
+               (row_number() OVER (PARTITION BY t.repo_id, t.parent ORDER BY t.id) - 1)::INT AS p
+        FROM t JOIN t p ON p.repo_id = t.repo_id AND p.id = t.parent),
+rec AS (
+  SELECT repo_id, id, key AS path, key, type, [p] AS ord, 0 AS depth FROM pos WHERE parent = 0
+  UNION ALL
+  SELECT c.repo_id, c.id,
+    CASE WHEN c.ptype = 'ARRAY' THEN rec.path || '[' || c.key || ']' ELSE rec.path || '.' || c.key END,
+    CASE WHEN c.ptype = 'ARRAY' THEN '[' || c.key || ']' ELSE c.key END,
+    c.type, list_append(rec.ord, c.p), rec.depth + 1
+  FROM pos c JOIN rec ON c.repo_id = rec.repo_id AND c.parent = rec.id
+  WHERE rec.type IN {enter} {limit})
+SELECT repo_id, ord, path, key, {_DTYPE_SQL.format(t='type')} AS dtype, depth FROM rec
+"""
+
+
+FLATTEN_OBJECTS_SQL = _tree_sql(enter_arrays=False, max_depth=None)
+FLATTEN_TO_DEPTH_SQL = _tree_sql(enter_arrays=True, max_depth=1)
+
+# Over ``api_responses`` alone.
+FLATTEN_ARRAYS_SQL = f"""
+WITH eff AS (
+  SELECT * FROM api_responses
+  QUALIFY row_number() OVER (PARTITION BY url, page ORDER BY fetched_at DESC) = 1),
+arr AS (SELECT url, page, body FROM eff
+        WHERE CASE WHEN status_code = 200 AND body IS NOT NULL AND json_valid(body)
+                   THEN json_type(body) END = 'ARRAY')
+SELECT url, page, j.key::INT AS idx, '[' || j.key || ']' AS path, {_DTYPE_SQL.format(t='j.type')} AS dtype
+FROM arr, json_each(arr.body) j
+"""

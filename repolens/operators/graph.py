@@ -106,3 +106,30 @@ def contributor_repo_components(contributors: DataFrame) -> DataFrame:
     sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "comp").select(
         "repo_id", F.col("comp").alias("component_id"), "component_size")
+
+
+# Reference SQL (DuckDB) over a ``contributors`` view: the plain self-join and
+# a transitive closure, fine for test-sized data.
+_HUMANS_SQL = """
+WITH c AS (SELECT DISTINCT ON (repo_id, pos) * FROM contributors),
+h AS (SELECT DISTINCT repo_id, contributor_id FROM c
+      WHERE user_type = 'User' AND contributor_id IS NOT NULL)
+"""
+
+SHARED_CONTRIBUTOR_PAIRS_SQL = _HUMANS_SQL + """
+SELECT a.repo_id AS repo_a, b.repo_id AS repo_b, count(*)::BIGINT AS n_shared
+FROM h a JOIN h b ON a.contributor_id = b.contributor_id AND a.repo_id < b.repo_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+CONTRIBUTOR_REPO_COMPONENTS_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT ON (repo_id, pos) * FROM contributors),
+h AS (SELECT DISTINCT repo_id, contributor_id FROM c
+      WHERE user_type = 'User' AND contributor_id IS NOT NULL),
+nodes AS (SELECT DISTINCT repo_id FROM c),
+link AS (SELECT DISTINCT a.repo_id AS x, b.repo_id AS y FROM h a JOIN h b USING (contributor_id)),
+reach(x, y) AS (SELECT repo_id, repo_id FROM nodes
+                UNION SELECT reach.x, link.y FROM reach JOIN link ON reach.y = link.x),
+comp AS (SELECT x AS repo_id, min(y) AS component_id FROM reach GROUP BY x)
+SELECT repo_id, component_id, (count(*) OVER (PARTITION BY component_id))::BIGINT AS component_size FROM comp
+"""

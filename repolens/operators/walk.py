@@ -237,3 +237,63 @@ def dedup_links(nodes: DataFrame, api_root: str = API_ROOT) -> DataFrame:
     return links.groupBy(F.col("t").alias("url")).agg(
         F.count_distinct("repo_id").cast("bigint").alias("n_repos"),
         F.min("repo_id").alias("first_repo_id"))
+
+
+# Reference SQL (DuckDB), appended to ``RESPONSES_CTE + ENTRIES_CTE``.
+_LINKS_SQL = """
+, cand AS (
+  SELECT repo_id, key AS path, value AS url,
+    list_position(['contributors_url', 'languages_url', 'tags_url', 'events_url', 'deployments_url',
+                   'stargazers_url', 'subscribers_url'], key) AS kpos
+  FROM sel
+  WHERE list_contains(['contributors_url', 'languages_url', 'tags_url', 'events_url', 'deployments_url',
+                       'stargazers_url', 'subscribers_url'], key)
+    AND dtype = 'str' AND starts_with(value, 'https://api.codehub.example/')
+    AND NOT contains(value, '{') AND NOT contains(value, '}')),
+links AS (SELECT repo_id, path, url FROM cand
+          QUALIFY row_number() OVER (PARTITION BY repo_id, url ORDER BY kpos) = 1),
+lr AS (SELECT l.*, e.url AS rurl, e.status_code, e.body, e.error_type AS et, e.error_message AS em, e.valid
+       FROM links l LEFT JOIN eff e ON e.url = l.url AND e.page = 1)
+"""
+
+LINK_FRONTIER_SQL = _LINKS_SQL + "SELECT repo_id, path, url FROM links"
+
+EXPAND_LINKS_SQL = _LINKS_SQL + """
+, ok AS (SELECT *, json_type(body) AS jt FROM lr WHERE valid)
+SELECT repo_id, path || '.__api_fetch__' AS path,
+  CASE jt WHEN 'VARCHAR' THEN 'str' WHEN 'BOOLEAN' THEN 'bool' WHEN 'NULL' THEN 'NoneType'
+    WHEN 'OBJECT' THEN 'dict' WHEN 'ARRAY' THEN 'list' WHEN 'DOUBLE' THEN 'float' ELSE 'int' END AS dtype,
+  url AS example_value, 'success' AS fetch_status, 0 AS depth,
+  (CASE jt WHEN 'OBJECT' THEN len(json_keys(body)) WHEN 'ARRAY' THEN json_array_length(body) ELSE 0 END)::BIGINT
+    AS n_children
+FROM ok
+"""
+
+HTTP_ERRORS_SQL = _LINKS_SQL + """
+SELECT repo_id, path, url, 'HTTPError' AS error_type, em AS error_message, 0 AS depth
+FROM lr WHERE status_code IS NOT NULL AND status_code <> 200
+"""
+
+OTHER_ERRORS_SQL = _LINKS_SQL + """
+, f AS (
+  SELECT repo_id, path, url,
+    CASE WHEN rurl IS NULL THEN 'MissingResponse' WHEN status_code IS NULL THEN coalesce(et, 'ConnectionError')
+         ELSE 'JSONDecodeError' END AS error_type,
+    CASE WHEN rurl IS NULL THEN 'no stored response for ' || url
+         WHEN status_code IS NULL THEN coalesce(em, 'no response')
+         ELSE 'response body is not valid JSON' END AS detail
+  FROM lr WHERE rurl IS NULL OR status_code IS NULL OR (status_code = 200 AND NOT valid))
+SELECT repo_id, path, url, error_type,
+  CASE WHEN starts_with(detail, error_type || ': ') THEN detail ELSE error_type || ': ' || detail END
+    AS error_message, 0 AS depth
+FROM f
+"""
+
+# Appended to ``RESPONSES_CTE`` alone.
+DEDUP_LINKS_SQL = """
+SELECT t.value->>'$' AS url, count(DISTINCT r.repo_id)::BIGINT AS n_repos, min(r.repo_id) AS first_repo_id
+FROM roots r, json_tree(r.body) t
+WHERE t.type = 'VARCHAR' AND starts_with(t.value->>'$', 'https://api.codehub.example/')
+  AND NOT contains(t.value->>'$', '{') AND NOT contains(t.value->>'$', '}')
+GROUP BY 1
+"""

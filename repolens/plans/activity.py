@@ -40,3 +40,32 @@ def language_ecosystem_summary(languages: DataFrame, repos: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("n_repos"),
         F.sum("stargazers_count").cast("bigint").alias("total_stars"),
         F.avg(F.col("archived").cast("double")).alias("archived_share"))
+
+
+# Reference SQL (DuckDB) over the tables.
+DAILY_EVENT_ACTIVITY_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM repo_events)
+SELECT repo_id, CAST(created_at AS DATE) AS day, count(*)::BIGINT AS n_events,
+  count(DISTINCT actor_login)::BIGINT AS n_actors,
+  count(*) FILTER (WHERE type = 'PushEvent')::BIGINT AS n_pushes
+FROM e GROUP BY repo_id, CAST(created_at AS DATE)
+"""
+
+CONTRIBUTOR_REACH_SQL = """
+WITH c AS (SELECT DISTINCT ON (repo_id, pos) * FROM contributors)
+SELECT contributor_id, count(DISTINCT repo_id)::BIGINT AS n_repos,
+  sum(coalesce(contributions, 0))::BIGINT AS total_contributions,
+  bool_or(coalesce(user_type = 'Bot', false)) AS is_bot
+FROM c WHERE contributor_id IS NOT NULL GROUP BY contributor_id
+"""
+
+LANGUAGE_ECOSYSTEM_SUMMARY_SQL = """
+WITH l AS (SELECT DISTINCT ON (repo_id, language) repo_id, language, code_size
+           FROM repo_languages WHERE code_size > 0),
+p AS (SELECT repo_id, arg_min(language, (-code_size, language)) AS language FROM l GROUP BY repo_id),
+r AS (SELECT repo_id, stargazers_count, archived FROM repos
+      QUALIFY row_number() OVER (PARTITION BY repo_id ORDER BY fetched_at DESC) = 1)
+SELECT p.language, count(*)::BIGINT AS n_repos, sum(r.stargazers_count)::BIGINT AS total_stars,
+  avg(r.archived::INT)::DOUBLE AS archived_share
+FROM p JOIN r USING (repo_id) GROUP BY p.language
+"""

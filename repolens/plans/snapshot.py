@@ -77,3 +77,39 @@ def upsert_contributor_lists(stored: DataFrame, crawled: DataFrame,
     keep_stored = rows.select(*cols).join(decide.filter(F.col("source") == "stored"), "repo_id")
     take_crawl = crawled.select(*cols).join(decide.filter(F.col("source") == "crawl"), "repo_id")
     return keep_stored.unionByName(take_crawl).select(*cols, "source")
+
+
+# Reference SQL (DuckDB) over the tables; the crawl queries are appended to
+# ``responses.RESPONSES_CTE``.
+DEDUP_REPO_SNAPSHOT_SQL = """
+SELECT repo_id, full_name, stargazers_count, archived, updated_at, fetched_at,
+  (SELECT count(DISTINCT r2.fetched_at) FROM repos r2 WHERE r2.repo_id = r.repo_id)::BIGINT AS n_reads
+FROM repos r QUALIFY row_number() OVER (PARTITION BY repo_id ORDER BY fetched_at DESC) = 1
+"""
+
+DEDUP_EVENT_LOG_SQL = """
+SELECT DISTINCT ON (event_id) event_id, repo_id, type, actor_login, created_at, received_at, payload
+FROM repo_events
+"""
+
+REFRESH_REPO_SNAPSHOT_SQL = """
+, snap AS (SELECT repo_id, full_name, stargazers_count, archived, fetched_at FROM repos
+           QUALIFY row_number() OVER (PARTITION BY repo_id ORDER BY fetched_at DESC) = 1),
+crawl AS (
+  SELECT repo_id,
+    CASE WHEN json_type(body, '$.full_name') = 'VARCHAR' THEN body->>'$.full_name' END AS full_name,
+    CASE WHEN json_type(body, '$.stargazers_count') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(body->>'$.stargazers_count' AS BIGINT) END AS stargazers_count,
+    CASE WHEN json_type(body, '$.archived') = 'BOOLEAN' THEN (body->>'$.archived')::BOOLEAN END AS archived,
+    fetched_at
+  FROM roots),
+j AS (SELECT coalesce(s.repo_id, c.repo_id) AS repo_id, s.full_name AS sf, s.stargazers_count AS ss,
+             s.archived AS sa, s.fetched_at AS st, c.full_name AS cf, c.stargazers_count AS cs,
+             c.archived AS ca, c.fetched_at AS ct,
+             c.fetched_at IS NOT NULL AND (s.fetched_at IS NULL OR c.fetched_at > s.fetched_at) AS cw
+      FROM snap s FULL OUTER JOIN crawl c ON s.repo_id = c.repo_id)
+SELECT repo_id, CASE WHEN cw THEN cf ELSE sf END AS full_name,
+  CASE WHEN cw THEN cs ELSE ss END AS stargazers_count, CASE WHEN cw THEN ca ELSE sa END AS archived,
+  CASE WHEN cw THEN ct ELSE st END AS fetched_at, CASE WHEN cw THEN 'crawl' ELSE 'snapshot' END AS source
+FROM j
+"""

@@ -168,3 +168,74 @@ def root_records(roots: DataFrame) -> DataFrame:
             + [typed(v, f"$.{c}", "timestamp").alias(c) for c in TIMES])
     return roots.select("repo_id", typed(v, "$.full_name", "string").alias("full_name"),
                         *cols, "fetched_at")
+
+
+# Reference SQL (DuckDB), appended to ``responses.RESPONSES_CTE``.
+def _list_pages_sql(endpoint: str) -> str:
+    return f"""
+, ok AS (SELECT s.repo_id, s.root_url FROM scan s JOIN eff e ON e.url = s.root_url AND e.page = 1
+         WHERE e.valid),
+pages AS (
+  SELECT ok.repo_id, e.page, e.body, json_array_length(e.body) AS n
+  FROM ok JOIN eff e ON e.url = ok.root_url || '/{endpoint}'
+  WHERE CASE WHEN e.valid THEN json_type(e.body) END = 'ARRAY'),
+off AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY repo_id ORDER BY page
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+  FROM pages),
+el AS (SELECT repo_id, (off + j.key::BIGINT)::INT AS pos, j.value AS e
+       FROM off, json_each(off.body) j WHERE j.type = 'OBJECT')
+"""
+
+
+DECODE_CONTRIBUTOR_PAGES_SQL = _list_pages_sql("contributors") + """
+SELECT repo_id, pos, TRY_CAST(e->>'$.id' AS BIGINT) AS contributor_id, e->>'$.login' AS login,
+  e->>'$.type' AS user_type, TRY_CAST(e->>'$.contributions' AS BIGINT) AS contributions FROM el
+"""
+
+DECODE_TAG_PAGES_SQL = _list_pages_sql("tags") + """
+SELECT repo_id, pos, e->>'$.name' AS name, e->>'$.commit.sha' AS commit_sha FROM el
+"""
+
+DECODE_EVENT_PAGES_SQL = _list_pages_sql("events") + """
+SELECT repo_id, pos,
+  CASE WHEN json_type(e, '$.id') IN ('VARCHAR', 'UBIGINT', 'BIGINT') THEN e->>'$.id' END AS event_id,
+  e->>'$.type' AS type, e->>'$.actor.login' AS actor_login,
+  CASE WHEN json_type(e, '$.created_at') = 'VARCHAR' THEN TRY_CAST(e->>'$.created_at' AS TIMESTAMPTZ) END
+    AS created_at
+FROM el
+"""
+
+DECODE_DEPLOYMENT_PAGES_SQL = _list_pages_sql("deployments") + """
+SELECT repo_id, pos, TRY_CAST(e->>'$.id' AS BIGINT) AS deployment_id, e->>'$.ref' AS ref,
+  e->>'$.environment' AS environment,
+  CASE WHEN json_type(e, '$.created_at') = 'VARCHAR' THEN TRY_CAST(e->>'$.created_at' AS TIMESTAMPTZ) END
+    AS created_at
+FROM el
+"""
+
+DECODE_LANGUAGE_MAPS_SQL = """
+, ok AS (SELECT s.repo_id, s.root_url FROM scan s JOIN eff e ON e.url = s.root_url AND e.page = 1
+         WHERE e.valid),
+maps AS (SELECT ok.repo_id, e.body FROM ok JOIN eff e ON e.url = ok.root_url || '/languages' AND e.page = 1
+         WHERE CASE WHEN e.valid THEN json_type(e.body) END = 'OBJECT')
+SELECT repo_id, j.key AS language,
+  CASE WHEN j.type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j.value::VARCHAR AS BIGINT) END AS code_size
+FROM maps, json_each(maps.body) j
+"""
+
+
+def _typed_sql(path: str, kind: str) -> str:
+    t = f"json_type(body, '{path}')"
+    v = f"(body->>'{path}')"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN {v} END"
+    if kind == "bigint":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({v} AS BIGINT) END"
+    if kind == "boolean":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN {v}::BOOLEAN END"
+    return f"CASE WHEN {t} = 'VARCHAR' THEN TRY_CAST({v} AS TIMESTAMPTZ) END"
+
+
+DECODE_REPO_ROOTS_SQL = "SELECT " + ",\n  ".join(
+    f"{_typed_sql(path, kind)} AS {name}" for name, path, kind in ROOT_COLUMNS) + "\nFROM roots"

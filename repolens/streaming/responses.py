@@ -22,3 +22,14 @@ def fetch_outcomes(responses: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFram
         F.count_if(status.isNull()).alias("n_no_response"))
     return out.select(F.col("window.start").alias("hour"), "n_rows", "n_ok",
                       "n_http_error", "n_no_response")
+
+
+# Reference SQL (DuckDB): the final result as a batch query over ``api_responses``.
+STREAM_FETCH_OUTCOMES_SQL = """
+WITH r AS (SELECT DISTINCT ON (url, page, fetched_at) * FROM api_responses)
+SELECT date_trunc('hour', fetched_at) AS hour, count(*)::BIGINT AS n_rows,
+  count(*) FILTER (WHERE status_code = 200)::BIGINT AS n_ok,
+  count(*) FILTER (WHERE status_code IS NOT NULL AND status_code <> 200)::BIGINT AS n_http_error,
+  count(*) FILTER (WHERE status_code IS NULL)::BIGINT AS n_no_response
+FROM r GROUP BY 1
+"""

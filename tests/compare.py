@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -28,8 +29,14 @@ def _norm(v):
         if v is pd.NaT:
             return None
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).to_pydatetime()
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, dt.date):
+        return dt.datetime.combine(v, dt.time())
     if hasattr(v, "item"):
-        return v.item()
+        return _norm(v.item())
     return v
 
 

@@ -5,6 +5,9 @@ Documents stay JSON text. Two parses of the same text give what a walk needs:
 child's text, with nested containers as compact JSON; ``map<string,variant>``
 (or ``array<variant>``) tells a string ``"1"`` from the number ``1``. Both
 parses are built-in expressions; no Python touches the rows.
+
+The expressions are written as SQL text and parsed once, which keeps plan
+construction cheap for the deep expression trees the walk builds.
 """
 
 from __future__ import annotations
@@ -16,6 +19,23 @@ from pyspark.sql import functions as F
 JSON_TYPES = ("str", "int", "float", "bool", "NoneType", "dict", "list")
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def variant_type_sql(v: str, text: str) -> str:
+    """SQL naming the JSON type of variant expression ``v`` written as ``text``.
+
+    A number written with '.', 'e' or 'E' is a float, otherwise an int; the
+    variant encoding alone cannot tell (it stores 1.0 as a decimal).
+    """
+    return (f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN 'NoneType' "
+            f"ELSE CASE substr(schema_of_variant({v}), 1, 3) "
+            f"WHEN 'STR' THEN 'str' WHEN 'BOO' THEN 'bool' WHEN 'OBJ' THEN 'dict' "
+            f"WHEN 'ARR' THEN 'list' "
+            f"ELSE CASE WHEN {text} RLIKE '[.eE]' THEN 'float' ELSE 'int' END END END")
+
+
 def is_valid_json(text: Column) -> Column:
     """True when ``text`` parses as standard JSON (the text ``null`` included).
 
@@ -25,49 +45,41 @@ def is_valid_json(text: Column) -> Column:
     return text.isNotNull() & F.try_parse_json(text).isNotNull()
 
 
-def variant_type(v: Column, text: Column) -> Column:
-    """JSON type name of variant ``v`` whose written text is ``text``.
+def json_type_sql(text: str) -> str:
+    """SQL: JSON type name of the document in column expression ``text``;
+    NULL when it is not JSON."""
+    v = f"try_parse_json({text})"
+    return f"CASE WHEN {v} IS NOT NULL THEN {variant_type_sql(v, f'trim({text})')} END"
 
-    A number written with '.', 'e' or 'E' is a float, otherwise an int; the
-    variant encoding alone cannot tell (it stores 1.0 as a decimal).
-    """
-    head = F.substring(F.schema_of_variant(v), 1, 3)
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit("NoneType"))
-            .when(head == "STR", F.lit("str"))
-            .when(head == "BOO", F.lit("bool"))
-            .when(head == "OBJ", F.lit("dict"))
-            .when(head == "ARR", F.lit("list"))
-            .when(text.rlike("[.eE]"), F.lit("float"))
-            .otherwise(F.lit("int")))
 
-
-def json_type(text: Column) -> Column:
-    """JSON type name of a whole document held as text; NULL if it is not JSON."""
+def json_type(text: Column | str) -> Column:
+    """JSON type name of a whole document held as text; NULL if it is not JSON.
+    Pass a column name to keep plan construction cheap."""
+    if isinstance(text, str):
+        return F.expr(json_type_sql(_q(text)))
     v = F.try_parse_json(text)
-    return F.when(v.isNotNull(), variant_type(v, F.trim(text)))
-
-
-def _child(key: Column, text: Column, v: Column) -> Column:
-    return F.struct(key.alias("k"), text.alias("t"), variant_type(v, text).alias("y"))
+    head = F.substring(F.schema_of_variant(v), 1, 3)
+    return F.when(v.isNotNull(), F.when(F.is_variant_null(v), "NoneType")
+                  .when(head == "STR", "str").when(head == "BOO", "bool")
+                  .when(head == "OBJ", "dict").when(head == "ARR", "list")
+                  .when(F.trim(text).rlike("[.eE]"), "float").otherwise("int"))
 
 
-def children(text: Column, dtype: Column) -> Column:
+def children(text: str, dtype: str) -> Column:
     """Array of ``struct<k, t, y>`` for the direct children of a container.
 
-    ``k`` is the object key (NULL for array elements), ``t`` the child's text
-    (strings unquoted, numbers as written, containers as compact JSON, NULL
-    for null) and ``y`` its JSON type name, in written order. Scalars give
-    NULL. ``dtype`` must be the container's JSON type name.
+    ``text`` and ``dtype`` are column names. ``k`` is the object key (NULL for
+    array elements), ``t`` the child's text (strings unquoted, numbers as
+    written, containers as compact JSON, NULL for null) and ``y`` its JSON
+    type name, in written order. Scalars give NULL.
     """
-    obj = F.zip_with(
-        F.map_entries(F.from_json(text, "map<string,string>")),
-        F.map_values(F.from_json(text, "map<string,variant>")),
-        lambda e, v: _child(e["key"], e["value"], v))
-    arr = F.zip_with(
-        F.from_json(text, "array<string>"),
-        F.from_json(text, "array<variant>"),
-        lambda s, v: _child(F.lit(None).cast("string"), s, v))
-    return F.when(dtype == "dict", obj).when(dtype == "list", arr)
+    t, y = _q(text), _q(dtype)
+    obj = (f"zip_with(map_entries(from_json({t}, 'map<string,string>')), "
+           f"map_values(from_json({t}, 'map<string,variant>')), "
+           f"(e, v) -> named_struct('k', e.key, 't', e.value, 'y', {variant_type_sql('v', 'e.value')}))")
+    arr = (f"zip_with(from_json({t}, 'array<string>'), from_json({t}, 'array<variant>'), "
+           f"(s, v) -> named_struct('k', CAST(NULL AS STRING), 't', s, 'y', {variant_type_sql('v', 's')}))")
+    return F.expr(f"CASE {y} WHEN 'dict' THEN {obj} WHEN 'list' THEN {arr} END")
 
 
 def preview(text: Column, dtype: Column, width: int = 120) -> Column:

@@ -101,15 +101,15 @@ def _scan_and_responses(spark: SparkSession, data_dir: str):
     return scan, eff
 
 
-def _roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def _roots(spark: SparkSession, data_dir: str, scanned=None) -> DataFrame:
     from repolens.sources import responses as rs
-    scan, eff = _scan_and_responses(spark, data_dir)
+    scan, eff = scanned or _scan_and_responses(spark, data_dir)
     return rs.root_documents(scan, eff)
 
 
-def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
+def _selected(spark: SparkSession, data_dir: str, scanned=None) -> DataFrame:
     from repolens.operators import fields
-    return fields.selected_entries(_roots(spark, data_dir))
+    return fields.selected_entries(_roots(spark, data_dir, scanned))
 
 
 def repo_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,17 +284,12 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ walks
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    from repolens.operators import fields
-    return fields.merge_fields(_selected(spark, data_dir))
-
-
 def _walk(spark: SparkSession, data_dir: str, max_depth: int = 1, store: str | None = None):
+    from repolens.operators import fields
     from repolens.operators import walk as wk
-    from repolens.sources import responses as rs
-    eff = rs.effective_responses(_t(spark, data_dir, "api_responses"))
-    level0 = wk.record_level0(_merged(spark, data_dir))
-    return wk.walk(level0, eff, max_depth=max_depth, store=store)
+    scanned = _scan_and_responses(spark, data_dir)
+    level0 = wk.record_level0(fields.merge_fields(_selected(spark, data_dir, scanned)))
+    return wk.walk(level0, scanned[1], max_depth=max_depth, store=store)
 
 
 def link_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,18 +309,16 @@ def dedup_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success markers of followed root links, with body type and size."""
     from repolens.operators import walk as wk
-    from repolens.sources import responses as rs
-    eff = rs.effective_responses(_t(spark, data_dir, "api_responses"))
-    return wk.expand_links(wk.root_links(_selected(spark, data_dir)), eff)
+    scanned = _scan_and_responses(spark, data_dir)
+    return wk.expand_links(wk.root_links(_selected(spark, data_dir, scanned)), scanned[1])
 
 
 def _link_errors(spark: SparkSession, data_dir: str, http: bool, job: str) -> DataFrame:
     from repolens.operators import walk as wk
     from repolens.session import run_folder
-    from repolens.sources import responses as rs
     from repolens.sources.sinks import write_table
-    eff = rs.effective_responses(_t(spark, data_dir, "api_responses"))
-    errs = wk.link_errors(wk.root_links(_selected(spark, data_dir)), eff)
+    scanned = _scan_and_responses(spark, data_dir)
+    errs = wk.link_errors(wk.root_links(_selected(spark, data_dir, scanned)), scanned[1])
     is_http = F.col("error_type") == "HTTPError"
     errs = errs.filter(is_http if http else ~is_http)
     folder = run_folder(spark, job)

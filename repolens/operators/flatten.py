@@ -38,7 +38,7 @@ def expand(parents: DataFrame, id_cols: list[str], ord_tail: list[int] | None =
     walked under ``<link path>.__api__`` with ord ``<link ord> + [1, pos]``).
     """
     kids = parents.select(*id_cols, "ord", "path", "depth",
-                          F.posexplode(children(F.col("t"), F.col("y"))).alias("pos", "kid"))
+                          F.posexplode(children("t", "y")).alias("pos", "kid"))
     base_path = F.concat(F.col("path"), F.lit(path_suffix)) if path_suffix else F.col("path")
     prefix = F.concat(F.col("ord"), F.array(*[F.lit(i) for i in ord_tail])) if ord_tail else F.col("ord")
     key = F.col("kid.k")
@@ -62,7 +62,7 @@ def document_roots(docs: DataFrame, id_cols: list[str], text_col: str = "body")
         F.lit("").alias("path"),
         F.lit(None).cast("string").alias("key"),
         F.col(text_col).alias("t"),
-        json_type(F.col(text_col)).alias("y"),
+        json_type(text_col).alias("y"),
         F.lit(-1).alias("depth"))
 
 

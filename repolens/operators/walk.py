@@ -97,8 +97,10 @@ def link_outcomes(links: DataFrame, effective: DataFrame) -> DataFrame:
     message = (F.when(found & status.isNotNull() & (status != 200) & F.col("_em").isNotNull(), F.col("_em"))
                .when(detail.startswith(prefix), detail)
                .otherwise(F.concat(prefix, detail)))
+    ok = F.coalesce(F.col("valid"), F.lit(False))
     return j.select("repo_id", "ord", "path", "url", "depth", "body",
-                    F.coalesce(F.col("valid"), F.lit(False)).alias("ok"),
+                    F.when(ok, json_type("body")).alias("body_type"),
+                    ok.alias("ok"),
                     F.when(~F.coalesce(F.col("valid"), F.lit(False)), etype).alias("error_type"),
                     F.when(~F.coalesce(F.col("valid"), F.lit(False)), message).alias("error_message"))
 
@@ -111,7 +113,7 @@ def marker_rows(outcomes: DataFrame) -> DataFrame:
         F.concat(F.col("ord"), F.array(F.lit(0))).alias("ord"),
         F.concat(F.col("path"), F.when(ok, F.lit(".__api_fetch__")).otherwise(F.lit(".__api_error__"))).alias("path"),
         F.when(ok, F.lit("__api_fetch__")).otherwise(F.lit("__api_error__")).alias("key"),
-        F.when(ok, json_type(F.col("body"))).otherwise(F.lit("error")).alias("dtype"),
+        F.when(ok, F.col("body_type")).otherwise(F.lit("error")).alias("dtype"),
         F.substring(F.col("url"), 1, 120).alias("example_value"),
         F.lit(True).alias("is_api_url"),
         F.when(ok, F.lit("success")).otherwise(F.lit("failed")).alias("fetch_status"),
@@ -128,7 +130,7 @@ def fetched_children(outcomes: DataFrame) -> DataFrame:
     """Top-level children of each fetched body, one level below its link."""
     bodies = outcomes.filter(F.col("ok")).select(
         "repo_id", "ord", "path", F.lit(None).cast("string").alias("key"),
-        F.col("body").alias("t"), json_type(F.col("body")).alias("y"), "depth")
+        F.col("body").alias("t"), F.col("body_type").alias("y"), "depth")
     return expand(bodies, ["repo_id"], ord_tail=[1], path_suffix=".__api__")
 
 
@@ -209,7 +211,7 @@ def expand_links(links: DataFrame, effective: DataFrame) -> DataFrame:
     nodes = links.select("repo_id", F.array().cast("array<int>").alias("ord"),
                          "path", "url", F.lit(0).alias("depth"))
     out = link_outcomes(nodes, effective).filter(F.col("ok"))
-    body_type = json_type(F.col("body"))
+    body_type = F.col("body_type")
     n_children = (F.when(body_type == "dict", F.size(F.from_json("body", "map<string,string>")))
                   .when(body_type == "list", F.json_array_length("body"))
                   .otherwise(F.lit(0))).cast("bigint")

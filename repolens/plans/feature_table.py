@@ -78,15 +78,16 @@ def repo_feature_table(repos: DataFrame, contributors: DataFrame, languages: Dat
     out = base
     for name, table in fams.items():
         out = out.join(table, "repo_id", "left")
-    cols = []
+    family_of = {c: name for name, table in fams.items() for c in table.columns if c != "repo_id"}
+    exprs = []
     for c in out.columns:
-        col = F.col(c)
-        for name, table in fams.items():
-            if c in table.columns and c != "repo_id":
-                ok = F.col(f"{name}_status").isin("stored", "success")
-                default = EMPTY_DEFAULTS[name].get(c)
-                if default is not None:
-                    col = F.coalesce(col, F.lit(default))
-                col = F.when(ok, col)
-        cols.append(col.alias(c))
-    return out.select(*cols)
+        name = family_of.get(c)
+        if name is None:
+            exprs.append(f"`{c}`")
+            continue
+        value = f"`{c}`"
+        default = EMPTY_DEFAULTS[name].get(c)
+        if default is not None:
+            value = f"coalesce({value}, {str(default).lower()})"
+        exprs.append(f"CASE WHEN `{name}_status` IN ('stored', 'success') THEN {value} END AS `{c}`")
+    return out.selectExpr(*exprs)

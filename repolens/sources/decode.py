@@ -59,7 +59,7 @@ def list_elements(scan: DataFrame, effective: DataFrame, endpoint: str) -> DataF
         "repo_id", F.concat(F.col("root_url"), F.lit("/" + endpoint)).alias("url"))
     pages = (effective.filter(F.col("valid"))
              .select("url", "page", "body")
-             .filter(json_type(F.col("body")) == "list"))
+             .filter(json_type("body") == "list"))
     j = roots.join(pages, "url")
     j = j.withColumn("n", F.json_array_length("body"))
     before = Window.partitionBy("repo_id").orderBy("page") \
@@ -119,7 +119,7 @@ def decode_language_maps(scan: DataFrame, effective: DataFrame) -> DataFrame:
     roots = successful_roots(scan, effective).select(
         "repo_id", F.concat(F.col("root_url"), F.lit("/languages")).alias("url"))
     page1 = (effective.filter(F.col("valid") & (F.col("page") == 1))
-             .select("url", "body").filter(json_type(F.col("body")) == "dict"))
+             .select("url", "body").filter(json_type("body") == "dict"))
     j = roots.join(page1, "url")
     kv = j.select("repo_id", F.explode(F.from_json("body", "map<string,variant>")).alias("language", "v"))
     size = F.when(F.schema_of_variant("v").isin(*_INTEGRAL), F.try_variant_get("v", "$", "bigint"))

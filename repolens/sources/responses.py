@@ -87,7 +87,7 @@ def root_documents(scan: DataFrame, effective: DataFrame) -> DataFrame:
     page1 = effective.filter((F.col("page") == 1) & F.col("valid")).select(
         F.col("url").alias("root_url"), "body", "fetched_at")
     j = scan.select("repo_id", "full_name", "root_url").join(page1, "root_url")
-    return j.filter(json_type(F.col("body")) == "dict")
+    return j.filter(json_type("body") == "dict")
 
 
 def endpoint_urls(roots: DataFrame) -> DataFrame:

@@ -33,10 +33,17 @@ def write_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
+# Null marker used when reading: the writer leaves NULL fields empty and
+# quotes empty strings, and a marker that never occurs keeps the two apart.
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark, path: str, schema: str) -> DataFrame:
-    """Read a CSV written by :func:`write_csv` with its declared schema."""
+    """Read a CSV written by :func:`write_csv` with its declared schema;
+    NULLs and empty strings both survive."""
     return (spark.read.schema(schema)
             .option("header", True).option("escape", '"').option("multiLine", True)
+            .option("nullValue", _READ_NULL)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))

@@ -113,3 +113,25 @@ SELECT repo_id, CASE WHEN cw THEN cf ELSE sf END AS full_name,
   CASE WHEN cw THEN ct ELSE st END AS fetched_at, CASE WHEN cw THEN 'crawl' ELSE 'snapshot' END AS source
 FROM j
 """
+
+
+def _upsert_sql() -> str:
+    from repolens.sources.decode import _list_pages_sql
+    return _list_pages_sql("contributors") + """
+, ct AS (SELECT ok.repo_id, e.fetched_at AS crawl_time
+         FROM ok JOIN eff e ON e.url = ok.root_url || '/contributors' AND e.page = 1 WHERE e.valid),
+st AS (SELECT repo_id, max(fetched_at) AS stored_time FROM contributors GROUP BY repo_id),
+d AS (SELECT coalesce(st.repo_id, ct.repo_id) AS repo_id,
+        CASE WHEN ct.crawl_time IS NOT NULL AND (st.stored_time IS NULL OR ct.crawl_time > st.stored_time)
+             THEN 'crawl' ELSE 'stored' END AS source
+      FROM st FULL OUTER JOIN ct ON st.repo_id = ct.repo_id),
+kept AS (SELECT DISTINCT ON (repo_id, pos) repo_id, pos, contributor_id, login, contributions FROM contributors),
+fresh AS (SELECT repo_id, pos, TRY_CAST(e->>'$.id' AS BIGINT) AS contributor_id, e->>'$.login' AS login,
+            TRY_CAST(e->>'$.contributions' AS BIGINT) AS contributions FROM el)
+SELECT k.*, 'stored' AS source FROM kept k JOIN d USING (repo_id) WHERE d.source = 'stored'
+UNION ALL
+SELECT f.*, 'crawl' AS source FROM fresh f JOIN d USING (repo_id) WHERE d.source = 'crawl'
+"""
+
+
+UPSERT_CONTRIBUTOR_LISTS_SQL = _upsert_sql()

@@ -133,6 +133,13 @@ def fetch_endpoint_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.fetch_endpoint_lists(scan, eff)
 
 
+def endpoint_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per followed list, how often its fetch failed across repositories."""
+    from repolens.sources import responses as rs
+    scan, eff = _scan_and_responses(spark, data_dir)
+    return rs.endpoint_failure_rates(rs.fetch_endpoint_lists(scan, eff))
+
+
 def select_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested top-level root keys, in request order, typed."""
     from repolens.operators import fields

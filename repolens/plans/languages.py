@@ -19,13 +19,15 @@ def distinct_languages(languages: DataFrame) -> DataFrame:
 def attach_language_groups(languages: DataFrame, groups: DataFrame) -> DataFrame:
     """``(repo_id, language, code_size, role, kind)``.
 
-    The classification is a fixed dimension of a few dozen rows, so it is
-    broadcast; names match exactly and unlisted languages keep NULL groups.
+    The classification is a small dimension; Spark broadcasts it after
+    checking its size against ``autoBroadcastJoinThreshold`` and falls back
+    to a sort-merge join if it ever grows. Names match exactly and unlisted
+    languages keep NULL groups.
     """
     dims = groups.select("language", "role", "kind").dropDuplicates(["language"])
     return (distinct_languages(languages)
             .select("repo_id", "language", "code_size")
-            .join(F.broadcast(dims), "language", "left")
+            .join(dims, "language", "left")
             .select("repo_id", "language", "code_size", "role", "kind"))
 
 

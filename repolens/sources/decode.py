@@ -53,18 +53,23 @@ def list_elements(scan: DataFrame, effective: DataFrame, endpoint: str) -> DataF
     """``(repo_id, pos, e)``: each object element ``e`` (a variant) of the
     counted pages of ``<root_url>/<endpoint>``, numbered across pages.
 
-    The page offsets come from a window over one URL's pages, which are few.
+    Page offsets come from a running sum over a narrow (repo_id, page, n)
+    table, one row per page, and are joined back on the unique (repo_id,
+    page); bodies never pass through a window, so a repository with very
+    many pages does not pull its bodies into one task.
     """
     roots = successful_roots(scan, effective).select(
         "repo_id", F.concat(F.col("root_url"), F.lit("/" + endpoint)).alias("url"))
     pages = (effective.filter(F.col("valid"))
              .select("url", "page", "body")
              .filter(json_type("body") == "list"))
-    j = roots.join(pages, "url")
-    j = j.withColumn("n", F.json_array_length("body"))
+    j = roots.join(pages, "url").select("repo_id", "page", "body")
+    counts = j.select("repo_id", "page", F.json_array_length("body").alias("n"))
     before = Window.partitionBy("repo_id").orderBy("page") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    j = j.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    offsets = counts.select("repo_id", "page",
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    j = j.join(offsets, ["repo_id", "page"])
     e = j.select("repo_id", "offset",
                  F.posexplode(F.from_json("body", "array<variant>")).alias("idx", "e"))
     e = e.filter(F.substring(F.schema_of_variant("e"), 1, 6) == "OBJECT")

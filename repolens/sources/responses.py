@@ -208,3 +208,28 @@ SELECT url, page, fetched_at, status_code,
            > r.fetched_at, false) AS superseded
 FROM r WHERE NOT valid
 """
+
+
+def endpoint_failure_rates(endpoint_lists: DataFrame) -> DataFrame:
+    """Per followed list: repositories whose list was fetched successfully,
+    failed or has no stored response, and the share that did not succeed."""
+    s = F.col("fetch_status")
+    n = F.count(F.lit(1))
+    out = endpoint_lists.groupBy("endpoint").agg(
+        n.alias("n_repos"),
+        F.count_if(s == "success").alias("n_success"),
+        F.count_if(s == "failed").alias("n_failed"),
+        F.count_if(s == "missing").alias("n_missing"))
+    return out.withColumn("failure_share",
+                          1.0 - F.col("n_success") / F.col("n_repos").cast("double"))
+
+
+ENDPOINT_FAILURE_RATES_SQL = FETCH_ENDPOINT_LISTS_SQL.replace(
+    "SELECT ep.repo_id, ep.endpoint,", ", lists AS (SELECT ep.repo_id, ep.endpoint,", 1) + """)
+SELECT endpoint, count(*)::BIGINT AS n_repos,
+  count(*) FILTER (WHERE fetch_status = 'success')::BIGINT AS n_success,
+  count(*) FILTER (WHERE fetch_status = 'failed')::BIGINT AS n_failed,
+  count(*) FILTER (WHERE fetch_status = 'missing')::BIGINT AS n_missing,
+  1.0 - count(*) FILTER (WHERE fetch_status = 'success') / count(*)::DOUBLE AS failure_share
+FROM lists GROUP BY endpoint
+"""

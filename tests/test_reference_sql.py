@@ -17,6 +17,7 @@ E = responses.RESPONSES_CTE + fields.ENTRIES_CTE
 
 CASES = [
     ("validate_responses", responses.VALIDATE_RESPONSES_SQL, ["url", "page", "fetched_at"]),
+    ("endpoint_failure_rates", responses.ENDPOINT_FAILURE_RATES_SQL, ["endpoint"]),
     ("decode_repo_roots", R + decode.DECODE_REPO_ROOTS_SQL, ["repo_id"]),
     ("decode_contributor_pages", R + decode.DECODE_CONTRIBUTOR_PAGES_SQL, ["repo_id", "pos"]),
     ("decode_language_maps", R + decode.DECODE_LANGUAGE_MAPS_SQL, ["repo_id", "language"]),

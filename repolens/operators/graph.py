@@ -26,6 +26,15 @@ def _pairs_of(arr: str) -> F.Column:
         f"transform(slice({arr}, i + 1, size({arr})), h -> named_struct('h1', element_at({arr}, i), 'h2', h))))")
 
 
+def _light_pairs(light: DataFrame) -> DataFrame:
+    """``(repo_a, repo_b, n_light)`` from accounts of bounded degree."""
+    a, b = light.alias("a"), light.alias("b")
+    return (a.join(b, "contributor_id")
+            .filter(F.col("a.repo_id") < F.col("b.repo_id"))
+            .groupBy(F.col("a.repo_id").alias("repo_a"), F.col("b.repo_id").alias("repo_b"))
+            .agg(F.count(F.lit(1)).alias("n_light")))
+
+
 def shared_contributor_pairs(contributors: DataFrame, min_shared: int = 2,
                              max_light_degree: int = 1000) -> DataFrame:
     """Pairs ``repo_a < repo_b`` sharing at least ``min_shared`` human accounts.
@@ -37,21 +46,22 @@ def shared_contributor_pairs(contributors: DataFrame, min_shared: int = 2,
     shared heavy accounts are counted by intersecting two arrays. Pairs that
     share no light account but at least two heavy ones are found by grouping
     repositories on each pair of heavy accounts they hold; every pair formed
-    there is a result pair. The answer is exact.
+    there is a result pair. The answer is exact. When no account is heavy
+    (checked with one small aggregate), only the bounded self-join runs.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
     acc = human_memberships(contributors)
     degree = acc.groupBy("contributor_id").agg(F.count(F.lit(1)).alias("deg"))
+    heavy_ids = degree.filter(F.col("deg") > max_light_degree)
+    if heavy_ids.isEmpty():
+        # every account is light: the bounded self-join is the whole answer
+        return _light_pairs(acc).filter(F.col("n_light") >= min_shared) \
+            .select("repo_a", "repo_b", F.col("n_light").cast("bigint").alias("n_shared"))
     acc = acc.join(degree, "contributor_id")
     light = acc.filter(F.col("deg") <= max_light_degree).select("repo_id", "contributor_id")
     heavy = acc.filter(F.col("deg") > max_light_degree).select("repo_id", "contributor_id")
-
-    a, b = light.alias("a"), light.alias("b")
-    light_pairs = (a.join(b, "contributor_id")
-                   .filter(F.col("a.repo_id") < F.col("b.repo_id"))
-                   .groupBy(F.col("a.repo_id").alias("repo_a"), F.col("b.repo_id").alias("repo_b"))
-                   .agg(F.count(F.lit(1)).alias("n_light")))
+    light_pairs = _light_pairs(light)
 
     hsets = heavy.groupBy("repo_id").agg(F.array_sort(F.collect_list("contributor_id")).alias("hs"))
     ha = hsets.select(F.col("repo_id").alias("repo_a"), F.col("hs").alias("hs_a"))

@@ -25,9 +25,45 @@ COPY_KEYS = {
 }
 
 
+# Declared schemas of the collected tables (Spark DDL). Reading with a
+# declared schema skips footer inference and fixes the types a job relies on.
+SCHEMAS = {
+    "repos": (
+        "repo_id bigint, full_name string, owner struct<login: string, type: string>, "
+        "license struct<key: string, name: string, spdx_id: string>, "
+        "organization struct<login: string, type: string>, html_url string, homepage string, "
+        "fork boolean, has_issues boolean, has_projects boolean, has_downloads boolean, "
+        "has_wiki boolean, has_pages boolean, has_discussions boolean, archived boolean, "
+        "disabled boolean, allow_forking boolean, has_pull_requests boolean, "
+        "created_at timestamp, updated_at timestamp, pushed_at timestamp, size bigint, "
+        "stargazers_count bigint, forks_count bigint, subscribers_count bigint, "
+        "open_issues_count bigint, network_count bigint, fetched_at timestamp"),
+    "contributors": (
+        "repo_id bigint, pos int, contributor_id bigint, login string, user_type string, "
+        "contributions bigint, fetched_at timestamp"),
+    "repo_languages": "repo_id bigint, language string, code_size bigint, fetched_at timestamp",
+    "tags": "repo_id bigint, pos int, name string, commit_sha string, fetched_at timestamp",
+    "repo_events": (
+        "event_id string, repo_id bigint, type string, actor_login string, created_at timestamp, "
+        "received_at timestamp, payload string"),
+    "deployments": (
+        "deployment_id bigint, repo_id bigint, ref string, sha string, environment string, "
+        "task string, creator_login string, created_at timestamp, updated_at timestamp"),
+    "crawl_requests": "request_id bigint, repo_id bigint, full_name string, requested_at timestamp",
+    "api_responses": (
+        "url string, page int, status_code int, body string, error_type string, "
+        "error_message string, fetched_at timestamp"),
+    "language_groups": "language string, role string, kind string",
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one table stored as ``<data_dir>/<name>.parquet``, with its
+    declared schema when it has one."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if name in SCHEMAS:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.parquet(path)
 
 
 def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,13 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolens.operators import fields, graph, prune, sketches
+from repolens.operators import walk as wk
+from repolens.operators.flatten import document_roots, expand, flatten
+from repolens.plans import activity, feature_table, models, snapshot
 from repolens.plans import contributors as contrib
 from repolens.plans import deployments as deploy
 from repolens.plans import events as ev
 from repolens.plans import languages as lang
 from repolens.plans import root
 from repolens.plans import tags as tg
+from repolens.plans.collect import collect_repo_health as run_collection
+from repolens.session import run_folder, stable_folder
+from repolens.sources import decode, http
+from repolens.sources import responses as rs
+from repolens.sources.sinks import read_csv, write_csv, write_table
 from repolens.sources.tables import read_table
+from repolens.streaming import events as stream_events
+from repolens.streaming import io as stream_io
+from repolens.streaming import responses as stream_responses
 
 # Reference instant for every elapsed-time feature of the collected tables.
 AS_OF = "2026-07-01T00:00:00Z"
@@ -95,130 +107,109 @@ def root_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- crawl and responses
 
 def _scan_and_responses(spark: SparkSession, data_dir: str):
-    from repolens.sources import responses as rs
     scan = rs.repo_scan(_t(spark, data_dir, "crawl_requests"))
     eff = rs.effective_responses(_t(spark, data_dir, "api_responses"))
     return scan, eff
 
 
 def _roots(spark: SparkSession, data_dir: str, scanned=None) -> DataFrame:
-    from repolens.sources import responses as rs
     scan, eff = scanned or _scan_and_responses(spark, data_dir)
     return rs.root_documents(scan, eff)
 
 
 def _selected(spark: SparkSession, data_dir: str, scanned=None) -> DataFrame:
-    from repolens.operators import fields
     return fields.selected_entries(_roots(spark, data_dir, scanned))
 
 
 def repo_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One root API URL per requested repository."""
-    from repolens.sources import responses as rs
     return rs.repo_scan(_t(spark, data_dir, "crawl_requests"))
 
 
 def fetch_repo_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every requested repository's root fetch, replayed from
     stored responses."""
-    from repolens.sources import responses as rs
     scan, eff = _scan_and_responses(spark, data_dir)
     return rs.fetch_repo_roots(scan, eff)
 
 
 def fetch_endpoint_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of the seven followed lists of each fetched repository."""
-    from repolens.sources import responses as rs
     scan, eff = _scan_and_responses(spark, data_dir)
     return rs.fetch_endpoint_lists(scan, eff)
 
 
 def endpoint_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per followed list, how often its fetch failed across repositories."""
-    from repolens.sources import responses as rs
     scan, eff = _scan_and_responses(spark, data_dir)
     return rs.endpoint_failure_rates(rs.fetch_endpoint_lists(scan, eff))
 
 
 def select_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested top-level root keys, in request order, typed."""
-    from repolens.operators import fields
     return fields.select_keys(_selected(spark, data_dir))
 
 
 def select_nested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven nested owner, licence and organization fields."""
-    from repolens.operators import fields
     return fields.select_nested_keys(_roots(spark, data_dir))
 
 
 def non_url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected entries that are not strings containing 'http'."""
-    from repolens.operators import fields
     return fields.non_url_fields(_selected(spark, data_dir))
 
 
 def url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected entries that are strings containing 'http'."""
-    from repolens.operators import fields
     return fields.url_fields(_selected(spark, data_dir))
 
 
 def merge_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected entries, non-URL first, numbered per repository."""
-    from repolens.operators import fields
     return fields.merge_fields(_selected(spark, data_dir)).select(
         "repo_id", "position", "key", "is_url", "value")
 
 
 def field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """URL and non-URL entry counts per repository."""
-    from repolens.operators import fields
     return fields.field_counts(_selected(spark, data_dir))
 
 
 def is_api_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected entries marked when they start with the API root."""
-    from repolens.operators import fields
     return fields.mark_api_urls(_selected(spark, data_dir))
 
 
 def is_template_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected entries marked when they hold both braces."""
-    from repolens.operators import fields
     return fields.mark_template_urls(_selected(spark, data_dir))
 
 
 def describe_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected entries with JSON type and 120-character preview."""
-    from repolens.operators import fields
     return fields.describe_values(_selected(spark, data_dir))
 
 
 def drop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected entries minus the fifteen link, template and id paths."""
-    from repolens.operators import fields
     return fields.drop_paths(_selected(spark, data_dir))
 
 
 def flatten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object key of each root document at any depth, arrays not entered."""
-    from repolens.operators.flatten import flatten
     nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=None, enter_arrays=False)
     return nodes.select("repo_id", "ord", "path", "key", F.col("y").alias("dtype"), "depth")
 
 
 def flatten_to_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root documents through objects and arrays down to depth one."""
-    from repolens.operators.flatten import flatten
     nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=1, enter_arrays=True)
     return nodes.select("repo_id", "ord", "path", "key", F.col("y").alias("dtype"), "depth")
 
 
 def flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level elements of every valid list response."""
-    from repolens.operators.flatten import expand, document_roots
-    from repolens.sources import responses as rs
     eff = rs.effective_responses(_t(spark, data_dir, "api_responses")).filter(F.col("valid"))
     roots = document_roots(eff, ["url", "page"]).filter(F.col("y") == "list")
     kids = expand(roots, ["url", "page"])
@@ -227,8 +218,6 @@ def flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write(spark: SparkSession, job: str, df: DataFrame, name: str) -> DataFrame:
-    from repolens.session import run_folder
-    from repolens.sources.sinks import write_table
     return write_table(df, f"{run_folder(spark, job)}/{name}")
 
 
@@ -239,49 +228,40 @@ def _decoded(spark: SparkSession, data_dir: str, fn, job: str, table: str) -> Da
 
 def decode_contributor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributor list pages decoded and written as the contributors table."""
-    from repolens.sources import decode
     return _decoded(spark, data_dir, decode.decode_contributor_pages,
                     "decode_contributor_pages", "contributors")
 
 
 def decode_tag_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag list pages decoded and written as the tag table."""
-    from repolens.sources import decode
     return _decoded(spark, data_dir, decode.decode_tag_pages, "decode_tag_pages", "tags")
 
 
 def decode_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event list pages decoded and written as an event table."""
-    from repolens.sources import decode
     return _decoded(spark, data_dir, decode.decode_event_pages, "decode_event_pages", "events")
 
 
 def decode_deployment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deployment list pages decoded and written as a deployment table."""
-    from repolens.sources import decode
     return _decoded(spark, data_dir, decode.decode_deployment_pages,
                     "decode_deployment_pages", "deployments")
 
 
 def decode_language_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language maps decoded and written as the language table."""
-    from repolens.sources import decode
     return _decoded(spark, data_dir, decode.decode_language_maps,
                     "decode_language_maps", "languages")
 
 
 def decode_repo_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root documents decoded into typed repository records, written."""
-    from repolens.sources import decode
     return _write(spark, "decode_repo_roots", decode.decode_repo_roots(_roots(spark, data_dir)), "repos")
 
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable responses written to a clean table; unusable ones to a
     quarantine with a reason. Returns the quarantine."""
-    from repolens.session import run_folder
-    from repolens.sources import responses as rs
-    from repolens.sources.sinks import write_table
     folder = run_folder(spark, "validate_responses")
     classified = write_table(rs.classify_responses(_t(spark, data_dir, "api_responses")),
                              f"{folder}/classified")
@@ -292,8 +272,6 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ walks
 
 def _walk(spark: SparkSession, data_dir: str, max_depth: int = 1, store: str | None = None):
-    from repolens.operators import fields
-    from repolens.operators import walk as wk
     scanned = _scan_and_responses(spark, data_dir)
     level0 = wk.record_level0(fields.merge_fields(_selected(spark, data_dir, scanned)))
     return wk.walk(level0, scanned[1], max_depth=max_depth, store=store)
@@ -301,29 +279,22 @@ def _walk(spark: SparkSession, data_dir: str, max_depth: int = 1, store: str | N
 
 def link_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of each selected root record that a depth-one walk follows."""
-    from repolens.operators import walk as wk
     return wk.root_links(_selected(spark, data_dir))
 
 
 def dedup_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct followable link in the root documents, once."""
-    from repolens.operators import walk as wk
-    from repolens.operators.flatten import flatten
     nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=None, enter_arrays=True)
     return wk.dedup_links(nodes)
 
 
 def expand_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success markers of followed root links, with body type and size."""
-    from repolens.operators import walk as wk
     scanned = _scan_and_responses(spark, data_dir)
     return wk.expand_links(wk.root_links(_selected(spark, data_dir, scanned)), scanned[1])
 
 
 def _link_errors(spark: SparkSession, data_dir: str, http: bool, job: str) -> DataFrame:
-    from repolens.operators import walk as wk
-    from repolens.session import run_folder
-    from repolens.sources.sinks import write_table
     scanned = _scan_and_responses(spark, data_dir)
     errs = wk.link_errors(wk.root_links(_selected(spark, data_dir, scanned)), scanned[1])
     is_http = F.col("error_type") == "HTTPError"
@@ -357,40 +328,33 @@ def walk_documents_depth2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository: walk rows and errors before and after the path filter."""
-    from repolens.operators import prune
     w = _walk(spark, data_dir, 1)
     return prune.walk_summary(w.rows, w.errors)
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five walk rows of each repository."""
-    from repolens.operators import prune
     return prune.head_rows(_walk(spark, data_dir, 1).rows)
 
 
 def classify_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk rows labelled keep, aggregate or drop."""
-    from repolens.operators import prune
     return prune.classify_paths(_walk(spark, data_dir, 1).rows)
 
 
 def strip_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk rows without identifiers, actors, download links or user lists."""
-    from repolens.operators import prune
     return prune.strip_identifiers(prune.classify_paths(_walk(spark, data_dir, 1).rows))
 
 
 def drop_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk rows labelled keep: root features only."""
-    from repolens.operators import prune
     return prune.drop_endpoints(prune.classify_paths(_walk(spark, data_dir, 1).rows))
 
 
 def save_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk rows and fetch errors written as two CSV outputs; returns the
     rows read back."""
-    from repolens.session import run_folder
-    from repolens.sources.sinks import read_csv, write_csv
     w = _walk(spark, data_dir, 1)
     folder = run_folder(spark, "save_walk")
     rows = w.rows.withColumn("ord", F.to_json("ord"))
@@ -406,7 +370,6 @@ def save_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-one walk that writes every finished level durably; a rerun over
     the same inputs resumes after the last finished level."""
-    from repolens.session import stable_folder
     store = stable_folder(spark, "checkpoint_walk", data_dir)
     return _walk(spark, data_dir, 1, store=store).rows
 
@@ -414,9 +377,6 @@ def checkpoint_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving the path filter written as CSV with their pre-filter
     index; returns the export read back."""
-    from repolens.operators import prune
-    from repolens.session import run_folder
-    from repolens.sources.sinks import read_csv, write_csv
     rows = prune.drop_paths(prune.with_row_index(_walk(spark, data_dir, 1).rows))
     out = rows.select("repo_id", "row_index", "path", "key", "dtype", "example_value",
                       "is_api_url", "fetch_status", "error_message", "depth")
@@ -432,7 +392,6 @@ def export_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_repo_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per repository, written with every column."""
-    from repolens.plans import snapshot
     full = _write(spark, "dedup_repo_snapshot", snapshot.dedup_repo_snapshot(_t(spark, data_dir, "repos")),
                   "repos")
     return full.select("repo_id", "full_name", "stargazers_count", "archived", "updated_at",
@@ -441,22 +400,18 @@ def dedup_repo_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log with one row per event id, written."""
-    from repolens.plans import snapshot
     return _write(spark, "dedup_event_log", snapshot.dedup_event_log(_t(spark, data_dir, "repo_events")),
                   "events")
 
 
 def refresh_repo_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawled root documents merged into the snapshot, newer read winning."""
-    from repolens.plans import snapshot
     merged = snapshot.refresh_repo_snapshot(_t(spark, data_dir, "repos"), _roots(spark, data_dir))
     return _write(spark, "refresh_repo_snapshot", merged, "repos")
 
 
 def upsert_contributor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored contributor lists replaced by newer crawled lists, written."""
-    from repolens.plans import snapshot
-    from repolens.sources import decode
     scan, eff = _scan_and_responses(spark, data_dir)
     crawled = decode.decode_contributor_pages(scan, eff)
     ok = decode.successful_roots(scan, eff).select(
@@ -470,32 +425,27 @@ def upsert_contributor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, distinct actors and pushes per repository and UTC day."""
-    from repolens.plans import activity
     return activity.daily_event_activity(_t(spark, data_dir, "repo_events"))
 
 
 def contributor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories and total contributions per contributor account."""
-    from repolens.plans import activity
     return activity.contributor_reach(_t(spark, data_dir, "contributors"))
 
 
 def language_ecosystem_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories, stars and archived share per primary language."""
-    from repolens.plans import activity
     return activity.language_ecosystem_summary(_t(spark, data_dir, "repo_languages"),
                                                _t(spark, data_dir, "repos"))
 
 
 def shared_contributor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository pairs sharing at least two human contributor accounts."""
-    from repolens.operators import graph
     return graph.shared_contributor_pairs(_t(spark, data_dir, "contributors"))
 
 
 def contributor_repo_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories grouped into components by shared human accounts."""
-    from repolens.operators import graph
     return graph.contributor_repo_components(_t(spark, data_dir, "contributors"))
 
 
@@ -503,31 +453,26 @@ def contributor_repo_components(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_distinct_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct contributor and bot accounts."""
-    from repolens.operators import sketches
     return sketches.approx_distinct_contributors(_t(spark, data_dir, "contributors"))
 
 
 def approx_distinct_event_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct actors per repository."""
-    from repolens.operators import sketches
     return sketches.approx_distinct_event_actors(_t(spark, data_dir, "repo_events"))
 
 
 def approx_contribution_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median contribution count per repository."""
-    from repolens.operators import sketches
     return sketches.approx_contribution_median(_t(spark, data_dir, "contributors"))
 
 
 def approx_star_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate star-count quantiles over the snapshot."""
-    from repolens.operators import sketches
     return sketches.approx_star_quantiles(_t(spark, data_dir, "repos"))
 
 
 def approx_top_event_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actors behind more than 0.5% of all events."""
-    from repolens.operators import sketches
     return sketches.approx_top_event_actors(_t(spark, data_dir, "repo_events"))
 
 
@@ -535,7 +480,6 @@ def approx_top_event_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per repository: root features and all 46 family features."""
-    from repolens.plans import feature_table
     tables = [_t(spark, data_dir, n) for n in
               ("repos", "contributors", "repo_languages", "tags", "repo_events", "deployments",
                "language_groups")]
@@ -545,10 +489,8 @@ def repo_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_repo_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl requests and stored responses to a written health table, fetch
     errors and quarantine; returns the health table."""
-    from repolens.plans.collect import collect_repo_health as run
-    from repolens.session import run_folder
     out = run_folder(spark, "collect_repo_health")
-    return run(_t(spark, data_dir, "crawl_requests"), _t(spark, data_dir, "api_responses"),
+    return run_collection(_t(spark, data_dir, "crawl_requests"), _t(spark, data_dir, "api_responses"),
                _t(spark, data_dir, "language_groups"), AS_OF, out).health
 
 
@@ -556,54 +498,46 @@ def collect_repo_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_upserts(spark: SparkSession, data_dir: str, job: str, table: str, build,
                     keys: list[str], schema: str) -> DataFrame:
-    from repolens.session import stable_folder
-    from repolens.streaming import io
     base = stable_folder(spark, job, data_dir)
-    io.run_upserts(build(io.stream_table(spark, data_dir, table)), f"{base}/out", f"{base}/checkpoint")
-    return io.current_upserts(spark, f"{base}/out", keys, schema)
+    stream_io.run_upserts(build(stream_io.stream_table(spark, data_dir, table)), f"{base}/out", f"{base}/checkpoint")
+    return stream_io.current_upserts(spark, f"{base}/out", keys, schema)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event written once as the log streams in; rerunning resumes from
     the saved stream position."""
-    from repolens.session import stable_folder
-    from repolens.streaming import events, io
     base = stable_folder(spark, "stream_event_dedup", data_dir)
-    src = io.stream_table(spark, data_dir, "repo_events")
-    io.run_append(events.dedup_events(src), f"{base}/out", f"{base}/checkpoint")
+    src = stream_io.stream_table(spark, data_dir, "repo_events")
+    stream_io.run_append(stream_events.dedup_events(src), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per repository, type and hour of occurrence, from the stream."""
-    from repolens.streaming import events
     return _stream_upserts(spark, data_dir, "stream_hourly_event_counts", "repo_events",
-                           events.hourly_event_counts, ["repo_id", "type", "window_start"],
+                           stream_events.hourly_event_counts, ["repo_id", "type", "window_start"],
                            "repo_id bigint, type string, window_start timestamp, n_events bigint")
 
 
 def stream_repo_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-repository event totals, from the stream."""
-    from repolens.streaming import events
     return _stream_upserts(spark, data_dir, "stream_repo_event_counts", "repo_events",
-                           events.repo_event_counts, ["repo_id"],
+                           stream_events.repo_event_counts, ["repo_id"],
                            "repo_id bigint, n_events bigint, n_types bigint, "
                            "last_created_at timestamp, last_received_at timestamp")
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late events per UTC day of arrival, from the stream."""
-    from repolens.streaming import events
     return _stream_upserts(spark, data_dir, "stream_late_arrivals", "repo_events",
-                           events.late_arrivals, ["day"],
+                           stream_events.late_arrivals, ["day"],
                            "day date, n_events bigint, n_late bigint, max_delay_seconds bigint")
 
 
 def stream_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch outcomes per hour of fetching, from the response stream."""
-    from repolens.streaming import responses
     return _stream_upserts(spark, data_dir, "stream_fetch_outcomes", "api_responses",
-                           responses.fetch_outcomes, ["hour"],
+                           stream_responses.fetch_outcomes, ["hour"],
                            "hour timestamp, n_rows bigint, n_ok bigint, n_http_error bigint, "
                            "n_no_response bigint")
 
@@ -612,8 +546,6 @@ def stream_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on four repositories in five, save the model, score the rest."""
-    from repolens.plans import models
-    from repolens.session import run_folder
     folder = run_folder(spark, "archived_risk_model")
     scores = models.archived_risk_model(repo_feature_table(spark, data_dir), f"{folder}/model")
     return _write(spark, "archived_risk_model", scores, "scores")
@@ -621,8 +553,6 @@ def archived_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_health_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories clustered by standardized health features."""
-    from repolens.plans import models
-    from repolens.session import run_folder
     folder = run_folder(spark, "repo_health_clusters")
     return models.repo_health_clusters(repo_feature_table(spark, data_dir), f"{folder}/model")
 
@@ -631,8 +561,6 @@ def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses table of a crawl: every requested root URL and its seven
     lists, answered from stored responses (the same stage runs live with
     :func:`repolens.sources.http.fetch_live`)."""
-    from repolens.sources import http
-    from repolens.sources import responses as rs
     scan, eff = _scan_and_responses(spark, data_dir)
     lists = scan.select("root_url", F.explode(F.array(*[F.lit(e) for e in rs.ENDPOINTS])).alias("endpoint"))
     urls = scan.select(F.col("root_url").alias("url")).unionByName(

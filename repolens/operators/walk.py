@@ -90,11 +90,11 @@ def link_outcomes(links: DataFrame, effective: DataFrame) -> DataFrame:
              .when(~F.col("valid"), F.lit("JSONDecodeError")))
     detail = (F.when(~found, F.concat(F.lit("no stored response for "), F.col("url")))
               .when(status.isNull(), F.coalesce(F.col("_em"), F.lit("no response")))
-              .when(status != 200, F.coalesce(F.col("_em"), F.concat(F.lit("status "), status.cast("string"))))
+              .when(status != 200, F.col("_em"))
               .otherwise(F.lit("response body is not valid JSON")))
     prefix = F.concat(etype, F.lit(": "))
     # an HTTP error keeps its stored message; others are prefixed by their type
-    message = (F.when(found & status.isNotNull() & (status != 200) & F.col("_em").isNotNull(), F.col("_em"))
+    message = (F.when(found & status.isNotNull() & (status != 200), F.col("_em"))
                .when(detail.startswith(prefix), detail)
                .otherwise(F.concat(prefix, detail)))
     ok = F.coalesce(F.col("valid"), F.lit(False))

@@ -547,14 +547,15 @@ def stream_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on four repositories in five, save the model, score the rest."""
     folder = run_folder(spark, "archived_risk_model")
-    scores = models.archived_risk_model(repo_feature_table(spark, data_dir), f"{folder}/model")
-    return _write(spark, "archived_risk_model", scores, "scores")
+    return models.archived_risk_model(repo_feature_table(spark, data_dir), f"{folder}/model",
+                                      f"{folder}/scores")
 
 
 def repo_health_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories clustered by standardized health features."""
     folder = run_folder(spark, "repo_health_clusters")
-    return models.repo_health_clusters(repo_feature_table(spark, data_dir), f"{folder}/model")
+    return models.repo_health_clusters(repo_feature_table(spark, data_dir), f"{folder}/model",
+                                       f"{folder}/clusters")
 
 
 def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ fitted pipeline is saved for reuse.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -41,43 +42,55 @@ def held_out(repo_id: F.Column) -> F.Column:
     return (repo_id % 5) == 0
 
 
-def archived_risk_model(table: DataFrame, model_path: str) -> DataFrame:
-    """Fit a regularised logistic regression of ``archived`` on standardized
+def archived_risk_model(table: DataFrame, model_path: str, scores_path: str) -> DataFrame:
+    """Fit an L2-regularised logistic regression of ``archived`` on standardized
     features of the training split, save it at ``model_path`` and score the
-    held-out split.
-
-    Returns ``(repo_id, score, archived)`` for held-out repositories with a
-    known label; score is the predicted probability of being archived.
+    held-out split, writing ``(repo_id, score, archived)`` to ``scores_path``;
+    score is the predicted probability of being archived. Returns the
+    written scores.
     """
     data, inputs = numeric_features(table.filter(F.col("archived").isNotNull()))
     data = data.withColumn("label", F.col("archived").cast("double"))
-    train = data.filter(~held_out(F.col("repo_id")))
-    test = data.filter(held_out(F.col("repo_id")))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=100,
-                           regParam=0.05, elasticNetParam=0.5),
-    ])
-    model = pipeline.fit(train)
-    model.write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(test)
-    return scored.select("repo_id", vector_to_array("probability")[1].alias("score"), "archived")
+    # fitting passes over the data several times: compute the features once
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = data.filter(~held_out(F.col("repo_id")))
+        test = data.filter(held_out(F.col("repo_id")))
+        pipeline = Pipeline(stages=[
+            VectorAssembler(inputCols=inputs, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            LogisticRegression(labelCol="label", featuresCol="features", maxIter=20,
+                               regParam=0.05, elasticNetParam=0.0),
+        ])
+        model = pipeline.fit(train)
+        model.write().overwrite().save(model_path)
+        scored = model.transform(test)
+        out = scored.select("repo_id", vector_to_array("probability")[1].alias("score"), "archived")
+        out.write.mode("overwrite").parquet(scores_path)
+    finally:
+        data.unpersist()
+    return table.sparkSession.read.parquet(scores_path)
 
 
-def repo_health_clusters(table: DataFrame, model_path: str, k: int = 5, seed: int = 7) -> DataFrame:
-    """Cluster repositories by their standardized health features (k-means)
-    and save the fitted pipeline. Returns ``(repo_id, cluster)`` plus the
-    archived flag for inspection."""
+def repo_health_clusters(table: DataFrame, model_path: str, out_path: str, k: int = 5,
+                         seed: int = 7) -> DataFrame:
+    """Cluster repositories by their standardized health features (k-means),
+    save the fitted pipeline and write ``(repo_id, cluster)`` plus the
+    archived flag for inspection to ``out_path``; returns what was written."""
     data, inputs = numeric_features(table)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
-    ])
-    model = pipeline.fit(data)
-    model.write().overwrite().save(model_path)
-    out = model.transform(data).select("repo_id", F.col("cluster").cast("int").alias("cluster"))
-    if "archived" in table.columns:
-        out = out.join(table.select("repo_id", "archived"), "repo_id")
-    return out
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pipeline = Pipeline(stages=[
+            VectorAssembler(inputCols=inputs, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=15),
+        ])
+        model = pipeline.fit(data)
+        model.write().overwrite().save(model_path)
+        cols = [F.col("repo_id"), F.col("cluster").cast("int").alias("cluster")]
+        if "archived" in data.columns:
+            cols.append(F.col("archived"))
+        model.transform(data).select(*cols).write.mode("overwrite").parquet(out_path)
+    finally:
+        data.unpersist()
+    return table.sparkSession.read.parquet(out_path)

@@ -47,9 +47,16 @@ def is_valid_json(text: Column) -> Column:
 
 def json_type_sql(text: str) -> str:
     """SQL: JSON type name of the document in column expression ``text``;
-    NULL when it is not JSON."""
-    v = f"try_parse_json({text})"
-    return f"CASE WHEN {v} IS NOT NULL THEN {variant_type_sql(v, f'trim({text})')} END"
+    NULL when it is not JSON.
+
+    Once the text is known to parse, its first non-blank character fixes the
+    top-level type, so the value is never walked to find it.
+    """
+    head = f"substr(regexp_replace({text}, '^[ \\t\\r\\n]+', ''), 1, 1)"
+    return (f"CASE WHEN try_parse_json({text}) IS NOT NULL THEN CASE {head} "
+            f"WHEN '{{' THEN 'dict' WHEN '[' THEN 'list' WHEN '\"' THEN 'str' "
+            f"WHEN 't' THEN 'bool' WHEN 'f' THEN 'bool' WHEN 'n' THEN 'NoneType' "
+            f"ELSE CASE WHEN {text} RLIKE '[.eE]' THEN 'float' ELSE 'int' END END END")
 
 
 def json_type(text: Column | str) -> Column:

@@ -198,20 +198,23 @@ def drop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object key of each root document at any depth, arrays not entered."""
-    nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=None, enter_arrays=False)
+    nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=None, enter_arrays=False,
+                    type_col="body_type")
     return nodes.select("repo_id", "ord", "path", "key", F.col("y").alias("dtype"), "depth")
 
 
 def flatten_to_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root documents through objects and arrays down to depth one."""
-    nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=1, enter_arrays=True)
+    nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=1, enter_arrays=True,
+                    type_col="body_type")
     return nodes.select("repo_id", "ord", "path", "key", F.col("y").alias("dtype"), "depth")
 
 
 def flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level elements of every valid list response."""
     eff = rs.effective_responses(_t(spark, data_dir, "api_responses")).filter(F.col("valid"))
-    roots = document_roots(eff, ["url", "page"]).filter(F.col("y") == "list")
+    roots = document_roots(eff.filter(F.col("body_type") == "list"), ["url", "page"],
+                           type_col="body_type")
     kids = expand(roots, ["url", "page"])
     return kids.select("url", "page", F.element_at("ord", 1).alias("idx"), "path",
                        F.col("y").alias("dtype"))
@@ -284,7 +287,8 @@ def link_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct followable link in the root documents, once."""
-    nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=None, enter_arrays=True)
+    nodes = flatten(_roots(spark, data_dir), ["repo_id"], max_depth=None, enter_arrays=True,
+                    type_col="body_type")
     return wk.dedup_links(nodes)
 
 

@@ -57,7 +57,7 @@ DROP_PATHS = [
 
 def root_entries(roots: DataFrame) -> DataFrame:
     """``(repo_id, pos, key, t, y)``: every top-level entry of each root document."""
-    nodes = top_level(roots, ["repo_id"])
+    nodes = top_level(roots, ["repo_id"], type_col="body_type")
     return nodes.select("repo_id", F.element_at("ord", 1).alias("pos"), "key", "t", "y")
 
 

@@ -53,22 +53,26 @@ def expand(parents: DataFrame, id_cols: list[str], ord_tail: list[int] | None =
     )
 
 
-def document_roots(docs: DataFrame, id_cols: list[str], text_col: str = "body") -> DataFrame:
+def document_roots(docs: DataFrame, id_cols: list[str], text_col: str = "body",
+                   type_col: str | None = None) -> DataFrame:
     """A virtual parent node per document (empty path, depth -1), so that
-    :func:`expand` yields its top-level children at depth 0."""
+    :func:`expand` yields its top-level children at depth 0. ``type_col``
+    names a column already holding the document's JSON type."""
+    doc_type = F.col(type_col) if type_col else json_type(text_col)
     return docs.select(
         *id_cols,
         F.array().cast("array<int>").alias("ord"),
         F.lit("").alias("path"),
         F.lit(None).cast("string").alias("key"),
         F.col(text_col).alias("t"),
-        json_type(text_col).alias("y"),
+        doc_type.alias("y"),
         F.lit(-1).alias("depth"))
 
 
-def top_level(docs: DataFrame, id_cols: list[str], text_col: str = "body") -> DataFrame:
+def top_level(docs: DataFrame, id_cols: list[str], text_col: str = "body",
+              type_col: str | None = None) -> DataFrame:
     """Depth-0 nodes: the direct children of each document."""
-    return expand(document_roots(docs, id_cols, text_col), id_cols)
+    return expand(document_roots(docs, id_cols, text_col, type_col), id_cols)
 
 
 def _containers(level: DataFrame, enter_arrays: bool) -> DataFrame:
@@ -79,7 +83,8 @@ def _containers(level: DataFrame, enter_arrays: bool) -> DataFrame:
 
 
 def flatten(docs: DataFrame, id_cols: list[str], text_col: str = "body",
-            max_depth: int | None = None, enter_arrays: bool = True) -> DataFrame:
+            max_depth: int | None = None, enter_arrays: bool = True,
+            type_col: str | None = None) -> DataFrame:
     """All nodes of each document down to ``max_depth`` (inclusive).
 
     With ``max_depth=None`` the whole document is flattened: each level is
@@ -87,7 +92,7 @@ def flatten(docs: DataFrame, id_cols: list[str], text_col: str = "body",
     ones) and the loop stops at the first level without containers. With a
     bound, the levels form one lazy plan and no action runs here.
     """
-    level = top_level(docs, id_cols, text_col)
+    level = top_level(docs, id_cols, text_col, type_col)
     levels = []
     depth = 0
     while True:

@@ -27,7 +27,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repolens.functions.json import json_type, preview
+from repolens.functions.json import preview
 from repolens.functions.patterns import API_ROOT, is_api_url, is_followable
 from repolens.operators.flatten import NODE_COLUMNS, expand
 
@@ -81,7 +81,7 @@ def link_outcomes(links: DataFrame, effective: DataFrame) -> DataFrame:
     """
     page1 = effective.filter(F.col("page") == 1).select(
         "url", "status_code", "body", F.col("error_type").alias("_et"),
-        F.col("error_message").alias("_em"), "valid")
+        F.col("error_message").alias("_em"), "valid", "body_type")
     j = links.join(page1, "url", "left")
     status, found = F.col("status_code"), F.col("valid").isNotNull()
     etype = (F.when(~found, F.lit("MissingResponse"))
@@ -99,7 +99,7 @@ def link_outcomes(links: DataFrame, effective: DataFrame) -> DataFrame:
                .otherwise(F.concat(prefix, detail)))
     ok = F.coalesce(F.col("valid"), F.lit(False))
     return j.select("repo_id", "ord", "path", "url", "depth", "body",
-                    F.when(ok, json_type("body")).alias("body_type"),
+                    F.when(ok, F.col("body_type")).alias("body_type"),
                     ok.alias("ok"),
                     F.when(~F.coalesce(F.col("valid"), F.lit(False)), etype).alias("error_type"),
                     F.when(~F.coalesce(F.col("valid"), F.lit(False)), message).alias("error_message"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolens.functions.json import json_type
 from repolens.sources.responses import fetch_repo_roots
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -60,9 +59,7 @@ def list_elements(scan: DataFrame, effective: DataFrame, endpoint: str) -> DataF
     """
     roots = successful_roots(scan, effective).select(
         "repo_id", F.concat(F.col("root_url"), F.lit("/" + endpoint)).alias("url"))
-    pages = (effective.filter(F.col("valid"))
-             .select("url", "page", "body")
-             .filter(json_type("body") == "list"))
+    pages = effective.filter(F.col("body_type") == "list").select("url", "page", "body")
     j = roots.join(pages, "url").select("repo_id", "page", "body")
     counts = j.select("repo_id", "page", F.json_array_length("body").alias("n"))
     before = Window.partitionBy("repo_id").orderBy("page") \
@@ -123,8 +120,8 @@ def decode_language_maps(scan: DataFrame, effective: DataFrame) -> DataFrame:
     integer size (NULL when the value is not an integer)."""
     roots = successful_roots(scan, effective).select(
         "repo_id", F.concat(F.col("root_url"), F.lit("/languages")).alias("url"))
-    page1 = (effective.filter(F.col("valid") & (F.col("page") == 1))
-             .select("url", "body").filter(json_type("body") == "dict"))
+    page1 = effective.filter((F.col("page") == 1) & (F.col("body_type") == "dict")) \
+        .select("url", "body")
     j = roots.join(page1, "url")
     kv = j.select("repo_id", F.explode(F.from_json("body", "map<string,variant>")).alias("language", "v"))
     size = F.when(F.schema_of_variant("v").isin(*_INTEGRAL), F.try_variant_get("v", "$", "bigint"))

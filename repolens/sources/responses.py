@@ -42,10 +42,12 @@ def repo_scan(crawl_requests: DataFrame, api_root: str = API_ROOT) -> DataFrame:
 
 
 def with_validity(responses: DataFrame) -> DataFrame:
-    """Add ``valid``: status 200 and a body that parses as standard JSON."""
-    return responses.withColumn(
-        "valid", F.coalesce((F.col("status_code") == 200) & is_valid_json(F.col("body")),
-                            F.lit(False)))
+    """Add ``valid`` (status 200 and a body that parses as standard JSON) and
+    ``body_type``, the JSON type of a valid body. Both come from one parse:
+    Spark evaluates the shared ``try_parse_json`` once per row."""
+    valid = F.coalesce((F.col("status_code") == 200) & is_valid_json(F.col("body")), F.lit(False))
+    return responses.select("*", valid.alias("valid"),
+                            F.when(valid, json_type("body")).alias("body_type"))
 
 
 def effective_responses(api_responses: DataFrame) -> DataFrame:
@@ -82,12 +84,12 @@ def fetch_repo_roots(scan: DataFrame, effective: DataFrame) -> DataFrame:
 
 
 def root_documents(scan: DataFrame, effective: DataFrame) -> DataFrame:
-    """``(repo_id, full_name, root_url, body, fetched_at)`` for every requested
-    repository whose valid page-1 root response is a JSON object."""
-    page1 = effective.filter((F.col("page") == 1) & F.col("valid")).select(
-        F.col("url").alias("root_url"), "body", "fetched_at")
-    j = scan.select("repo_id", "full_name", "root_url").join(page1, "root_url")
-    return j.filter(json_type("body") == "dict")
+    """``(repo_id, full_name, root_url, body, body_type, fetched_at)`` for
+    every requested repository whose valid page-1 root response is a JSON
+    object."""
+    page1 = effective.filter((F.col("page") == 1) & (F.col("body_type") == "dict")).select(
+        F.col("url").alias("root_url"), "body", "body_type", "fetched_at")
+    return scan.select("repo_id", "full_name", "root_url").join(page1, "root_url")
 
 
 def endpoint_urls(roots: DataFrame) -> DataFrame:

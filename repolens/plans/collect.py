@@ -29,8 +29,10 @@ def collect_repo_health(crawl_requests: DataFrame, api_responses: DataFrame,
     ``out``."""
     classified = write_table(responses.classify_responses(api_responses), f"{out}/classified")
     quarantine = write_table(responses.quarantine(classified), f"{out}/quarantine")
-    eff = responses.effective_responses(api_responses)
-    scan = responses.repo_scan(crawl_requests)
+    # every later step reads the effective responses: validate and type each
+    # body once, store the result, and read it back for all of them
+    eff = write_table(responses.effective_responses(api_responses), f"{out}/effective")
+    scan = write_table(responses.repo_scan(crawl_requests), f"{out}/scan")
     roots = responses.root_documents(scan, eff)
 
     status = responses.fetch_endpoint_lists(scan, eff).select("repo_id", "endpoint", "fetch_status")

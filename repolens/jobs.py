@@ -47,6 +47,11 @@ def contributor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return contrib.contributor_features(_t(spark, data_dir, "contributors"))
 
 
+def bot_contribution_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot and anonymous shares of each repository's contributions."""
+    return contrib.bot_contribution_share(_t(spark, data_dir, "contributors"))
+
+
 def language_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository language with its role and kind."""
     return lang.attach_language_groups(_t(spark, data_dir, "repo_languages"),

@@ -8,7 +8,7 @@ order; a requested key that is absent is skipped, a JSON null is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.functions.json import preview, value_text
@@ -78,6 +78,7 @@ def select_keys(entries: DataFrame) -> DataFrame:
 
 
 def url_flag(entries: DataFrame) -> DataFrame:
+    """Add ``is_url``: the value is a string containing 'http'."""
     return entries.withColumn("is_url", contains_http(F.col("t"), F.col("y")))
 
 
@@ -100,7 +101,6 @@ def merge_fields(entries: DataFrame) -> DataFrame:
     The position is a rank over at most the requested keys per repository,
     so the window is small whatever the data size.
     """
-    from pyspark.sql import Window
     e = url_flag(entries)
     w = Window.partitionBy("repo_id").orderBy(F.col("is_url"), F.col("rank"))
     return e.select("repo_id", (F.row_number().over(w) - 1).cast("int").alias("position"),

@@ -84,3 +84,38 @@ SELECT repo_id,
   quantile_cont(x, 0.5)::DOUBLE AS median_contributions
 FROM r GROUP BY repo_id
 """
+
+
+def bot_contribution_share(contributors: DataFrame) -> DataFrame:
+    """Per repository: contributors and contributions by bots and by
+    anonymous accounts, and their shares of the total (NULL when the total
+    is 0). High bot shares mean activity that says little about how many
+    people keep the project alive."""
+    rows = contributors.dropDuplicates(["repo_id", "pos"])
+    x = F.coalesce("contributions", F.lit(0)).cast("bigint")
+    kind = F.col("user_type")
+    agg = rows.groupBy("repo_id").agg(
+        F.count(F.lit(1)).alias("num_contributors"),
+        F.count_if(kind == "Bot").alias("num_bots"),
+        F.count_if(kind == "Anonymous").alias("num_anonymous"),
+        F.sum(x).alias("_s"),
+        F.sum(F.when(kind == "Bot", x).otherwise(0)).alias("_bot"),
+        F.sum(F.when(kind == "Anonymous", x).otherwise(0)).alias("_anon"))
+    s = F.col("_s").cast("double")
+    return agg.select("repo_id", "num_contributors", "num_bots", "num_anonymous",
+                      F.when(F.col("_s") != 0, F.col("_bot") / s).alias("bot_contribution_share"),
+                      F.when(F.col("_s") != 0, F.col("_anon") / s).alias("anonymous_contribution_share"))
+
+
+# Reference SQL (DuckDB) for bot_contribution_share over a ``contributors`` view.
+BOT_CONTRIBUTION_SHARE_SQL = """
+WITH c AS (SELECT DISTINCT ON (repo_id, pos) repo_id, user_type, COALESCE(contributions, 0) AS x
+           FROM contributors)
+SELECT repo_id, count(*)::BIGINT AS num_contributors,
+  count(*) FILTER (WHERE user_type = 'Bot')::BIGINT AS num_bots,
+  count(*) FILTER (WHERE user_type = 'Anonymous')::BIGINT AS num_anonymous,
+  sum(CASE WHEN user_type = 'Bot' THEN x ELSE 0 END) / nullif(sum(x), 0)::DOUBLE AS bot_contribution_share,
+  sum(CASE WHEN user_type = 'Anonymous' THEN x ELSE 0 END) / nullif(sum(x), 0)::DOUBLE
+    AS anonymous_contribution_share
+FROM c GROUP BY repo_id
+"""

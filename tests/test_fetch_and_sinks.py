@@ -4,6 +4,7 @@ resumable walk."""
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -25,8 +26,9 @@ def fake_transport(url, headers, timeout):
 def test_fetch_live_records_every_outcome(spark):
     urls = spark.createDataFrame([(f"{API}/ok",), (f"{API}/gone",), (f"{API}/down",), (f"{API}/ok",),
                                   ("https://elsewhere.example/ok",)], "url string")
+    out = os.path.join(tempfile.mkdtemp(prefix="fetch-"), "responses")
     rows = {r.url: r for r in fetch_live(urls, fake_transport, partitions=2, pause_seconds=0,
-                                         token="made-up-token").collect()}
+                                         token="made-up-token", out=out).collect()}
     assert len(rows) == 4
     assert rows[f"{API}/ok"].status_code == 200 and '"yes"' in rows[f"{API}/ok"].body
     assert '"no"' in rows["https://elsewhere.example/ok"].body

@@ -48,25 +48,43 @@ def successful_roots(scan: DataFrame, effective: DataFrame) -> DataFrame:
             .filter(F.col("fetch_status") == "success").select("repo_id", "root_url"))
 
 
+def page_offsets(counts: DataFrame, block: int = 1024) -> DataFrame:
+    """``(repo_id, page, offset)``: elements on a repository's earlier pages.
+
+    A blocked prefix sum, so no task holds all pages of one repository:
+    pages are grouped into blocks of ``block`` consecutive numbers, block
+    totals are summed by a window over blocks (pages / block rows per
+    repository), and offsets inside a block by a window over at most
+    ``block`` pages.
+    """
+    blocked = counts.withColumn("_b", F.floor(F.col("page") / block))
+    totals = blocked.groupBy("repo_id", "_b").agg(F.sum("n").alias("_bn"))
+    earlier_blocks = Window.partitionBy("repo_id").orderBy("_b") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    block_start = totals.select("repo_id", "_b",
+                                F.coalesce(F.sum("_bn").over(earlier_blocks), F.lit(0)).alias("_bs"))
+    earlier_pages = Window.partitionBy("repo_id", "_b").orderBy("page") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    inside = blocked.select("repo_id", "_b", "page",
+                            F.coalesce(F.sum("n").over(earlier_pages), F.lit(0)).alias("_in"))
+    return inside.join(block_start, ["repo_id", "_b"]).select(
+        "repo_id", "page", (F.col("_bs") + F.col("_in")).alias("offset"))
+
+
 def list_elements(scan: DataFrame, effective: DataFrame, endpoint: str) -> DataFrame:
     """``(repo_id, pos, e)``: each object element ``e`` (a variant) of the
     counted pages of ``<root_url>/<endpoint>``, numbered across pages.
 
-    Page offsets come from a running sum over a narrow (repo_id, page, n)
-    table, one row per page, and are joined back on the unique (repo_id,
-    page); bodies never pass through a window, so a repository with very
-    many pages does not pull its bodies into one task.
+    Page offsets are a prefix sum of element counts over pages, computed on
+    a narrow (repo_id, page, n) table by :func:`page_offsets` and joined back
+    on the unique (repo_id, page); bodies never pass through a window.
     """
     roots = successful_roots(scan, effective).select(
         "repo_id", F.concat(F.col("root_url"), F.lit("/" + endpoint)).alias("url"))
     pages = effective.filter(F.col("body_type") == "list").select("url", "page", "body")
     j = roots.join(pages, "url").select("repo_id", "page", "body")
     counts = j.select("repo_id", "page", F.json_array_length("body").alias("n"))
-    before = Window.partitionBy("repo_id").orderBy("page") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("repo_id", "page",
-                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    j = j.join(offsets, ["repo_id", "page"])
+    j = j.join(page_offsets(counts), ["repo_id", "page"])
     e = j.select("repo_id", "offset",
                  F.posexplode(F.from_json("body", "array<variant>")).alias("idx", "e"))
     e = e.filter(F.substring(F.schema_of_variant("e"), 1, 6) == "OBJECT")

@@ -49,3 +49,16 @@ def test_root_record_types(spark):
     r = decode_repo_roots(root_documents(scan, eff)).collect()[0]
     assert (r.repo_id, r.full_name, r.size, r.fork) == (70, "o/r", None, False)
     assert r.created_at == dt.datetime(2020, 1, 2, 3, 4, 5)
+
+
+def test_page_offsets_match_running_sum(spark):
+    from repolens.sources.decode import page_offsets
+    # made-up element counts for 3 repositories with up to 40 pages each
+    rows = [(r, p, (r * 7 + p * 3) % 5) for r in range(3) for p in range(1, 41) if (r + p) % 6]
+    got = {(r.repo_id, r.page): r.offset for r in
+           page_offsets(spark.createDataFrame(rows, "repo_id bigint, page int, n int"), block=4).collect()}
+    want, run = {}, {}
+    for r, p, n in sorted(rows):
+        want[(r, p)] = run.get(r, 0)
+        run[r] = run.get(r, 0) + n
+    assert got == want

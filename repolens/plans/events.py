@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolens.functions.time import seconds_between
 
 RATIO_TYPES = ("IssuesEvent", "IssueCommentEvent", "PullRequestEvent",
                "PushEvent", "WatchEvent", "ForkEvent")
@@ -35,34 +34,27 @@ def event_type_counts(events: DataFrame) -> DataFrame:
 
 
 def _family(counts: DataFrame) -> DataFrame:
-    c, typ = F.col("c"), F.col("type")
-    aggs = [F.sum(c).alias("N"), F.count(F.lit(1)).alias("num_unique_event_types")]
-    aggs += [F.sum(F.when(typ == t, c).otherwise(0)).alias(f"_n_{t}") for t in RATIO_TYPES]
-    aggs += [
-        F.min_by(typ, F.struct((-c).alias("neg"), typ.alias("name"))).alias("dominant_event_type"),
-        F.max(c).alias("_cmax"),
-        F.sum(c * F.log(c.cast("double"))).alias("_clnc"),
-        F.min("t0").alias("_t0"),
-        F.max("t1").alias("_t1"),
-    ]
-    return counts.groupBy("repo_id").agg(*aggs)
+    aggs = ["sum(c) AS N", "count(1) AS num_unique_event_types"]
+    aggs += [f"sum(CASE WHEN type = '{t}' THEN c ELSE 0 END) AS _n_{t}" for t in RATIO_TYPES]
+    aggs += ["min_by(type, named_struct('neg', -c, 'name', type)) AS dominant_event_type",
+             "max(c) AS _cmax", "sum(c * ln(CAST(c AS DOUBLE))) AS _clnc",
+             "min(t0) AS _t0", "max(t1) AS _t1"]
+    return counts.groupBy("repo_id").agg(*[F.expr(a) for a in aggs])
 
 
 def event_features(events: DataFrame) -> DataFrame:
     """All fifteen event features plus events_per_day, one row per repository."""
     f = _family(event_type_counts(events))
-    N = F.col("N").cast("double")
-    span = seconds_between(F.col("_t0"), F.col("_t1"))
-    cols = [F.col("repo_id"), F.col("N").alias("num_events"),
-            F.col("num_unique_event_types")]
-    cols += [(F.col(f"_n_{t}") / N).alias(f"{t}_ratio") for t in RATIO_TYPES]
-    cols += [F.col("dominant_event_type"),
-             (F.col("_cmax") / N).alias("dominant_event_ratio"),
-             F.greatest(F.lit(0.0), F.log(N) - F.col("_clnc") / N).alias("event_type_entropy")]
-    cols += [F.when(F.col(f"_n_{t}") > 0, 1).otherwise(0).alias(f"has_{t}") for t in PRESENCE_TYPES]
-    cols += [(span / N).alias("recent_event_density"),
-             F.when(span > 0, N / (span / 86400.0)).alias("events_per_day")]
-    return f.select(*cols)
+    n = "CAST(N AS DOUBLE)"
+    span = "((unix_micros(_t1) - unix_micros(_t0)) / 1000000.0)"
+    cols = ["repo_id", "N AS num_events", "num_unique_event_types"]
+    cols += [f"_n_{t} / {n} AS {t}_ratio" for t in RATIO_TYPES]
+    cols += ["dominant_event_type", f"_cmax / {n} AS dominant_event_ratio",
+             f"greatest(0.0D, ln({n}) - _clnc / {n}) AS event_type_entropy"]
+    cols += [f"CASE WHEN _n_{t} > 0 THEN 1 ELSE 0 END AS has_{t}" for t in PRESENCE_TYPES]
+    cols += [f"{span} / {n} AS recent_event_density",
+             f"CASE WHEN {span} > 0 THEN {n} / ({span} / 86400.0) END AS events_per_day"]
+    return f.selectExpr(*cols)
 
 
 def event_type_ratios(events: DataFrame) -> DataFrame:

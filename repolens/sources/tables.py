@@ -86,9 +86,9 @@ def latest_by(df: DataFrame, key: str | list[str], order: str | Column,
     keys = [key] if isinstance(key, str) else list(key)
     order_col = F.col(order) if isinstance(order, str) else order
     cols = columns or [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in cols])
+    packed = F.expr("struct(" + ", ".join(f"`{c}`" for c in cols) + ")")
     out = df.groupBy(*keys).agg(F.max_by(packed, order_col).alias("_row"))
-    return out.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
+    return out.selectExpr(*[f"`{k}`" for k in keys], *[f"_row.`{c}` AS `{c}`" for c in cols])
 
 
 def latest_repos(repos: DataFrame) -> DataFrame:

@@ -80,13 +80,26 @@ def children(text: str, dtype: str) -> Column:
     written, containers as compact JSON, NULL for null) and ``y`` its JSON
     type name, in written order. Scalars give NULL.
     """
+    return F.expr(children_sql(text, dtype))
+
+
+def children_sql(text: str, dtype: str) -> str:
+    """SQL text of :func:`children`."""
     t, y = _q(text), _q(dtype)
     obj = (f"zip_with(map_entries(from_json({t}, 'map<string,string>')), "
            f"map_values(from_json({t}, 'map<string,variant>')), "
            f"(e, v) -> named_struct('k', e.key, 't', e.value, 'y', {variant_type_sql('v', 'e.value')}))")
     arr = (f"zip_with(from_json({t}, 'array<string>'), from_json({t}, 'array<variant>'), "
            f"(s, v) -> named_struct('k', CAST(NULL AS STRING), 't', s, 'y', {variant_type_sql('v', 's')}))")
-    return F.expr(f"CASE {y} WHEN 'dict' THEN {obj} WHEN 'list' THEN {arr} END")
+    return f"CASE {y} WHEN 'dict' THEN {obj} WHEN 'list' THEN {arr} END"
+
+
+def preview_sql(text: str, dtype: str, width: int = 120) -> str:
+    """SQL text of :func:`preview` over column names."""
+    t, y = _q(text), _q(dtype)
+    shown = (f"CASE {y} WHEN 'NoneType' THEN 'None' WHEN 'bool' THEN "
+             f"CASE {t} WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE {t} END ELSE {t} END")
+    return f"substr({shown}, 1, {width})"
 
 
 def preview(text: Column, dtype: Column, width: int = 120) -> Column:

@@ -15,20 +15,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolens.functions.json import children, json_type
+from repolens.functions.json import children_sql, json_type
 
 NODE_COLUMNS = ["ord", "path", "key", "t", "y", "depth"]
 
 
-def _child_path(parent: Column, key: Column, idx: Column) -> Column:
-    element = F.concat(F.lit("["), idx.cast("string"), F.lit("]"))
-    named = F.when((parent.isNull()) | (parent == ""), key).otherwise(F.concat(parent, F.lit("."), key))
-    return F.when(key.isNull(), F.concat(F.coalesce(parent, F.lit("")), element)).otherwise(named)
-
-
 def expand(parents: DataFrame, id_cols: list[str], ord_tail: list[int] | None = None,
            path_suffix: str = "") -> DataFrame:
     """Children of the container nodes in ``parents``, one level deeper.
@@ -36,21 +30,22 @@ def expand(parents: DataFrame, id_cols: list[str], ord_tail: list[int] | None =
     ``ord_tail`` is inserted between the parent's ord and the child position
     and ``path_suffix`` appended to the parent path first (a fetched body is
     walked under ``<link path>.__api__`` with ord ``<link ord> + [1, pos]``).
+    The projection is SQL text, which keeps building deep walks cheap.
     """
-    kids = parents.select(*id_cols, "ord", "path", "depth",
-                          F.posexplode(children("t", "y")).alias("pos", "kid"))
-    base_path = F.concat(F.col("path"), F.lit(path_suffix)) if path_suffix else F.col("path")
-    prefix = F.concat(F.col("ord"), F.array(*[F.lit(i) for i in ord_tail])) if ord_tail else F.col("ord")
-    key = F.col("kid.k")
-    return kids.select(
-        *id_cols,
-        F.concat(prefix, F.array(F.col("pos").cast("int"))).alias("ord"),
-        _child_path(base_path, key, F.col("pos")).alias("path"),
-        F.coalesce(key, F.concat(F.lit("["), F.col("pos").cast("string"), F.lit("]"))).alias("key"),
-        F.col("kid.t").alias("t"),
-        F.col("kid.y").alias("y"),
-        (F.col("depth") + 1).cast("int").alias("depth"),
-    )
+    ids = [f"`{c}`" for c in id_cols]
+    kids = parents.selectExpr(*ids, "ord", "path", "depth",
+                              f"posexplode({children_sql('t', 'y')}) AS (pos, kid)")
+    base = f"concat(path, '{path_suffix}')" if path_suffix else "path"
+    prefix = (f"concat(ord, array({', '.join(str(i) for i in ord_tail)}))" if ord_tail else "ord")
+    element = "concat('[', CAST(pos AS STRING), ']')"
+    return kids.selectExpr(
+        *ids,
+        f"concat({prefix}, array(CAST(pos AS INT))) AS ord",
+        f"CASE WHEN kid.k IS NULL THEN concat(coalesce({base}, ''), {element}) "
+        f"WHEN {base} IS NULL OR {base} = '' THEN kid.k "
+        f"ELSE concat({base}, '.', kid.k) END AS path",
+        f"coalesce(kid.k, {element}) AS key",
+        "kid.t AS t", "kid.y AS y", "CAST(depth + 1 AS INT) AS depth")
 
 
 def document_roots(docs: DataFrame, id_cols: list[str], text_col: str = "body",

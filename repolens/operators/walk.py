@@ -27,8 +27,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repolens.functions.json import preview
-from repolens.functions.patterns import API_ROOT, is_api_url, is_followable
+from repolens.functions.json import preview_sql
+from repolens.functions.patterns import API_ROOT, is_followable
 from repolens.operators.flatten import NODE_COLUMNS, expand
 
 PATH_ROW_COLUMNS = ["repo_id", "ord", "path", "key", "dtype", "example_value",
@@ -49,13 +49,12 @@ class Walk:
 
 def node_rows(nodes: DataFrame, api_root: str = API_ROOT) -> DataFrame:
     """Path rows for plain nodes."""
-    return nodes.select(
-        "repo_id", "ord", "path", "key", F.col("y").alias("dtype"),
-        preview(F.col("t"), F.col("y")).alias("example_value"),
-        is_api_url(F.col("t"), F.col("y"), api_root).alias("is_api_url"),
-        F.lit(None).cast("string").alias("fetch_status"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.col("depth").cast("int"))
+    return nodes.selectExpr(
+        "repo_id", "ord", "path", "key", "y AS dtype",
+        f"{preview_sql('t', 'y')} AS example_value",
+        f"coalesce(y = 'str' AND startswith(t, '{api_root}'), false) AS is_api_url",
+        "CAST(NULL AS STRING) AS fetch_status", "CAST(NULL AS STRING) AS error_message",
+        "CAST(depth AS INT) AS depth")
 
 
 def frontier(nodes: DataFrame, followed: DataFrame | None, api_root: str = API_ROOT) -> DataFrame:
@@ -107,18 +106,14 @@ def link_outcomes(links: DataFrame, effective: DataFrame) -> DataFrame:
 
 def marker_rows(outcomes: DataFrame) -> DataFrame:
     """One marker path row per followed link."""
-    ok = F.col("ok")
-    return outcomes.select(
-        "repo_id",
-        F.concat(F.col("ord"), F.array(F.lit(0))).alias("ord"),
-        F.concat(F.col("path"), F.when(ok, F.lit(".__api_fetch__")).otherwise(F.lit(".__api_error__"))).alias("path"),
-        F.when(ok, F.lit("__api_fetch__")).otherwise(F.lit("__api_error__")).alias("key"),
-        F.when(ok, F.col("body_type")).otherwise(F.lit("error")).alias("dtype"),
-        F.substring(F.col("url"), 1, 120).alias("example_value"),
-        F.lit(True).alias("is_api_url"),
-        F.when(ok, F.lit("success")).otherwise(F.lit("failed")).alias("fetch_status"),
-        F.col("error_message"),
-        F.col("depth").cast("int"))
+    return outcomes.selectExpr(
+        "repo_id", "concat(ord, array(0)) AS ord",
+        "concat(path, CASE WHEN ok THEN '.__api_fetch__' ELSE '.__api_error__' END) AS path",
+        "CASE WHEN ok THEN '__api_fetch__' ELSE '__api_error__' END AS key",
+        "CASE WHEN ok THEN body_type ELSE 'error' END AS dtype",
+        "substr(url, 1, 120) AS example_value", "true AS is_api_url",
+        "CASE WHEN ok THEN 'success' ELSE 'failed' END AS fetch_status",
+        "error_message", "CAST(depth AS INT) AS depth")
 
 
 def error_rows(outcomes: DataFrame) -> DataFrame:

@@ -107,3 +107,16 @@ def test_shared_url_is_fetched_for_each_repository(spark, inputs):
                                  "repo_id bigint, body string")
     rows = walk(top_level(docs, ["repo_id"]), eff, max_depth=1).rows
     assert rows.filter(F.col("key") == "__api_fetch__").count() == 2
+
+
+def test_walk_resumes_from_stored_levels(spark, inputs, tmp_path):
+    level0, eff = inputs
+    store = str(tmp_path / "walk")
+    # a first run that stops after level 0 leaves that level stored
+    walk(level0, eff, max_depth=0, store=store).rows.count()
+    stored0 = spark.read.parquet(f"{store}/level=0/nodes").count()
+    # the resumed run reuses level 0 as stored, even when handed other input
+    other = level0.limit(0)
+    resumed = walk(other, eff, max_depth=1, store=store).rows.orderBy("ord").collect()
+    assert stored0 == 9
+    assert [(r.path, r.dtype, r.depth, r.fetch_status) for r in resumed] == DEPTH1

@@ -38,33 +38,26 @@ def contributor_features(contributors: DataFrame, top: int = 5) -> DataFrame:
     ranked = (hist
               .withColumn("n_all", F.sum("c").over(by_repo))
               .withColumn("upto", F.sum("c").over(asc)))
-    c, x = F.col("c"), F.col("x")
-    above = F.col("n_all") - F.col("upto")          # contributors with more than x
-    rank_sum = c * above + c * (c + 1) / 2            # their descending ranks, summed
-    in_top = F.greatest(F.lit(0), F.least(c, F.lit(top) - above))
-    n_all = F.col("n_all")
-    lo = F.floor((n_all + 1) / 2)                     # middle positions, ascending
-    hi = F.floor(n_all / 2) + 1
-    agg = ranked.groupBy("repo_id").agg(
-        F.sum("c").alias("n"),
-        F.sum(c * x).alias("s"),
-        F.max("x").alias("mx"),
-        F.sum(in_top * x).alias("top_sum"),
-        F.sum(x * rank_sum).alias("kx"),
-        F.min(F.when(F.col("upto") >= lo, x)).alias("m_lo"),
-        F.min(F.when(F.col("upto") >= hi, x)).alias("m_hi"),
-    )
-    n, s = F.col("n"), F.col("s")
-    sd = s.cast("double")
-    return agg.select(
-        "repo_id",
-        n.alias("num_contributors"),
-        s.alias("total_contributions"),
-        F.when(s != 0, F.col("mx") / sd).alias("top1_contribution_share"),
-        F.when(s != 0, F.col("top_sum") / sd).alias("top5_contribution_share"),
-        F.when(s != 0, ((n + 1) * sd - 2 * F.col("kx")) / (n * sd)).alias("contribution_gini"),
-        ((F.col("m_lo") + F.col("m_hi")) / 2.0).alias("median_contributions"),
-    )
+    # above: contributors with more than x; their descending ranks sum to
+    # c * above + c * (c + 1) / 2. Middle positions (ascending, 1-based) are
+    # floor((n + 1) / 2) and floor(n / 2) + 1.
+    above = "(n_all - upto)"
+    agg = ranked.groupBy("repo_id").agg(*[F.expr(a) for a in [
+        "sum(c) AS n",
+        "sum(c * x) AS s",
+        "max(x) AS mx",
+        f"sum(greatest(0, least(c, {top} - {above})) * x) AS top_sum",
+        f"sum(x * (c * {above} + c * (c + 1) / 2)) AS kx",
+        "min(CASE WHEN upto >= floor((n_all + 1) / 2) THEN x END) AS m_lo",
+        "min(CASE WHEN upto >= floor(n_all / 2) + 1 THEN x END) AS m_hi",
+    ]])
+    sd = "CAST(s AS DOUBLE)"
+    return agg.selectExpr(
+        "repo_id", "n AS num_contributors", "s AS total_contributions",
+        f"CASE WHEN s <> 0 THEN mx / {sd} END AS top1_contribution_share",
+        f"CASE WHEN s <> 0 THEN top_sum / {sd} END AS top5_contribution_share",
+        f"CASE WHEN s <> 0 THEN ((n + 1) * {sd} - 2 * kx) / (n * {sd}) END AS contribution_gini",
+        "(m_lo + m_hi) / 2.0 AS median_contributions")
 
 
 # Reference SQL (DuckDB) for contributor_features over a ``contributors`` view:

@@ -57,7 +57,7 @@ def contributor_features(contributors: DataFrame, top: int = 5) -> DataFrame:
         f"CASE WHEN s <> 0 THEN mx / {sd} END AS top1_contribution_share",
         f"CASE WHEN s <> 0 THEN top_sum / {sd} END AS top5_contribution_share",
         f"CASE WHEN s <> 0 THEN ((n + 1) * {sd} - 2 * kx) / (n * {sd}) END AS contribution_gini",
-        "(m_lo + m_hi) / 2.0 AS median_contributions")
+        "(m_lo + m_hi) / 2.0D AS median_contributions")
 
 
 # Reference SQL (DuckDB) for contributor_features over a ``contributors`` view:

@@ -46,14 +46,14 @@ def event_features(events: DataFrame) -> DataFrame:
     """All fifteen event features plus events_per_day, one row per repository."""
     f = _family(event_type_counts(events))
     n = "CAST(N AS DOUBLE)"
-    span = "((unix_micros(_t1) - unix_micros(_t0)) / 1000000.0)"
+    span = "((unix_micros(_t1) - unix_micros(_t0)) / 1000000.0D)"
     cols = ["repo_id", "N AS num_events", "num_unique_event_types"]
     cols += [f"_n_{t} / {n} AS {t}_ratio" for t in RATIO_TYPES]
     cols += ["dominant_event_type", f"_cmax / {n} AS dominant_event_ratio",
              f"greatest(0.0D, ln({n}) - _clnc / {n}) AS event_type_entropy"]
     cols += [f"CASE WHEN _n_{t} > 0 THEN 1 ELSE 0 END AS has_{t}" for t in PRESENCE_TYPES]
     cols += [f"{span} / {n} AS recent_event_density",
-             f"CASE WHEN {span} > 0 THEN {n} / ({span} / 86400.0) END AS events_per_day"]
+             f"CASE WHEN {span} > 0 THEN {n} / ({span} / 86400.0D) END AS events_per_day"]
     return f.selectExpr(*cols)
 
 

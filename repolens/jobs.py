@@ -271,10 +271,9 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable responses written to a clean table; unusable ones to a
     quarantine with a reason. Returns the quarantine."""
     folder = run_folder(spark, "validate_responses")
-    classified = write_table(rs.classify_responses(_t(spark, data_dir, "api_responses")),
-                             f"{folder}/classified")
-    write_table(rs.clean_responses(classified), f"{folder}/clean")
-    return write_table(rs.quarantine(classified), f"{folder}/quarantine")
+    classified = rs.classify_responses(_t(spark, data_dir, "api_responses"))
+    _, held = rs.write_validated(classified, f"{folder}/responses")
+    return held
 
 
 # ------------------------------------------------------------------ walks

@@ -27,8 +27,8 @@ def collect_repo_health(crawl_requests: DataFrame, api_responses: DataFrame,
     """Replay the crawl, decode every endpoint, compute the feature table
     with per-endpoint status and write health, errors and quarantine under
     ``out``."""
-    classified = write_table(responses.classify_responses(api_responses), f"{out}/classified")
-    quarantine = write_table(responses.quarantine(classified), f"{out}/quarantine")
+    _, quarantine = responses.write_validated(responses.classify_responses(api_responses),
+                                              f"{out}/responses")
     # every later step reads the effective responses: validate and type each
     # body once, store the result, and read it back for all of them
     eff = write_table(responses.effective_responses(api_responses), f"{out}/effective")

@@ -139,6 +139,22 @@ def classify_responses(api_responses: DataFrame) -> DataFrame:
                        F.coalesce(last_valid > F.col("fetched_at"), F.lit(False)).alias("superseded"))
 
 
+def write_validated(classified: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write classified responses once, partitioned by ``outcome`` ('valid'
+    or the quarantine reason), and return ``(clean, quarantine)`` read back.
+
+    One parse and one write serve both tables: the clean table is the
+    ``outcome=valid`` partition and the quarantine the other partitions.
+    """
+    out = classified.withColumn("outcome", F.coalesce(F.col("reason"), F.lit("valid")))
+    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = classified.sparkSession.read.parquet(path)
+    clean = stored.filter(F.col("outcome") == "valid").select(*RESPONSE_COLUMNS)
+    held = stored.filter(F.col("outcome") != "valid").select(
+        "url", "page", "fetched_at", "status_code", "reason", "superseded")
+    return clean, held
+
+
 def quarantine(classified: DataFrame) -> DataFrame:
     """The unusable rows of :func:`classify_responses`, with their reason."""
     return classified.filter(F.col("reason").isNotNull()).select(

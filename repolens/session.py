@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -75,6 +75,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/repolens/{job}/{uuid.uuid4().hex}"
 
 
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of ``job`` and read it back.
+
+    Cuts lineage with files that every executor can reach, so a lost executor
+    costs no recomputation, and gives the optimizer a real size for joins.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stable_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder that is the same for every run of ``job`` over the same inputs.
 

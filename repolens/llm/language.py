@@ -23,14 +23,15 @@ from repolens.session import store
 
 ORDER = 4
 SPACE = 32
-PIECE = 1 << 20
+PIECE = 1 << 16
+COUNTED_AT_ONCE = 1 << 20
 UNKNOWN = "und"
 
 
 @cache
 def _letters() -> np.ndarray:
     """16-bit code of every character: letters keep theirs (folded), the rest are a space."""
-    return np.array([(c & 0xFFFF or 1) if chr(c).isalpha() else SPACE for c in range(0x110000)], np.uint16)
+    return np.fromiter(((c & 0xFFFF or 1) if chr(c).isalpha() else SPACE for c in range(0x110000)), np.uint16)
 
 
 def grams_of(text: str | None) -> tuple[np.ndarray, int]:
@@ -64,7 +65,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams, _ = grams_of(text.as_py())
             held[lang].append(grams)
             size[lang] += len(grams)
-            if size[lang] > 4 * PIECE:
+            if size[lang] > COUNTED_AT_ONCE:
                 yield counts(lang)
     yield from map(counts, list(held))
 
@@ -194,8 +195,9 @@ def train(labelled: DataFrame, max_grams: int = 2_000_000, calibration_rows: int
     model = kneser_ney(langs, grams, matrix)
 
     shared = labelled.sparkSession.sparkContext.broadcast(model)
-    own = (labelled.filter(aside).select("lang", _scored(F.col("text"), shared).alias("s"))
-           .filter("s.lang = lang").selectExpr("lang", "s.entropy AS entropy", "least(s.letters, 200) AS letters"))
+    own = store(labelled.filter(aside).select("lang", _scored(F.col("text"), shared).alias("s")),
+                "language_calibration").filter("s.lang = lang").selectExpr(
+        "lang", "s.entropy AS entropy", "least(s.letters, 200) AS letters")
     usual = own.groupBy("lang").agg(F.expr("sum(entropy * letters) / sum(letters)").alias("usual"))
     far = own.join(usual, "lang").agg(F.max(F.expr("abs(entropy - usual) * sqrt(letters)"))).first()[0]
     known = {r.lang: r.usual for r in usual.collect()}

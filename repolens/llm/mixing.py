@@ -54,7 +54,7 @@ def apportion(votes: list[float], caps: list[int], seats: int) -> list[int]:
 
 def mix(docs: DataFrame, keys: list[str], weights: list[float], text: str = "text", source: str = "source",
         share: float = 1.5, epochs: int = 2, block_words: int = 16, shards: int = 16, seed: int = 7,
-        docs_in_order: int = 20_000) -> DataFrame:
+        docs_in_order: int = 2_000) -> DataFrame:
     """One row per document: ``keys``, ``size`` in words, ``source_size``, the
     source's ``target``, the words ``taken`` from the document, repeats
     counted, and the ``mix_shard`` that its first taken block goes to.

@@ -39,10 +39,13 @@ def variant_type_sql(v: str, text: str) -> str:
 def is_valid_json(text: Column) -> Column:
     """True when ``text`` parses as standard JSON (the text ``null`` included).
 
-    ``try_parse_json`` rejects single quotes, trailing garbage and duplicate
-    keys, unlike ``from_json``, which is lenient.
+    The built-in parser stops after the first value, so the text is read as
+    the first element of a list with an end mark: only if the text is exactly
+    one value is the mark the second and last element.
     """
-    return text.isNotNull() & F.try_parse_json(text).isNotNull()
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    return F.coalesce((F.try_variant_get(framed, "$[1]", "string") == "#end") &
+                      F.try_variant_get(framed, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def json_type_sql(text: str) -> str:
@@ -76,8 +79,8 @@ def children(text: str, dtype: str) -> Column:
     """Array of ``struct<k, t, y>`` for the direct children of a container.
 
     ``text`` and ``dtype`` are column names. ``k`` is the object key (NULL for
-    array elements), ``t`` the child's text (strings unquoted, numbers as
-    written, containers as compact JSON, NULL for null) and ``y`` its JSON
+    array elements), ``t`` the child's text (strings unquoted, numbers in
+    the parser's spelling, containers as compact JSON, NULL for null) and ``y`` its JSON
     type name, in written order. Scalars give NULL.
     """
     return F.expr(children_sql(text, dtype))

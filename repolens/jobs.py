@@ -23,7 +23,7 @@ from repolens.plans import languages as lang
 from repolens.plans import root
 from repolens.plans import tags as tg
 from repolens.plans.collect import collect_repo_health as run_collection
-from repolens.session import run_folder, stable_folder
+from repolens.session import error_table, input_version, output_folder, run_folder, stable_folder, store_once
 from repolens.sources import decode, http
 from repolens.sources import responses as rs
 from repolens.sources.sinks import read_csv, write_csv, write_table
@@ -226,7 +226,7 @@ def flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write(spark: SparkSession, job: str, df: DataFrame, name: str) -> DataFrame:
-    return write_table(df, f"{run_folder(spark, job)}/{name}")
+    return write_table(df, f"{output_folder(spark, job)}/{name}")
 
 
 def _decoded(spark: SparkSession, data_dir: str, fn, job: str, table: str) -> DataFrame:
@@ -270,7 +270,7 @@ def decode_repo_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable responses written to a clean table; unusable ones to a
     quarantine with a reason. Returns the quarantine."""
-    folder = run_folder(spark, "validate_responses")
+    folder = output_folder(spark, "validate_responses")
     classified = rs.classify_responses(_t(spark, data_dir, "api_responses"))
     _, held = rs.write_validated(classified, f"{folder}/responses")
     return held
@@ -278,7 +278,10 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ walks
 
-def _walk(spark: SparkSession, data_dir: str, max_depth: int = 1, store: str | None = None):
+def _walk(spark: SparkSession, data_dir: str, max_depth: int = 1, store: str | None = None) -> wk.Walk:
+    """The walk with every level stored once, so that its rows, errors and
+    next levels start from files."""
+    store = store or run_folder(spark, "walk")
     scanned = _scan_and_responses(spark, data_dir)
     level0 = wk.record_level0(fields.merge_fields(_selected(spark, data_dir, scanned)))
     return wk.walk(level0, scanned[1], max_depth=max_depth, store=store)
@@ -303,14 +306,16 @@ def expand_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _link_errors(spark: SparkSession, data_dir: str, http: bool, job: str) -> DataFrame:
+    """Errors of one kind, added with their failed marker rows to the shared
+    error tables under a part that names job and input, so that a rerun over
+    the same input adds nothing."""
     scanned = _scan_and_responses(spark, data_dir)
     errs = wk.link_errors(wk.root_links(_selected(spark, data_dir, scanned)), scanned[1])
     is_http = F.col("error_type") == "HTTPError"
     errs = errs.filter(is_http if http else ~is_http)
-    folder = run_folder(spark, job)
-    written = write_table(errs, f"{folder}/errors")
-    write_table(written.select("repo_id", F.col("marker_path").alias("path"), "url"),
-                f"{folder}/failed_markers")
+    version = input_version(spark, *[f"{data_dir}/{t}.parquet" for t in ("crawl_requests", "api_responses")])
+    written = store_once(errs, f"{error_table(spark)}/errors/source={job}/input={version}")
+    store_once(wk.failed_markers(written), f"{error_table(spark)}/markers/source={job}/input={version}")
     return written.select(*wk.ERROR_COLUMNS)
 
 
@@ -324,14 +329,21 @@ def other_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _link_errors(spark, data_dir, False, "other_errors")
 
 
+def _walked(spark: SparkSession, data_dir: str, max_depth: int, job: str) -> DataFrame:
+    """Path rows and fetch errors of a walk, written side by side."""
+    w, folder = _walk(spark, data_dir, max_depth), output_folder(spark, job)
+    write_table(w.errors, f"{folder}/errors")
+    return write_table(w.rows, f"{folder}/rows")
+
+
 def walk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path rows of each repository's record walked to depth one."""
-    return _walk(spark, data_dir, 1).rows
+    return _walked(spark, data_dir, 1, "walk_documents")
 
 
 def walk_documents_depth2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path rows of each repository's record walked to depth two."""
-    return _walk(spark, data_dir, 2).rows
+    return _walked(spark, data_dir, 2, "walk_documents_depth2")
 
 
 def walk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,13 +376,13 @@ def save_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk rows and fetch errors written as two CSV outputs; returns the
     rows read back."""
     w = _walk(spark, data_dir, 1)
-    folder = run_folder(spark, "save_walk")
+    folder = output_folder(spark, "save_walk")
     rows = w.rows.withColumn("ord", F.to_json("ord"))
     write_csv(rows, f"{folder}/rows")
     write_csv(w.errors, f"{folder}/errors")
     back = read_csv(spark, f"{folder}/rows",
                     "repo_id bigint, ord string, path string, key string, dtype string, "
-                    "example_value string, is_api_url boolean, fetch_status string, "
+                    "example_value string, is_api_url boolean, is_template_url boolean, fetch_status string, "
                     "error_message string, depth int")
     return back.withColumn("ord", F.from_json("ord", "array<int>"))
 
@@ -378,7 +390,8 @@ def save_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-one walk that writes every finished level durably; a rerun over
     the same inputs resumes after the last finished level."""
-    store = stable_folder(spark, "checkpoint_walk", data_dir)
+    version = input_version(spark, *[f"{data_dir}/{t}.parquet" for t in ("crawl_requests", "api_responses")])
+    store = stable_folder(spark, "checkpoint_walk", data_dir, version)
     return _walk(spark, data_dir, 1, store=store).rows
 
 
@@ -387,12 +400,12 @@ def export_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     index; returns the export read back."""
     rows = prune.drop_paths(prune.with_row_index(_walk(spark, data_dir, 1).rows))
     out = rows.select("repo_id", "row_index", "path", "key", "dtype", "example_value",
-                      "is_api_url", "fetch_status", "error_message", "depth")
-    folder = run_folder(spark, "export_pruned")
+                      "is_api_url", "is_template_url", "fetch_status", "error_message", "depth")
+    folder = output_folder(spark, "export_pruned")
     write_csv(out, folder)
     return read_csv(spark, folder,
                     "repo_id bigint, row_index bigint, path string, key string, dtype string, "
-                    "example_value string, is_api_url boolean, fetch_status string, "
+                    "example_value string, is_api_url boolean, is_template_url boolean, fetch_status string, "
                     "error_message string, depth int")
 
 
@@ -497,16 +510,23 @@ def repo_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_repo_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl requests and stored responses to a written health table, fetch
     errors and quarantine; returns the health table."""
-    out = run_folder(spark, "collect_repo_health")
+    out = output_folder(spark, "collect_repo_health")
     return run_collection(_t(spark, data_dir, "crawl_requests"), _t(spark, data_dir, "api_responses"),
                _t(spark, data_dir, "language_groups"), AS_OF, out).health
 
 
 # ---------------------------------------------------------------- streaming
 
+def _stream_folder(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    """State and output of a stream. A table folder grows and keeps its
+    stream; a single file that was replaced is a new stream."""
+    grows = stream_io.is_table_folder(spark, data_dir, table)
+    return stable_folder(spark, job, data_dir, "" if grows else input_version(spark, f"{data_dir}/{table}.parquet"))
+
+
 def _stream_upserts(spark: SparkSession, data_dir: str, job: str, table: str, build,
                     keys: list[str], schema: str) -> DataFrame:
-    base = stable_folder(spark, job, data_dir)
+    base = _stream_folder(spark, job, data_dir, table)
     stream_io.run_upserts(build(stream_io.stream_table(spark, data_dir, table)), f"{base}/out", f"{base}/checkpoint")
     return stream_io.current_upserts(spark, f"{base}/out", keys, schema)
 
@@ -514,7 +534,7 @@ def _stream_upserts(spark: SparkSession, data_dir: str, job: str, table: str, bu
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event written once as the log streams in; rerunning resumes from
     the saved stream position."""
-    base = stable_folder(spark, "stream_event_dedup", data_dir)
+    base = _stream_folder(spark, "stream_event_dedup", data_dir, "repo_events")
     src = stream_io.stream_table(spark, data_dir, "repo_events")
     stream_io.run_append(stream_events.dedup_events(src), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
@@ -554,14 +574,14 @@ def stream_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on four repositories in five, save the model, score the rest."""
-    folder = run_folder(spark, "archived_risk_model")
+    folder = output_folder(spark, "archived_risk_model")
     return models.archived_risk_model(repo_feature_table(spark, data_dir), f"{folder}/model",
                                       f"{folder}/scores")
 
 
 def repo_health_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories clustered by standardized health features."""
-    folder = run_folder(spark, "repo_health_clusters")
+    folder = output_folder(spark, "repo_health_clusters")
     return models.repo_health_clusters(repo_feature_table(spark, data_dir), f"{folder}/model",
                                        f"{folder}/clusters")
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolens.operators.components import connected_components
+from repolens.session import store
+
 
 def human_memberships(contributors: DataFrame) -> DataFrame:
     """Distinct ``(repo_id, contributor_id)`` of human accounts: user_type
@@ -46,18 +49,12 @@ def shared_contributor_pairs(contributors: DataFrame, min_shared: int = 2,
     shared heavy accounts are counted by intersecting two arrays. Pairs that
     share no light account but at least two heavy ones are found by grouping
     repositories on each pair of heavy accounts they hold; every pair formed
-    there is a result pair. The answer is exact. When no account is heavy
-    (checked with one small aggregate), only the bounded self-join runs.
+    there is a result pair. The answer is exact.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
     acc = human_memberships(contributors)
     degree = acc.groupBy("contributor_id").agg(F.count(F.lit(1)).alias("deg"))
-    heavy_ids = degree.filter(F.col("deg") > max_light_degree)
-    if heavy_ids.isEmpty():
-        # every account is light: the bounded self-join is the whole answer
-        return _light_pairs(acc).filter(F.col("n_light") >= min_shared) \
-            .select("repo_a", "repo_b", F.col("n_light").cast("bigint").alias("n_shared"))
     acc = acc.join(degree, "contributor_id")
     light = acc.filter(F.col("deg") <= max_light_degree).select("repo_id", "contributor_id")
     heavy = acc.filter(F.col("deg") > max_light_degree).select("repo_id", "contributor_id")
@@ -88,34 +85,17 @@ def shared_contributor_pairs(contributors: DataFrame, min_shared: int = 2,
 def contributor_repo_components(contributors: DataFrame) -> DataFrame:
     """Connected components of repositories linked by shared human accounts.
 
-    Label propagation on the bipartite graph: accounts take the smallest
-    label of their repositories, repositories the smallest label of their
-    accounts, then labels jump to their label's label (path halving). Each
-    round is checkpointed to cut lineage and the loop ends when no label
-    changes; the only driver-side work is that emptiness check.
+    Each account links its repositories to the smallest of them, which
+    connects the same repositories with one row per membership.
     """
-    edges = human_memberships(contributors).persist()
-    labels = contributors.select("repo_id").distinct() \
-        .select("repo_id", F.col("repo_id").alias("comp")).checkpoint()
-    while True:
-        acc_label = edges.join(labels, "repo_id").groupBy("contributor_id") \
-            .agg(F.min("comp").alias("comp"))
-        offer = edges.join(acc_label, "contributor_id").groupBy("repo_id") \
-            .agg(F.min("comp").alias("offer"))
-        step = labels.join(offer, "repo_id", "left").select(
-            "repo_id", F.least("comp", F.coalesce("offer", "comp")).alias("comp"))
-        hop = step.select(F.col("repo_id").alias("comp"), F.col("comp").alias("comp2"))
-        new = step.join(hop, "comp", "left").select(
-            "repo_id", F.least("comp", F.coalesce("comp2", "comp")).alias("comp")).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "repo_id") \
-            .filter(F.col("n.comp") != F.col("o.comp"))
-        labels = new
-        if changed.isEmpty():
-            break
-    edges.unpersist()
-    sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "comp").select(
-        "repo_id", F.col("comp").alias("component_id"), "component_size")
+    members = human_memberships(contributors)
+    lowest = members.groupBy("contributor_id").agg(F.min("repo_id").alias("low"))
+    found = connected_components(members.join(lowest, "contributor_id"), "repo_id", "low")
+    repos = contributors.select("repo_id").distinct()
+    labels = store(repos.join(found, repos["repo_id"] == found["node"], "left")
+                   .select("repo_id", F.coalesce("component", "repo_id").alias("component_id")), "repo_components")
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("repo_id", "component_id", "component_size")
 
 
 # Reference SQL (DuckDB) over a ``contributors`` view: the plain self-join and

@@ -17,13 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolens.functions.patterns import is_template_url
 from repolens.operators.fields import DROP_PATHS
 
 AGGREGATED_LINKS = ["contributors_url", "languages_url", "tags_url", "events_url",
                     "deployments_url"]
 DROPPED_LINKS = ["stargazers_url", "subscribers_url"]
 IDENTIFIER_KEYS = ["login", "id", "node_id", "gravatar_id", "url"]
+PROFILE_KEYS = IDENTIFIER_KEYS + ["avatar_url", "html_url", "display_login", "email"]
 
 
 def drop_paths(rows: DataFrame, paths: list[str] = DROP_PATHS) -> DataFrame:
@@ -48,8 +48,7 @@ def classify_paths(rows: DataFrame) -> DataFrame:
     root_key = F.regexp_extract(path, r"^([^.\[]+)", 1)
     in_fetched = path.contains(".__api__")
     under_actor = path.rlike(r"\.__api__.*[.\]]actor([.\[]|$)") | path.rlike(r"\.__api__\.actor([.\[]|$)")
-    is_template = (F.col("dtype") == "str") & is_template_url(F.col("example_value"))
-    action = (F.when(path.isin(DROP_PATHS) | is_template | root_key.isin(DROPPED_LINKS), "drop")
+    action = (F.when(path.isin(DROP_PATHS) | F.col("is_template_url") | root_key.isin(DROPPED_LINKS), "drop")
               .when(in_fetched & (under_actor | key.isin(IDENTIFIER_KEYS) | key.endswith("_url")), "drop")
               .when(root_key.isin(AGGREGATED_LINKS), "aggregate")
               .otherwise("keep"))
@@ -61,8 +60,17 @@ def classify_paths(rows: DataFrame) -> DataFrame:
 
 def strip_identifiers(classified: DataFrame) -> DataFrame:
     """Rows not labelled drop: no profiles, actors, ids, download links or
-    stargazer and subscriber lists."""
-    return classified.filter(F.col("action") != "drop")
+    stargazer and subscriber lists.
+
+    The preview of an object or list would repeat the identifiers inside it,
+    so containers keep their row and type but lose the preview. So do markers
+    of fetches, whose preview is a link. Profile fields of the owner and the
+    organization go as well."""
+    profile = F.col("path").contains(".") & F.col("key").isin(PROFILE_KEYS)
+    bare = F.col("dtype").isin("dict", "list") | F.col("fetch_status").isNotNull()
+    return classified.filter((F.col("action") != "drop") & ~F.coalesce(profile, F.lit(False))).withColumns({
+        "example_value": F.when(~bare, F.col("example_value")),
+        "error_message": F.regexp_extract("error_message", r"^\w+", 0)})
 
 
 def drop_endpoints(classified: DataFrame) -> DataFrame:
@@ -89,4 +97,6 @@ def walk_summary(rows: DataFrame, errors: DataFrame) -> DataFrame:
 
 def head_rows(rows: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows of each repository's walk, in walk order."""
-    return with_row_index(rows).filter(F.col("row_index") < n)
+    w = Window.partitionBy("repo_id").orderBy("ord")
+    first = rows.withColumn("row_index", F.row_number().over(w)).filter(F.col("row_index") <= n)
+    return first.withColumn("row_index", (F.col("row_index") - 1).cast("bigint"))

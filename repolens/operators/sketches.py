@@ -28,10 +28,13 @@ def approx_distinct_contributors(contributors: DataFrame, rsd: float = 0.01) ->
 
 
 def approx_distinct_event_actors(events: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per repository: estimated distinct actors, exact distinct events."""
-    return events.groupBy("repo_id").agg(
+    """Per repository: estimated distinct actors, exact distinct events.
+
+    Repeated deliveries go first: an exact distinct count beside the sketch
+    would make Spark shuffle one sketch per event."""
+    return events.select("repo_id", "event_id", "actor_login").distinct().groupBy("repo_id").agg(
         F.approx_count_distinct("actor_login", rsd).cast("bigint").alias("est_actors"),
-        F.count_distinct("event_id").alias("n_events"))
+        F.count(F.lit(1)).alias("n_events"))
 
 
 def approx_contribution_median(contributors: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -24,15 +24,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.functions.json import preview_sql
 from repolens.functions.patterns import API_ROOT, is_followable
 from repolens.operators.flatten import NODE_COLUMNS, expand
+from repolens.session import store_once
 
 PATH_ROW_COLUMNS = ["repo_id", "ord", "path", "key", "dtype", "example_value",
-                    "is_api_url", "fetch_status", "error_message", "depth"]
+                    "is_api_url", "is_template_url", "fetch_status", "error_message", "depth"]
 ERROR_COLUMNS = ["repo_id", "path", "url", "error_type", "error_message", "depth"]
 
 # The endpoint keys of a root record that a depth-one walk follows.
@@ -53,6 +54,7 @@ def node_rows(nodes: DataFrame, api_root: str = API_ROOT) -> DataFrame:
         "repo_id", "ord", "path", "key", "y AS dtype",
         f"{preview_sql('t', 'y')} AS example_value",
         f"coalesce(y = 'str' AND startswith(t, '{api_root}'), false) AS is_api_url",
+        "coalesce(y = 'str' AND contains(t, '{') AND contains(t, '}'), false) AS is_template_url",
         "CAST(NULL AS STRING) AS fetch_status", "CAST(NULL AS STRING) AS error_message",
         "CAST(depth AS INT) AS depth")
 
@@ -111,7 +113,7 @@ def marker_rows(outcomes: DataFrame) -> DataFrame:
         "concat(path, CASE WHEN ok THEN '.__api_fetch__' ELSE '.__api_error__' END) AS path",
         "CASE WHEN ok THEN '__api_fetch__' ELSE '__api_error__' END AS key",
         "CASE WHEN ok THEN body_type ELSE 'error' END AS dtype",
-        "substr(url, 1, 120) AS example_value", "true AS is_api_url",
+        "substr(url, 1, 120) AS example_value", "true AS is_api_url", "false AS is_template_url",
         "CASE WHEN ok THEN 'success' ELSE 'failed' END AS fetch_status",
         "error_message", "CAST(depth AS INT) AS depth")
 
@@ -129,23 +131,10 @@ def fetched_children(outcomes: DataFrame) -> DataFrame:
     return expand(bodies, ["repo_id"], ord_tail=[1], path_suffix=".__api__")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _stored(df: DataFrame, store: str | None, name: str) -> DataFrame:
     """Write ``df`` under ``store`` and read it back (a durable lineage cut);
     reuse it when an earlier run already completed it."""
-    if store is None:
-        return df
-    spark = df.sparkSession
-    path = f"{store}/{name}"
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return df if store is None else store_once(df, f"{store}/{name}")
 
 
 def walk(level0: DataFrame, effective: DataFrame, max_depth: int = 1,
@@ -227,6 +216,14 @@ def link_errors(links: DataFrame, effective: DataFrame) -> DataFrame:
                       F.concat(F.col("path"), F.lit(".__api_error__")).alias("marker_path"))
 
 
+def failed_markers(errors: DataFrame) -> DataFrame:
+    """The failed marker path row of each error of :func:`link_errors`."""
+    return errors.selectExpr(
+        "repo_id", "marker_path AS path", "'__api_error__' AS key", "'error' AS dtype",
+        "substr(url, 1, 120) AS example_value", "true AS is_api_url", "false AS is_template_url",
+        "'failed' AS fetch_status", "error_message", "depth")
+
+
 def dedup_links(nodes: DataFrame, api_root: str = API_ROOT) -> DataFrame:
     """Each distinct followable link found anywhere in the documents, once,
     with the number of repositories holding it and the smallest repo_id."""

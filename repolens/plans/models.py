@@ -63,10 +63,10 @@ def archived_risk_model(table: DataFrame, model_path: str, scores_path: str) ->
                                regParam=0.05, elasticNetParam=0.0),
         ])
         model = pipeline.fit(train)
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
         scored = model.transform(test)
         out = scored.select("repo_id", vector_to_array("probability")[1].alias("score"), "archived")
-        out.write.mode("overwrite").parquet(scores_path)
+        out.write.parquet(scores_path)
     finally:
         data.unpersist()
     return table.sparkSession.read.parquet(scores_path)
@@ -86,11 +86,11 @@ def repo_health_clusters(table: DataFrame, model_path: str, out_path: str, k: in
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=15),
         ])
         model = pipeline.fit(data)
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
         cols = [F.col("repo_id"), F.col("cluster").cast("int").alias("cluster")]
         if "archived" in data.columns:
             cols.append(F.col("archived"))
-        model.transform(data).select(*cols).write.mode("overwrite").parquet(out_path)
+        model.transform(data).select(*cols).write.parquet(out_path)
     finally:
         data.unpersist()
     return table.sparkSession.read.parquet(out_path)

@@ -9,6 +9,7 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A repeated JSON key is valid; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
@@ -86,6 +89,58 @@ def store(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A new version folder for the output of ``job``.
+
+    Outputs live under ``spark.repolens.output.dir``, or ``output`` under the
+    checkpoint root where that is not set. Each run adds a version and the
+    newest complete one counts, see :func:`latest_output`: a reader never sees
+    half a table, and earlier results stay until someone expires them.
+    """
+    return f"{_output_root(spark)}/{job}/version={time.time_ns():020d}"
+
+
+def _output_root(spark: SparkSession) -> str:
+    return (spark.conf.get("spark.repolens.output.dir", None) or f"{checkpoint_root(spark)}/repolens/output").rstrip("/")
+
+
+def error_table(spark: SparkSession) -> str:
+    """Folder of the fetch errors that all crawl jobs add to."""
+    return f"{_output_root(spark)}/fetch_errors"
+
+
+def complete_copies(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write finished, by name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def latest_output(spark: SparkSession, job: str, table: str) -> str:
+    """Path of the newest complete version of a table that ``job`` wrote."""
+    versions = complete_copies(spark, f"{_output_root(spark)}/{job}/version=*/{table}")
+    if not versions:
+        raise FileNotFoundError(f"{job} has not written {table} yet")
+    return versions[-1]
+
+
+def store_once(df: DataFrame, path: str) -> DataFrame:
+    """The complete copy of a table under ``path``, written now if there is
+    none. A write that was cut off is ignored, not removed."""
+    spark = df.sparkSession
+    if not complete_copies(spark, f"{path}/copy=*"):
+        df.write.parquet(f"{path}/copy={uuid.uuid4().hex}")
+    return spark.read.schema(df.schema).parquet(complete_copies(spark, f"{path}/copy=*")[0])
+
+
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Changes when files under ``paths`` are added, removed or replaced.
+    Only file names, sizes and times are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    row = files.selectExpr("count(*) AS n", "bit_xor(xxhash64(path, length, modificationTime)) AS mark").first()
+    return f"{row.n}-{row.mark}"
+
+
 def stable_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder that is the same for every run of ``job`` over the same inputs.
 

@@ -23,7 +23,7 @@ def typed(v: Column, path: str, kind: str) -> Column:
     ('string', 'bigint', 'boolean', 'timestamp' or 'text'), else NULL.
 
     'text' accepts strings and numbers, returned as text; 'timestamp' reads
-    ISO-8601 text as a UTC instant.
+    ISO-8601 text with a full date and a time as a UTC instant.
     """
     node = F.try_variant_get(v, path, "variant")
     schema = F.schema_of_variant(node)
@@ -34,8 +34,8 @@ def typed(v: Column, path: str, kind: str) -> Column:
     if kind == "boolean":
         return F.when(schema == "BOOLEAN", F.try_variant_get(v, path, "boolean"))
     if kind == "timestamp":
-        return F.when(schema == "STRING",
-                      F.try_to_timestamp(F.try_variant_get(v, path, "string")))
+        text = F.try_variant_get(v, path, "string")
+        return F.when((schema == "STRING") & text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d"), F.try_to_timestamp(text))
     if kind == "text":
         return F.when(schema.isin("STRING", *_INTEGRAL) | schema.startswith("DECIMAL"),
                       F.try_variant_get(v, path, "string"))

@@ -147,7 +147,7 @@ def write_validated(classified: DataFrame, path: str) -> tuple[DataFrame, DataFr
     ``outcome=valid`` partition and the quarantine the other partitions.
     """
     out = classified.withColumn("outcome", F.coalesce(F.col("reason"), F.lit("valid")))
-    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    out.write.partitionBy("outcome").parquet(path)
     stored = classified.sparkSession.read.parquet(path)
     clean = stored.filter(F.col("outcome") == "valid").select(*RESPONSE_COLUMNS)
     held = stored.filter(F.col("outcome") != "valid").select(
@@ -155,17 +155,6 @@ def write_validated(classified: DataFrame, path: str) -> tuple[DataFrame, DataFr
     return clean, held
 
 
-def quarantine(classified: DataFrame) -> DataFrame:
-    """The unusable rows of :func:`classify_responses`, with their reason."""
-    return classified.filter(F.col("reason").isNotNull()).select(
-        "url", "page", "fetched_at", "status_code", "reason", "superseded")
-
-
-def clean_responses(classified: DataFrame) -> DataFrame:
-    """The usable rows of :func:`classify_responses`."""
-    return classified.filter(F.col("valid")).select(*RESPONSE_COLUMNS)
-
-
 # Reference SQL (DuckDB) over ``crawl_requests`` and ``api_responses`` views.
 # ``json_valid`` is more lenient than a standard parser (it accepts NaN), which
 # does not matter for bodies that are JSON or cut-off text.

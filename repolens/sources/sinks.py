@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back."""
     writer = df.write.mode(mode)
@@ -20,12 +20,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, replacing earlier output.
+    """Write ``df`` as CSV with a header to a new folder.
 
     Quotes are escaped by doubling and surrounding spaces are kept, so text
     round-trips exactly; an empty table still gets a header.
     """
-    (df.write.mode("overwrite")
+    (df.write
        .option("header", True)
        .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)

@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ARRIVAL_SLACK = "1 hour"
-
-
-def fetch_outcomes(responses: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
+def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """Per UTC hour of fetching: rows, successes (status 200), HTTP errors
     (another status) and rows without a response. Copies, equal in (url,
     page, fetched_at), count once."""
-    r = (responses.withWatermark("fetched_at", slack)
-         .dropDuplicates(["url", "page", "fetched_at"]))
+    r = responses.dropDuplicates(["url", "page", "fetched_at"])
     status = F.col("status_code")
     out = r.groupBy(F.window("fetched_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_rows"),

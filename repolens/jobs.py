@@ -24,7 +24,7 @@ from repolens.plans import root
 from repolens.plans import tags as tg
 from repolens.plans.collect import collect_repo_health as run_collection
 from repolens.session import error_table, input_version, output_folder, run_folder, stable_folder, store_once
-from repolens.sources import decode, http
+from repolens.sources import crawl, decode, http
 from repolens.sources import responses as rs
 from repolens.sources.sinks import read_csv, write_csv, write_table
 from repolens.sources.tables import read_table
@@ -541,10 +541,13 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per repository, type and hour of occurrence, from the stream."""
-    return _stream_upserts(spark, data_dir, "stream_hourly_event_counts", "repo_events",
-                           stream_events.hourly_event_counts, ["repo_id", "type", "window_start"],
-                           "repo_id bigint, type string, window_start timestamp, n_events bigint")
+    """Events per repository, type and hour of occurrence: windows are written
+    once, when final, and those still open are read from the stream's state."""
+    base = _stream_folder(spark, "stream_hourly_event_counts", data_dir, "repo_events")
+    src = stream_io.stream_table(spark, data_dir, "repo_events")
+    stream_io.run_append(stream_events.hourly_event_counts(src), f"{base}/out", f"{base}/checkpoint")
+    final = spark.read.schema(stream_events.HOURLY_SCHEMA).parquet(f"{base}/out")
+    return final.unionByName(stream_events.open_windows(spark, f"{base}/checkpoint"))
 
 
 def stream_repo_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -586,10 +589,22 @@ def repo_health_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                                        f"{folder}/clusters")
 
 
-def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses table of a crawl: every requested root URL and its seven
-    lists, answered from stored responses (the same stage runs live with
-    :func:`repolens.sources.http.fetch_live`)."""
+def fetch_urls(spark: SparkSession, data_dir: str, **fetching) -> DataFrame:
+    """Crawl the requested repositories over HTTP into a responses table;
+    failures are rows. ``fetching`` may name a transport, token and pauses."""
+    return crawl.crawl(_t(spark, data_dir, "crawl_requests"), output_folder(spark, "fetch_urls"), **fetching)
+
+
+def crawl_repo_health(spark: SparkSession, data_dir: str, **fetching) -> DataFrame:
+    """From the names of repositories to their written health table, live."""
+    return run_collection(_t(spark, data_dir, "crawl_requests"), fetch_urls(spark, data_dir, **fetching),
+                          _t(spark, data_dir, "language_groups"), AS_OF,
+                          output_folder(spark, "crawl_repo_health")).health
+
+
+def replay_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses table of a crawl, answered from stored responses: every
+    requested root URL and its seven lists."""
     scan, eff = _scan_and_responses(spark, data_dir)
     lists = scan.select("root_url", F.explode(F.array(*[F.lit(e) for e in rs.ENDPOINTS])).alias("endpoint"))
     urls = scan.select(F.col("root_url").alias("url")).unionByName(

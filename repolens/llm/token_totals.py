@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolens.session import complete_copies, store_once
+
 GROUP = ["source", "lang", "tokenizer"]
 COUNTED = "struct<source: string, lang: string, tokenizer: string, tokens: bigint>"
 
@@ -38,27 +40,22 @@ def signed_totals(changes: DataFrame) -> DataFrame:
             .agg(F.sum("sign").alias("documents"), F.sum(F.expr("sign * c.tokens")).alias("tokens")))
 
 
-def is_committed(spark: SparkSession, table: str, batch: str) -> bool:
-    """Whether a batch is complete; its success marker is written last."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/batch={batch}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def commit(changes: DataFrame, table: str, batch: str) -> bool:
     """Add a batch of changes to the rollup in folder ``table`` exactly once.
 
     Returns False, without reading the changes, if the batch is already
-    there. A batch that was cut off has no marker and is written anew."""
-    if is_committed(changes.sparkSession, table, batch):
+    there. What a run that was cut off left behind does not count, and the
+    batch is written anew."""
+    if complete_copies(changes.sparkSession, f"{table}/batch={batch}/copy=*"):
         return False
-    signed_totals(changes).coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch}")
+    store_once(signed_totals(changes).coalesce(1), f"{table}/batch={batch}")
     return True
 
 
 def totals(spark: SparkSession, table: str, batches: list[str]) -> DataFrame:
     """Current totals over the committed ones of ``batches``; groups whose
     documents are all gone are left out."""
-    done = [f"{table}/batch={b}" for b in batches if is_committed(spark, table, b)]
+    done = [copy for b in batches for copy in complete_copies(spark, f"{table}/batch={b}/copy=*")[:1]]
     schema = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
     rows = spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
     return (rows.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))

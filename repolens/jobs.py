@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repolens.operators import fields, graph, prune, sketches
 from repolens.operators import walk as wk
 from repolens.operators.flatten import document_roots, expand, flatten
-from repolens.plans import activity, feature_table, models, snapshot
+from repolens.plans import activity, api_schema, feature_table, indicators, models, snapshot, upkeep
 from repolens.plans import contributors as contrib
 from repolens.plans import deployments as deploy
 from repolens.plans import events as ev
@@ -23,7 +23,7 @@ from repolens.plans import languages as lang
 from repolens.plans import root
 from repolens.plans import tags as tg
 from repolens.plans.collect import collect_repo_health as run_collection
-from repolens.session import error_table, input_version, output_folder, run_folder, stable_folder, store_once
+from repolens.session import error_table, input_version, output_folder, run_folder, stable_folder, store, store_once
 from repolens.sources import crawl, decode, http
 from repolens.sources import responses as rs
 from repolens.sources.sinks import read_csv, write_csv, write_table
@@ -610,3 +610,43 @@ def replay_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     urls = scan.select(F.col("root_url").alias("url")).unionByName(
         lists.select(F.concat("root_url", F.lit("/"), "endpoint").alias("url")))
     return http.fetch_replay(urls, eff)
+
+
+# ------------------------------------------------------- upkeep and comparison
+
+def profile_api_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of each endpoint's documents with their types and frequency."""
+    return api_schema.profile_api_schema(rs.effective_responses(_t(spark, data_dir, "api_responses")))
+
+
+def health_indicator_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature separates archived repositories from others."""
+    return indicators.indicator_strength(repo_feature_table(spark, data_dir))
+
+
+def benchmark_against_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's percentile per indicator among its language's."""
+    return indicators.peer_percentiles(store(repo_feature_table(spark, data_dir), "features"), _t(spark, data_dir, "repo_languages"))
+
+
+def repo_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of every repository's record, written."""
+    return _write(spark, "repo_history", upkeep.repo_history(
+        *[_t(spark, data_dir, n) for n in ("repos", "crawl_requests", "api_responses")]), "history")
+
+
+def plan_next_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored records and lists that events have outdated."""
+    return upkeep.plan_next_crawl(
+        _t(spark, data_dir, "repo_events"), _t(spark, data_dir, "repos"), contributors=_t(spark, data_dir, "contributors"),
+        languages=_t(spark, data_dir, "repo_languages"), tags=_t(spark, data_dir, "tags"))
+
+
+def issue_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly opened issues and pull requests are closed."""
+    return upkeep.issue_turnaround(_t(spark, data_dir, "repo_events"))
+
+
+def actor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's newcomers stay active."""
+    return upkeep.actor_retention(_t(spark, data_dir, "repo_events"))

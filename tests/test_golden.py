@@ -1,7 +1,7 @@
 """Feature families on one hand-checked repository and on edge cases.
 
-All rows are made up for the test: six contributors, the language sizes,
-tag names and event mix of a sample repository, and invented deployments.
+Language sizes and tag names are those of a public project; contributors,
+events and deployments are made up for the test.
 """
 
 from __future__ import annotations

@@ -117,8 +117,16 @@ def _scan_and_responses(spark: SparkSession, data_dir: str):
     return scan, eff
 
 
+def _scan_and_root_responses(spark: SparkSession, data_dir: str):
+    """As above with the responses at root URLs only: other bodies are left
+    out before any shuffle."""
+    scan = rs.repo_scan(_t(spark, data_dir, "crawl_requests"))
+    wanted = scan.select(F.col("root_url").alias("url")).distinct()
+    return scan, rs.effective_responses(_t(spark, data_dir, "api_responses").join(wanted, "url", "left_semi"))
+
+
 def _roots(spark: SparkSession, data_dir: str, scanned=None) -> DataFrame:
-    scan, eff = scanned or _scan_and_responses(spark, data_dir)
+    scan, eff = scanned or _scan_and_root_responses(spark, data_dir)
     return rs.root_documents(scan, eff)
 
 
@@ -134,8 +142,7 @@ def repo_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_repo_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every requested repository's root fetch, replayed from
     stored responses."""
-    scan, eff = _scan_and_responses(spark, data_dir)
-    return rs.fetch_repo_roots(scan, eff)
+    return rs.fetch_repo_roots(*_scan_and_root_responses(spark, data_dir))
 
 
 def fetch_endpoint_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,15 +76,15 @@ def list_elements(scan: DataFrame, effective: DataFrame, endpoint: str) -> DataF
     counted pages of ``<root_url>/<endpoint>``, numbered across pages.
 
     Page offsets are a prefix sum of element counts over pages, computed on
-    a narrow (repo_id, page, n) table by :func:`page_offsets` and joined back
-    on the unique (repo_id, page); bodies never pass through a window.
+    a narrow (repo_id, page, n) table by :func:`page_offsets`. Bodies join last, on
+    (url, page), and never pass through a window.
     """
     roots = successful_roots(scan, effective).select(
         "repo_id", F.concat(F.col("root_url"), F.lit("/" + endpoint)).alias("url"))
     pages = effective.filter(F.col("body_type") == "list").select("url", "page", "body")
-    j = roots.join(pages, "url").select("repo_id", "page", "body")
-    counts = j.select("repo_id", "page", F.json_array_length("body").alias("n"))
-    j = j.join(page_offsets(counts), ["repo_id", "page"])
+    counts = roots.join(pages.select("url", "page", F.json_array_length("body").alias("n")), "url")
+    offsets = page_offsets(counts.select("repo_id", "page", "n")).join(roots, "repo_id")
+    j = offsets.join(pages, ["url", "page"])
     e = j.select("repo_id", "offset",
                  F.posexplode(F.from_json("body", "array<variant>")).alias("idx", "e"))
     e = e.filter(F.substring(F.schema_of_variant("e"), 1, 6) == "OBJECT")

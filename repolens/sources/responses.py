@@ -125,9 +125,9 @@ def classify_responses(api_responses: DataFrame) -> DataFrame:
     ``superseded`` (a valid response to the same url and page came later).
 
     The window is per (url, page), whose rows are the few refetches of one
-    URL, so it stays small.
+    URL, so it stays small. Bodies are shuffled once, for both steps.
     """
-    rows = with_validity(api_responses.select(*RESPONSE_COLUMNS)
+    rows = with_validity(api_responses.select(*RESPONSE_COLUMNS).repartition("url", "page")
                          .dropDuplicates(["url", "page", "fetched_at"]))
     status = F.col("status_code")
     reason = (F.when(status.isNull(), "no_response")

@@ -55,7 +55,7 @@ def shared_contributor_pairs(contributors: DataFrame, min_shared: int = 2,
         raise ValueError("min_shared must be at least 2")
     acc = human_memberships(contributors)
     degree = acc.groupBy("contributor_id").agg(F.count(F.lit(1)).alias("deg"))
-    acc = acc.join(degree, "contributor_id")
+    acc = store(acc.join(degree, "contributor_id"), "memberships")
     light = acc.filter(F.col("deg") <= max_light_degree).select("repo_id", "contributor_id")
     heavy = acc.filter(F.col("deg") > max_light_degree).select("repo_id", "contributor_id")
     light_pairs = _light_pairs(light)

@@ -11,6 +11,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,31 +36,20 @@ def payload_digest(payload: Column) -> Column:
 def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
     """``(digest, original)`` for every payload of at least ``least_bytes``
     that more than one record has; the original is the smallest ``id`` among
-    records that hold the payload (``has_payload``).
+    records that hold the payload (``full``). Revisit records, which have no
+    payload, count at any size.
 
     Only headers are shuffled, and counted before they are."""
-    return (headers.filter(F.col("bytes") >= least_bytes).groupBy("digest")
-            .agg(F.expr("min(id) FILTER (WHERE has_payload)").alias("original"), F.count(F.lit(1)).alias("n"))
+    return (headers.filter((F.col("bytes") >= least_bytes) | ~F.col("full")).groupBy("digest")
+            .agg(F.expr("min(id) FILTER (WHERE full)").alias("original"), F.count(F.lit(1)).alias("n"))
             .filter("n > 1 AND original IS NOT NULL").select("digest", "original"))
 
 
-def write_archives(pages: DataFrame, path: str, date: str, id_column: str = "page_id", url: str = "url",
-                   payload: str = "html", least_bytes: int = 0, records_per_file: int = 5_000) -> None:
-    """Write one gzipped WARC record per page to a new folder.
-
-    Of equal payloads the smallest id becomes the response and the others
-    revisits; payloads under ``least_bytes`` are all responses. A NULL payload
-    is empty, a NULL url stays out of the header, and a page with a NULL id is
-    always a response without an id. Rows that repeat id and payload of a
-    response are responses too.
-    """
-    body = F.coalesce(F.col(payload), F.lit(""))
-    rows = pages.select(F.col(id_column).alias("id"), F.regexp_replace(F.col(url), r"[\x00-\x20]", "%20").alias("url"),
-                        body.alias("body"), payload_digest(body).alias("digest"), F.octet_length(body).alias("bytes"))
-    shared = store(resolve_revisits(rows.select("id", "digest", "bytes", F.lit(True).alias("has_payload")), least_bytes),
-                   "warc_originals")
+def _write_records(rows: DataFrame, path: str, date: str, least_bytes: int, records_per_file: int) -> None:
+    """Write ``rows (id, url, body, digest, bytes, full)`` with fresh headers."""
+    shared = store(resolve_revisits(rows.select("id", "digest", "bytes", "full"), least_bytes), "warc_originals")
     head = F.lit(HTTP_HEAD)
-    again = F.expr("original IS NOT NULL AND id IS NOT NULL AND id != original")
+    again = F.expr("NOT full OR (original IS NOT NULL AND id IS NOT NULL AND id != original)")
     content = F.when(again, head).otherwise(F.concat(head, "body"))
     urn = "<urn:record:{}>"
     lines = F.concat_ws(
@@ -67,7 +57,7 @@ def write_archives(pages: DataFrame, path: str, date: str, id_column: str = "pag
         F.format_string("WARC-Record-ID: " + urn.format("%s"), F.coalesce(F.col("id").cast("string"), F.lit(""))),
         F.concat(F.lit("WARC-Target-URI: "), "url"), F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
-        F.when(again, F.format_string("WARC-Refers-To: " + urn.format("%s"), F.col("original").cast("string"))),
+        F.when(again & F.col("original").isNotNull(), F.format_string("WARC-Refers-To: " + urn.format("%s"), F.col("original").cast("string"))),
         F.when(again, f"WARC-Profile: {PROFILE}"),
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(content).cast("string")))
@@ -76,6 +66,38 @@ def write_archives(pages: DataFrame, path: str, date: str, id_column: str = "pag
      .option("maxRecordsPerFile", records_per_file).text(path))
 
 
+def write_archives(pages: DataFrame, path: str, date: str, id_column: str = "page_id", url: str = "url",
+                   payload: str = "html", least_bytes: int = 0, records_per_file: int = 5_000) -> None:
+    """Write one gzipped WARC record per page to a new folder.
+
+    Of equal payloads the smallest id becomes the response and the others
+    revisits; payloads under ``least_bytes`` are all responses. A NULL payload
+    is empty, a NULL url stays out of the header, and a page with a NULL id is
+    always a response without an id. Rows that repeat id and payload of a
+    response are responses too.
+    """
+    body = F.coalesce(F.col(payload), F.lit(""))
+    rows = pages.select(F.col(id_column).alias("id"), F.regexp_replace(F.col(url), r"[\x00-\x20]", "%20").alias("url"),
+                        body.alias("body"), payload_digest(body).alias("digest"), F.octet_length(body).alias("bytes"),
+                        F.lit(True).alias("full"))
+    _write_records(rows, path, date, least_bytes, records_per_file)
+
+
+def merge_archives(spark: SparkSession, sources: list[str], path: str, date: str, least_bytes: int = 0,
+                   records_per_file: int = 5_000) -> None:
+    """Write the records of several archive folders to a new one, storing
+    each payload once across all of them.
+
+    Revisits are joined to the original response by payload digest, wherever
+    it lies; one whose original is in none of the folders stays a revisit
+    that names nothing. Record ids compare as text.
+    """
+    records = store(reduce(DataFrame.unionByName, [read_archives(spark, s, with_payload=True) for s in sources]), "warc_merged")
+    _write_records(records.select(
+        F.col("record_id").alias("id"), "url", F.col("payload").cast("string").alias("body"), F.col("payload_digest").alias("digest"),
+        F.col("payload_bytes").alias("bytes"), (F.col("record_type") == "response").alias("full")), path, date, least_bytes, records_per_file)
+
+
 def parse_archive(archive: bytes, with_payload: bool) -> Iterator[dict]:
     """Records of one gzipped archive, framed by their content lengths."""
     with gzip.open(io.BytesIO(archive)) as stream:

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from repolens.llm import (decontamination, exact_dedup, jobs, language, licenses, mixing, pii, sharding, simhash,
-                          token_totals)
+                          token_totals, warc)
 
 ASCII = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -283,6 +283,19 @@ def test_archives_round_trip(spark, as_tables):
     assert jobs.archive_pages(spark, none).count() == 0
 
 
+def test_merged_archives_keep_each_payload_once(spark, tmp_path):
+    schema = "page_id long, url string, html string"
+    first = spark.createDataFrame([(2, "u", "same"), (3, "u", "same"), (4, "u", "own")], schema)
+    later = spark.createDataFrame([(1, "v", "same"), (5, "v", "other é")], schema)
+    folders = [str(tmp_path / name) for name in ("first", "later", "merged", "lone")]
+    for pages, folder in zip((first, later), folders):
+        warc.write_archives(pages, folder, "2026-07-01T00:00:00Z")
+    warc.merge_archives(spark, folders[:2], folders[2], "2026-07-02T00:00:00Z")
+    found = warc.read_archives(spark, folders[2], with_payload=True).collect()
+    assert {r.record_id: (r.refers_to, r.payload and r.payload.decode()) for r in found} == {
+        "1": (None, "same"), "2": ("1", None), "3": ("1", None), "4": (None, "own"), "5": (None, "other é")}
+
+
 def test_jobs_return_every_document(spark, corpus, corpus_rows, benchmark, as_tables):
     labels = spark.createDataFrame([(1, 1, 1), (2, None, None), (2, 0, 1)], "doc_id long, quality int, toxic int")
     folder = as_tables(documents=corpus, benchmark=benchmark, labels=labels)

@@ -3,8 +3,8 @@ its result as a DataFrame.
 
 Every job takes ``(spark, data_dir)``; tables are read as
 ``<data_dir>/<table>.parquet``. Jobs that also write (decoded tables, walks,
-models, stream outputs) write under the session's ``spark.checkpoint.dir``
-and return what they wrote, read back.
+models) add a version to the output folder, see
+:func:`repolens.session.output_folder`, and return what they wrote, read back.
 """
 
 from __future__ import annotations

@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import (decontamination, exact_dedup, language, licenses, mixing, pii, sharding, simhash,
-                          token_totals, warc)
+from repolens.llm import decontamination, exact_dedup, language, mixing, pii, sharding, simhash, warc
 from repolens.session import run_folder, store
 
 MIX_WEIGHTS = [3, 1, 2]
@@ -33,21 +32,6 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "coalesce(payload_bytes, full_bytes) AS payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
-def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of the corpus by source, language and tokenizer version:
-    all documents are loaded, then those labelled toxic are taken out."""
-    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
-    sizes = store(docs.select("doc_id", F.explode(F.array(*[
-        token_totals.counted(F.col("source"), F.col("lang"), F.col("text"), name)
-        for name in token_totals.TOKENIZERS])).alias("count")), "document_tokens")
-    none = F.lit(None).cast(token_totals.COUNTED)
-    table = run_folder(spark, "token_totals")
-    token_totals.commit(sizes.select(none.alias("before"), F.col("count").alias("after")), table, "load")
-    toxic = sizes.join(labels.filter("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    token_totals.commit(toxic.select(F.col("count").alias("before"), none.alias("after")), table, "takedown")
-    return token_totals.totals(spark, table, ["load", "takedown"])
-
-
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each
     document when its sources weigh 3, 1 and 2 in turn."""
@@ -95,13 +79,6 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256")
 
 
-def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence of every document, its own or that of its collection: documents
-    are filed by source and language."""
-    docs = read(spark, data_dir, "documents").withColumn("path", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")))
-    return licenses.scan_licenses(docs, ["doc_id", "path"])
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document. A quarter of the documents, chosen by id,
     is held out of training to measure accuracy."""

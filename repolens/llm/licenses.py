@@ -1,8 +1,8 @@
 """Find licences by comparing notices with templates, and pass them on.
 
-A notice is a sentence that speaks of a licence. Its TF-IDF vector is compared
-with those of the templates by cosine. A file without a notice of its own
-takes the licence of the nearest directory above it that has one.
+A notice is a line or sentence that speaks of a licence. Its TF-IDF vector is
+compared with those of the templates by cosine. A file without a notice of its
+own takes the licence of the nearest directory above it that has one.
 """
 
 from __future__ import annotations
@@ -15,22 +15,46 @@ from repolens.session import store
 
 CUE = r"(?i)licen[cs]|copyright|copyleft|public domain|spdx|all rights reserved"
 
-# Customary short notices of common licences, by SPDX identifier.
-TEMPLATES = [
+# Notices are looked for in lines and in sentences that run over line ends.
+# Comment signs may stand on the empty lines between paragraphs.
+LINES = r"\n|(?<=[.!?;])\s+"
+SENTENCES = r"\n[\s#*/%-]*\n|(?<=[.!?;:])\s+"
+
+# Names of files that state the licence of their directory.
+LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|copyright|notice)[^/]*$"
+
+# Customary notices and title lines of common licences, by SPDX identifier.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MIT", "MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                         "either version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+                         "either version 3 of the License, or (at your option) any later version."),
     ("LGPL-3.0-only", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("AGPL-3.0-only", "Licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0-only", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0, Creative Commons Attribution."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0, Creative Commons Attribution ShareAlike."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
 ]
+TEMPLATES = NOTICES + [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NOTICES})]
 TERMS = r"regexp_extract_all(lower({}), '[a-z]+|[0-9]+', 0)"
 
 
@@ -67,27 +91,31 @@ def scan_licenses(files: DataFrame, keys: list[str], path: str = "path", text: s
     ``cosine``, ``license_from`` (``file``, ``directory`` or NULL) and the
     ``directory`` it was taken from.
 
-    A file of at most ``file_words`` words with a notice is a licence file and
-    speaks for its directory. Among several notices or licence files the
-    highest cosine counts, then the first identifier. Whole texts are read.
-    NULL texts have no notice; a file with a NULL path inherits nothing.
+    A licence file speaks for its directory: one named like one, or one of at
+    most ``file_words`` words with a notice. Among several notices or licence
+    files the highest cosine counts, then the first identifier. Whole texts
+    are read. NULL texts have no notice; a file with a NULL path inherits
+    nothing.
     """
-    sentences = F.expr(rf"filter(split({text}, '\\n|(?<=[.!?;])\\s+'), s -> s RLIKE r'{CUE}')")
+    body = F.col(text)
+    notices = F.when(body.rlike(CUE), F.filter(
+        F.array_union(F.split(body, LINES), F.split(body, SENTENCES)), lambda s: s.rlike(CUE)))
+    speaks = F.col(path).rlike(LICENSE_FILE) | (F.size(F.split(F.trim(body), r"\s+", file_words + 1)) <= file_words)
     rows = store(files.select(F.monotonically_increasing_id().alias("row"), F.struct(*keys).alias("keys"),
                               F.expr(f"regexp_replace({path}, '/?[^/]*$', '')").alias("folder"),
-                              F.coalesce(sentences, F.array()).alias("notices"),
-                              (F.size(F.split(F.trim(text), r"\s+", file_words + 1)) <= file_words).alias("short")), "license_notices")
-    spoken = rows.select("row", F.explode(F.array_distinct("notices")).alias("notice")).withColumn("notice_id", row_key(F.col("notice")))
+                              F.coalesce(notices, F.array()).alias("notices"), speaks.alias("speaks")), "license_notices")
+    spoken = rows.select("row", F.explode("notices").alias("notice")).withColumn("notice_id", row_key(F.col("notice")))
     found = store(match_notices(store(spoken.select("notice_id", "notice").distinct(), "distinct_notices"), least), "license_matches")
     best = F.expr("min(struct(-cosine AS far, license))").alias("best")
     own = store(spoken.select("row", "notice_id").join(found, "notice_id").groupBy("row").agg(best), "license_own")
-    folders = store(rows.filter("short AND folder IS NOT NULL").select("row", "folder").join(own, "row")
+    folders = store(rows.filter("speaks AND folder IS NOT NULL").select("row", "folder").join(own, "row")
                     .groupBy("folder").agg(F.min("best").alias("best")), "license_folders")
 
-    # Each distinct directory looks for itself and everything above it.
+    # Each distinct directory looks for itself and everything above it, up
+    # to the root, whose name is empty.
     above = (rows.select("folder").distinct().filter("folder IS NOT NULL")
              .selectExpr("folder", "split(folder, '/') AS steps")
-             .selectExpr("folder", "explode(transform(sequence(1, size(steps)), i -> struct(i AS depth, array_join(slice(steps, 1, i), '/') AS above))) AS a"))
+             .selectExpr("folder", "explode(transform(sequence(0, size(steps)), i -> struct(i AS depth, array_join(slice(steps, 1, i), '/') AS above))) AS a"))
     nearest = store(above.join(folders.withColumnRenamed("folder", "from"), F.col("a.above") == F.col("from"))
                     .groupBy("folder").agg(F.expr("max_by(struct(from, best), a.depth)").alias("given")), "license_nearest")
     return (rows.select("row", "keys", "folder").join(own, "row", "left").join(nearest, "folder", "left")

@@ -264,6 +264,27 @@ def test_licenses_are_found_and_inherited(spark, corpus, nothing):
     assert licenses.scan_licenses(nothing, ["doc_id"], path="source").count() == 0
 
 
+def test_real_licence_files_and_headers(spark):
+    """Customary licence texts, wrapped over lines and in comments. A long
+    licence file in the root speaks for all files without a notice."""
+    mit = ("MIT License\n\nCopyright (c) 2024 A. Writer\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, "
+           "including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+           "copies of the Software, subject to the following conditions:\n\nThe above copyright notice and this permission notice "
+           "shall be included in all\ncopies or substantial portions of the Software.\n")
+    gpl = "                    GNU GENERAL PUBLIC LICENSE\n                       Version {}\n\n Copyright (C) Free Software Foundation, Inc.\n" + "More terms follow here. " * 40
+    header = ("/*\n * Some program.\n *\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU "
+              "General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n"
+              " * (at your option) any later version.\n */\n" + "int x; " * 90)
+    rows = [("LICENSE", mit, "MIT"), ("src/deep/a.c", "int main;", "MIT"), ("third/COPYING", gpl.format("3, 29 June 2007"), "GPL-3.0-only"),
+            ("third/b.c", "int b;", "GPL-3.0-only"), ("old/COPYING.txt", gpl.format("2, June 1991"), "GPL-2.0-only"), ("old/x/y/c.c", "", "GPL-2.0-only"),
+            ("src/d.c", header, "GPL-3.0-or-later"), ("src/e.py", "# SPDX-License-Identifier: Apache-2.0\n" + "x = 1\n" * 90, "Apache-2.0"),
+            ("src/f.py", "# SPDX-License-Identifier: ISC\n" + "x = 1\n" * 90, "MIT"),
+            ("src/g.py", "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file\n" + "x = 1\n" * 90, "Apache-2.0")]
+    found = licenses.scan_licenses(spark.createDataFrame([r[:2] for r in rows], "path string, text string"), ["path"]).collect()
+    assert {r.path: r.license for r in found} == {path: name for path, _, name in rows}
+
+
 def test_archives_round_trip(spark, as_tables):
     """Made-up pages; payloads hold record separators and header lines."""
     odd = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
@@ -297,13 +318,10 @@ def test_merged_archives_keep_each_payload_once(spark, tmp_path):
 
 
 def test_jobs_return_every_document(spark, corpus, corpus_rows, benchmark, as_tables):
-    labels = spark.createDataFrame([(1, 1, 1), (2, None, None), (2, 0, 1)], "doc_id long, quality int, toxic int")
-    folder = as_tables(documents=corpus, benchmark=benchmark, labels=labels)
+    folder = as_tables(documents=corpus, benchmark=benchmark)
     ids = Counter(r[0] for r in corpus_rows)
     for job in (jobs.mixed_sources, jobs.near_duplicate_groups, jobs.benchmark_contamination, jobs.balanced_shards,
-                jobs.personal_data, jobs.exact_duplicate_groups, jobs.document_licenses, jobs.document_languages):
+                jobs.personal_data, jobs.exact_duplicate_groups, jobs.document_languages):
         assert Counter(r[0] for r in job(spark, folder).collect()) == ids, job.__name__
-    totals = jobs.corpus_token_totals(spark, folder).filter("tokenizer = 'words-1'").groupBy().sum("documents").first()[0]
-    assert totals == len(corpus_rows) - 2
     crc = {r.doc_id: r.text_crc32 for r in jobs.balanced_shards(spark, folder).collect()}
     assert all(crc[r[0]] == zlib.crc32((r[1] or "").encode()) for r in corpus_rows if r[0] is not None)

@@ -144,7 +144,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keys: list[str], text:
     runs = {k: min(n for n in lengths if min(n, SHINGLE) == k) - k + 1 for k in {min(n, SHINGLE) for n in lengths}}
     known = np.zeros(SLOTS, bool)
     slots = benchmark.select(F.explode(benchmark_slots(item_text)).alias("slot")).distinct()
-    known[[r.slot for r in slots.collect()]] = True
+    known[slots.toArrow()["slot"].to_numpy()] = True
     found = _document_passages(F.col(text), docs.sparkSession.sparkContext.broadcast(known), runs)
     rows = store(docs.select(F.struct(*keys).alias("keys"), found.alias("found"))
                  .select(F.monotonically_increasing_id().alias("row"), "keys", "found.*"), "document_passages")

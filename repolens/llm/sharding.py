@@ -25,20 +25,20 @@ def sort_key(text: Column, id_column: Column) -> Column:
     return F.concat(*[F.lpad(F.hex(F.xxhash64(c)), 16, "0") for c in (text, id_column)])
 
 
-def count_ranges(rows: DataFrame, heaviest: float) -> tuple[list[Row], dict[int, list[str]]]:
+def count_ranges(rows: DataFrame, heaviest: float, range_bytes: int) -> tuple[list[Row], dict[int, list[str]]]:
     """Ranges of ``key`` by common prefix, with their exact bytes and rows.
 
     Starts with 4,096 ranges and splits each that holds more than the share
-    ``heaviest`` of all bytes or rows into 256, until none does. At most
-    ``2 / heaviest`` ranges are split in a round, so what reaches the driver
-    has a fixed bound. Also returns the split prefixes by their length.
+    ``heaviest`` of all bytes or rows, or more than ``range_bytes``, into 256,
+    until none does. The driver gets one count per range: about a million for
+    100 TB. Also returns the split prefixes by their length.
     """
     digits, part, ranges, split = 3, rows, [], {}
     limits = None
     while True:
         found = part.groupBy(F.substring("key", 1, digits).alias("prefix")).agg(
             F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
-        limits = limits or [heaviest * sum(r[k] for r in found) for k in ("bytes", "n")]
+        limits = limits or [min(range_bytes, heaviest * sum(r.bytes for r in found)), heaviest * sum(r.n for r in found)]
         heavy = {r.prefix for r in found if r.n > 1 and digits < KEY_DIGITS and (r.bytes > limits[0] or r.n > limits[1])}
         ranges += [r for r in found if r.prefix not in heavy]
         if not heavy:
@@ -49,19 +49,20 @@ def count_ranges(rows: DataFrame, heaviest: float) -> tuple[list[Row], dict[int,
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 16, text: str = "text", id_column: str = "doc_id",
-                   tolerance: float = 0.01) -> DataFrame:
+                   tolerance: float = 0.01, range_bytes: int = 1 << 30) -> DataFrame:
     """``docs`` with ``shard`` from 0 and ``slot``, gapless from 0 in a shard.
 
     Boundaries fall between ranges that hold at most ``tolerance`` of a
     shard's bytes and rows each, or a single longer document, so sizes are
-    equal to about that. The rows themselves move once, in small ranges. Rows
-    equal in text and id have one key and stay in one range. Input columns
-    named ``shard`` or ``slot`` are replaced; NULL texts and ids are placed
-    like any others; an empty table stays empty.
+    equal to about that. The rows themselves move once, in ranges of at most
+    ``range_bytes``, each sorted by one task. Rows equal in text and id have
+    one key and stay in one range. Input columns named ``shard`` or ``slot``
+    are replaced; NULL texts and ids are placed like any others; an empty
+    table stays empty.
     """
     docs = docs.drop("shard", "slot")
     key, size = sort_key(F.col(text), F.col(id_column)), byte_size(F.col(text))
-    ranges, split = count_ranges(store(docs.select(key.alias("key"), size.alias("bytes")), "shard_sizes"), tolerance / shards)
+    ranges, split = count_ranges(store(docs.select(key.alias("key"), size.alias("bytes")), "shard_sizes"), tolerance / shards, range_bytes)
     total, before, filled, places = sum(r.bytes for r in ranges), 0, [0] * shards, []
     for r in ranges:
         shard = min(shards - 1, int((before + r.bytes / 2) * shards / total))
@@ -72,8 +73,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, text: str = "text", id_col
     prefix = F.substring(key, 1, min(max(split, default=1) + 2, KEY_DIGITS))
     for digits in sorted(split, reverse=True):
         prefix = F.when(F.substring(key, 1, digits).isin(split[digits]), prefix).otherwise(F.substring(key, 1, digits))
-    table = docs.sparkSession.createDataFrame(places, "`range prefix` string, shard int, `first slot` long")
+    table = store(docs.sparkSession.createDataFrame(places, "`range prefix` string, shard int, `first slot` long"), "shard_ranges")
     return (docs.withColumns({"range prefix": prefix, "range key": key})
-            .join(F.broadcast(table), "range prefix")
+            .join(table, "range prefix")
             .withColumn("slot", F.expr("`first slot` + row_number() OVER (PARTITION BY `range prefix` ORDER BY `range key`) - 1"))
             .select(*[F.col(f"`{c}`") for c in docs.columns], "shard", "slot"))

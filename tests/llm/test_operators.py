@@ -154,8 +154,9 @@ def test_exact_duplicates_match_brute_force(corpus, corpus_rows, nothing, larges
     assert exact_dedup.exact_duplicates(nothing, ["doc_id"]).count() == 0
 
 
-def test_shards_are_gapless_balanced_and_keep_rows(spark, corpus, corpus_rows, nothing):
-    placed = sharding.shard_by_bytes(corpus, shards=3).collect()
+@pytest.mark.parametrize("range_bytes", [1 << 30, 300])
+def test_shards_are_gapless_balanced_and_keep_rows(spark, corpus, corpus_rows, nothing, range_bytes):
+    placed = sharding.shard_by_bytes(corpus, shards=3, range_bytes=range_bytes).collect()
     assert bag((r.doc_id, r.text, r.source) for r in placed) == bag((r[0], r[1], r[3]) for r in corpus_rows)
     slots = defaultdict(list)
     for r in placed:

@@ -48,14 +48,18 @@ def commit(changes: DataFrame, table: str, batch: str) -> bool:
     batch is written anew."""
     if complete_copies(changes.sparkSession, f"{table}/batch={batch}/copy=*"):
         return False
-    store_once(signed_totals(changes).coalesce(1), f"{table}/batch={batch}")
+    store_once(signed_totals(changes), f"{table}/batch={batch}")
     return True
 
 
-def totals(spark: SparkSession, table: str, batches: list[str]) -> DataFrame:
-    """Current totals over the committed ones of ``batches``; groups whose
-    documents are all gone are left out."""
-    done = [copy for b in batches for copy in complete_copies(spark, f"{table}/batch={b}/copy=*")[:1]]
+def totals(spark: SparkSession, table: str, batches: list[str] | None = None) -> DataFrame:
+    """Current totals over all committed batches, or over the committed ones
+    of ``batches``; groups whose documents are all gone are left out.
+
+    A batch written twice by runs that raced counts once."""
+    first = {copy.rpartition("/")[0]: copy for copy in reversed(complete_copies(spark, f"{table}/batch=*/copy=*"))}
+    done = [copy for folder, copy in first.items()
+            if batches is None or folder.rpartition("/batch=")[2] in batches]
     schema = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
     rows = spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
     return (rows.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))

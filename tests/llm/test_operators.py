@@ -247,8 +247,12 @@ def test_token_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     assert token_totals.commit(change, table, "2") and not token_totals.commit(change, table, "2")
     assert bag(token_totals.totals(spark, table, ["1", "3"]).collect()) == bag([("a", "en", "words-1", 2, 15), (None, None, "words-1", 1, 7)])
     assert bag(token_totals.totals(spark, table, ["1", "2"]).collect()) == bag([("a", "en", "words-1", 1, 5), ("b", "en", "words-1", 1, 12)])
+    assert bag(token_totals.totals(spark, table).collect()) == bag(token_totals.totals(spark, table, ["1", "2"]).collect())
     assert token_totals.totals(spark, table, []).count() == 0
 
+    token_totals.signed_totals(load).write.parquet(f"{table}/batch=1/copy=raced")
+    assert bag(token_totals.totals(spark, table).collect()) == bag([("a", "en", "words-1", 1, 5), ("b", "en", "words-1", 1, 12)])
+
 
 def test_licenses_are_found_and_inherited(spark, corpus, nothing):
     rows = [("x/LICENSE", "Released under the MIT License."), ("x/a.txt", "plain words"), ("x/y/b.txt", "more words"),

@@ -30,16 +30,18 @@ def count_ranges(rows: DataFrame, heaviest: float, range_bytes: int) -> tuple[li
 
     Starts with 4,096 ranges and splits each that holds more than the share
     ``heaviest`` of all bytes or rows, or more than ``range_bytes``, into 256,
-    until none does. The driver gets one count per range: about a million for
-    100 TB. Also returns the split prefixes by their length.
+    until none does or it holds copies of a single row. The driver gets one
+    count per range: about a million for 100 TB. Also returns the split
+    prefixes by their length.
     """
     digits, part, ranges, split = 3, rows, [], {}
     limits = None
     while True:
         found = part.groupBy(F.substring("key", 1, digits).alias("prefix")).agg(
-            F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
+            F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("n"),
+            (F.min(F.xxhash64("key")) == F.max(F.xxhash64("key"))).alias("one_key")).collect()
         limits = limits or [min(range_bytes, heaviest * sum(r.bytes for r in found)), heaviest * sum(r.n for r in found)]
-        heavy = {r.prefix for r in found if r.n > 1 and digits < KEY_DIGITS and (r.bytes > limits[0] or r.n > limits[1])}
+        heavy = {r.prefix for r in found if not r.one_key and (r.bytes > limits[0] or r.n > limits[1])}
         ranges += [r for r in found if r.prefix not in heavy]
         if not heavy:
             return sorted(ranges), split

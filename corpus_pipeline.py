@@ -24,7 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop texts that are in none of the corpus languages: NULL texts, texts
     without letters and texts unlike anything in the labelled documents."""
     model = language.train(docs)
-    return docs.filter(language.identify(docs, model)["accepted"])
+    return language.with_language(docs, model, name="found language").filter("`found language`.accepted").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -85,5 +85,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select(
         "doc_id", "text", "lang", F.expr("crc32(CAST(doc_id AS string)) % 4 <=> 2").alias("held_out"))
     model = language.train(docs.filter("NOT held_out"))
-    return docs.select("doc_id", "held_out", language.identify(docs, model).alias("found")).select(
+    return language.with_language(docs.select("doc_id", "held_out", "text"), model).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")

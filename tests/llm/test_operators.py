@@ -228,6 +228,25 @@ def test_model_probabilities_add_up(corpus):
         assert total == pytest.approx([1, 1], abs=1e-3)
 
 
+@pytest.mark.parametrize("held_cells", [0, 600])
+def test_models_larger_than_memory_answer_alike(corpus, held_cells):
+    """A third language of one short text keeps its place, though all its
+    sequences are rare."""
+    greek = corpus.limit(1).selectExpr("'το σπίτι και ο ποταμός της πόλης' AS text", "'el' AS lang")
+    labelled = corpus.select("text", "lang").unionByName(greek)
+    docs = corpus.select("doc_id", "text").unionByName(greek.selectExpr("-1L AS doc_id", "text"))
+    whole, split = language.train(labelled), language.train(labelled, held_cells=held_cells)
+    assert whole.weights is None and split.weights is not None and len(split.grams[0]) * 3 <= held_cells
+    assert whole.langs == split.langs == ["el", "en", "fr"]
+    assert split.usual == pytest.approx(whole.usual, abs=1e-4) and split.spread == pytest.approx(whole.spread, abs=1e-3)
+    expected, found = ({(r.doc_id, r.text): r.found for r in language.with_language(docs, m).collect()} for m in (whole, split))
+    assert language.with_language(docs, split).count() == docs.count() and expected.keys() == found.keys()
+    for key, e in expected.items():
+        f = found[key]
+        assert (f.lang, f.letters, f.accepted) == (e.lang, e.letters, e.accepted)
+        assert f.entropy == pytest.approx(e.entropy, abs=1e-4) and f.score == pytest.approx(e.score, abs=1e-3)
+
+
 def test_unlike_text_is_rejected(corpus, spark):
     model = language.train(corpus)
     odd = spark.createDataFrame([(1, "Kxq zvwpt " * 40), (2, "the house and the river " * 9)], "doc_id long, text string")

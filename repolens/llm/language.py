@@ -283,31 +283,46 @@ def _fit(counts: DataFrame, held_cells: int) -> LanguageModel:
     return kneser_ney(langs, grams, matrix)
 
 
-def train(labelled: DataFrame, held_cells: int = 8_000_000, calibration_rows: int = 2_000) -> LanguageModel:
+def _set_aside(labelled: DataFrame, rows: int) -> DataFrame:
+    """``labelled`` with a flag ``aside`` on at most ``rows`` rows with letters
+    of each language and at most a tenth of them. Equal texts stay together."""
+    marked = labelled.withColumn("hash", F.when(F.col("text").rlike(r"\p{L}"), F.xxhash64("text")))
+    sizes = marked.groupBy("lang").agg(F.count("hash").alias("size")).withColumn(
+        "step", F.expr(f"greatest(1, size div {4 * rows})"))
+    # Of about four times the rows needed, those of the lowest hashes.
+    lowest = (marked.join(F.broadcast(sizes), "lang").filter("pmod(hash, step) = 0")
+              .groupBy("lang", "size", "step", "hash").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("rows", F.expr("sum(n) OVER (PARTITION BY lang ORDER BY hash)"))
+              .filter(f"rows <= least({rows}, size div 10)").groupBy("lang", "step").agg(F.max("hash").alias("last")))
+    return marked.join(F.broadcast(store(lowest, "language_aside")), "lang", "left").selectExpr(
+        "lang", "text", "coalesce(pmod(hash, step) = 0 AND hash <= last, false) AS aside")
+
+
+def train(labelled: DataFrame, held_cells: int = 8_000_000, calibration_rows: int = 1_000) -> LanguageModel:
     """Fit the models on all rows of ``labelled (text, lang)`` with a lang.
 
-    About ``calibration_rows`` rows, a tenth at most, are left out of the
-    counts to learn what cross-entropy is usual. The driver and each Python
-    worker hold at most ``held_cells`` log-probabilities of whole keys, one
-    for each key and language; that bound changes where the others are looked
-    up, not the result.
+    Up to ``calibration_rows`` rows of each language, a tenth at most, are left
+    out of the counts to learn what cross-entropy is usual. A language without
+    such rows, as any of fewer than ten, rejects no text. The driver and each
+    Python worker hold at most ``held_cells`` log-probabilities of whole keys,
+    one for each key and language; that bound changes where the others are
+    looked up, not the result.
     """
-    labelled = labelled.filter("lang IS NOT NULL").select(F.col("lang").cast("string").alias("lang"), "text")
-    every = max(10, labelled.select("lang").count() // calibration_rows)
-    aside = F.pmod(F.xxhash64("text"), F.lit(every)) == 0
-    model = _fit(store(labelled.filter(~aside).mapInArrow(_counted, "lang string, gram long, n long")
+    labelled = _set_aside(labelled.filter("lang IS NOT NULL").select(F.col("lang").cast("string").alias("lang"), "text"),
+                          calibration_rows)
+    model = _fit(store(labelled.filter("NOT aside").select("lang", "text").mapInArrow(_counted, "lang string, gram long, n long")
                        .groupBy("gram", "lang").agg(F.sum("n").alias("n")), "language_counts"), held_cells)
     if not model.langs:
         return model
 
-    own = store(with_language(labelled.filter(aside), model, name="s").select("lang", "s"),
+    own = store(with_language(labelled.filter("aside"), model, name="s").select("lang", "s"),
                 "language_calibration").filter("s.lang = lang").selectExpr(
         "lang", "s.entropy AS entropy", "least(s.letters, 200) AS letters")
     usual = own.groupBy("lang").agg(F.expr("sum(entropy * letters) / sum(letters)").alias("usual"))
     far = own.join(usual, "lang").agg(F.max(F.expr("abs(entropy - usual) * sqrt(letters)"))).first()[0]
     known = {r.lang: r.usual for r in usual.collect()}
     if known:
-        model.usual = np.array([known.get(lang, max(known.values())) for lang in model.langs])
+        model.usual = np.array([known.get(lang, np.inf) for lang in model.langs])
         model.spread = 2 * far + 1
     return model
 

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -218,7 +219,6 @@ def test_language_models_tell_held_out_texts_apart(corpus, corpus_rows, nothing)
 
 
 def test_model_probabilities_add_up(corpus):
-    import numpy as np
     model = language.train(corpus)
     seen = model.grams[-1][:50] & ~np.uint64(0xFFFF)
     letters = np.unique(model.grams[0])
@@ -247,6 +247,23 @@ def test_models_larger_than_memory_answer_alike(corpus, held_cells):
         assert f.entropy == pytest.approx(e.entropy, abs=1e-4) and f.score == pytest.approx(e.score, abs=1e-3)
 
 
+def test_small_languages_are_calibrated_by_their_own_rows(spark):
+    """Beside 6,000 English rows, 40 Greek ones still set some aside. A
+    language of three rows has none and rejects nothing."""
+    import random
+    rng = random.Random(1)
+
+    def texts(lang, words, n):
+        return [(" ".join(rng.choices(words.split(), k=12)), lang) for _ in range(n)]
+    rows = (texts("en", "the house and river under a green light of evening", 6000) + texts("el", "το σπίτι και ο ποταμός της πόλης", 40)
+            + texts("ru", "дом река и зелёный свет вечером", 3))
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), calibration_rows=100)
+    assert model.langs == ["el", "en", "ru"] and list(np.isfinite(model.usual)) == [True, True, False]
+    new = spark.createDataFrame([("свет и дом, белый снег, мороз и долгая зима",)], "text string")
+    found = language.with_language(new, model).first().found
+    assert found.lang == "ru" and found.accepted
+
+
 def test_unlike_text_is_rejected(corpus, spark):
     model = language.train(corpus)
     odd = spark.createDataFrame([(1, "Kxq zvwpt " * 40), (2, "the house and the river " * 9)], "doc_id long, text string")

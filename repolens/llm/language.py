@@ -89,8 +89,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LanguageModel:
     """``grams[k]`` are the sorted keys of k + 1 characters, ``logs[k]`` their
     log-probabilities by language, ``contexts`` and ``backoffs`` what an
-    unseen continuation costs. ``usual`` and ``spread`` describe the
-    cross-entropy of held-back texts of each language. Where ``weights`` is
+    unseen continuation costs. ``usual`` and ``spread`` are the
+    cross-entropy of held-back texts of each language and how far above it,
+    times the root of the letters, a text may lie. Where ``weights`` is
     set, it is the whole model and ``grams`` and ``logs`` hold only the most
     frequent keys."""
     langs: list[str]
@@ -99,7 +100,7 @@ class LanguageModel:
     contexts: list[np.ndarray] = field(default_factory=list)
     backoffs: list[np.ndarray] = field(default_factory=list)
     usual: np.ndarray | None = None
-    spread: float = 0.0
+    spread: np.ndarray | None = None
     weights: DataFrame | None = None
 
     def look_up(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
@@ -145,7 +146,7 @@ class LanguageModel:
         best = int(np.argmin(nats))
         score = 1 / np.exp(np.minimum(letters, 20) * (nats[best] - nats)).sum()
         strange = self.usual is not None and \
-            (nats[best] - self.usual[best]) * np.sqrt(min(letters, 200)) > self.spread
+            (nats[best] - self.usual[best]) * np.sqrt(min(letters, 200)) > self.spread[best]
         return {"lang": self.langs[best], "score": float(score), "entropy": float(nats[best]), "letters": letters,
                 "accepted": not strange}
 
@@ -318,12 +319,15 @@ def train(labelled: DataFrame, held_cells: int = 8_000_000, calibration_rows: in
     own = store(with_language(labelled.filter("aside"), model, name="s").select("lang", "s"),
                 "language_calibration").filter("s.lang = lang").selectExpr(
         "lang", "s.entropy AS entropy", "least(s.letters, 200) AS letters")
-    usual = own.groupBy("lang").agg(F.expr("sum(entropy * letters) / sum(letters)").alias("usual"))
-    far = own.join(usual, "lang").agg(F.max(F.expr("abs(entropy - usual) * sqrt(letters)"))).first()[0]
-    known = {r.lang: r.usual for r in usual.collect()}
-    if known:
-        model.usual = np.array([known.get(lang, np.inf) for lang in model.langs])
-        model.spread = 2 * far + 1
+    # Medians and quantiles, as some labelled texts are garbled. Style alone
+    # may cost half a nat per character over 200 letters, hence the 7.
+    usual = own.groupBy("lang").agg(F.expr("percentile(entropy, 0.5, letters)").alias("usual"))
+    far = own.join(usual, "lang").withColumn("far", F.expr("abs(entropy - usual) * sqrt(letters)"))
+    rows = far.groupBy("lang", "usual").agg(F.expr("percentile(far, 0.9)").alias("far")).collect()
+    if rows:
+        every = far.agg(F.expr("percentile(far, 0.9)")).first()[0]
+        known = {r.lang: (r.usual, 3 * max(r.far, every) + 7) for r in rows}
+        model.usual, model.spread = np.array([known.get(lang, (np.inf, 0.0)) for lang in model.langs]).T
     return model
 
 
@@ -333,8 +337,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
     ``lang`` is the language of the lowest cross-entropy per character, or
     ``und`` for NULL texts and texts without letters, which are never
     accepted. ``score`` is the language's share of the likelihood over up to
-    20 characters. ``accepted`` is false where the cross-entropy lies at least
-    twice as far above the usual as that of any held-back text. A model
+    20 characters. ``accepted`` is false where the cross-entropy lies well over
+    three times as far above the usual as that of nine in ten held-back texts of
+    the language, or of all languages if those lie farther. A model
     trained on no rows answers ``und``. Ties go to the first language by name.
     Needs a model held as a whole; :func:`with_language` takes any.
     """

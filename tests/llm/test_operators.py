@@ -271,6 +271,21 @@ def test_unlike_text_is_rejected(corpus, spark):
     assert {r.doc_id: r.ok for r in found} == {1: False, 2: True}
 
 
+def test_garbled_training_texts_do_not_stop_rejection(spark):
+    """One English row in thirty is a key mash, made up for this test."""
+    import random
+    rng = random.Random(2)
+    words = "the of and weather house river stone walking under green light evening table window quiet".split()
+    rows = [(" ".join(rng.choices(words, k=40)) if i % 30 else "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=240)), "en")
+            for i in range(1500)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    new = spark.createDataFrame([(1, "Talo joen rannalla on vanha ja kaunis, mutta kukaan ei asu siellä enää. " * 4),
+                                 (2, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300))),
+                                 (3, "the quiet river and the green house " * 6)], "doc_id long, text string")
+    found = language.with_language(new, model).collect()
+    assert {r.doc_id: r.found.accepted for r in found} == {1: False, 2: False, 3: True}
+
+
 def test_token_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     table = str(tmp_path / "totals")
     schema = f"before {token_totals.COUNTED}, after {token_totals.COUNTED}"

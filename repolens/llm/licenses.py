@@ -1,19 +1,20 @@
 """Find licences by comparing notices with templates, and pass them on.
 
 A notice is a line or sentence that speaks of a licence. Its TF-IDF vector is
-compared with those of the templates by cosine. A file without a notice of its
+compared with those of the templates by cosine; version numbers must agree.
+An SPDX line is taken at its word. A file without a notice of its
 own takes the licence of the nearest directory above it that has one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.llm.columns import row_key
 from repolens.session import store
 
-CUE = r"(?i)licen[cs]|copyright|copyleft|public domain|spdx|all rights reserved"
+CUE = r"(?i)licen[cs]|copyright|copyleft|public domain|spdx|all rights reserved|permission is|endorse or promote"
 
 # Notices are looked for in lines and in sentences that run over line ends.
 # Comment signs may stand on the empty lines between paragraphs.
@@ -47,6 +48,22 @@ NOTICES = [
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                      "promote products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("ISC", "ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Zlib", "zlib License"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("LGPL-2.1-only", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1-only", "GNU Lesser General Public License Version 2.1, February 1999"),
+    *[(f"{name}-or-later", f"under the terms of the GNU {kind} General Public License as published by the Free Software Foundation, "
+                           f"either version {version} of the License, or (at your option) any later version.")
+      for name, kind, version in [("LGPL-2.1", "Lesser", "2.1"), ("LGPL-3.0", "Lesser", "3"), ("AGPL-3.0", "Affero", "3")]],
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0, Creative Commons Attribution."),
@@ -54,7 +71,11 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
 ]
-TEMPLATES = NOTICES + [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NOTICES})]
+# Text that longer licences share; it counts in files without other matches.
+SHARED = [("BSD-2-Clause", "Redistributions of source code must retain the above copyright notice, this list of conditions and "
+                           "the following disclaimer.")]
+STATED = r"(?i)SPDX-License-Identifier:\s*(\(*[\w.+:-]+\)*(?:\s+(?:OR|AND|WITH)\s+\(*[\w.+:-]+\)*)*)"
+VERSION = r"(?i)(?<=(?:version|licen[cs]e|by|-sa|-nc|-nd|cc0|v\.?)[\s,-]{0,3})\d{1,2}(?:\.\d+)?(?!\d)|\d(?=[\s-]clause)"
 TERMS = r"regexp_extract_all(lower({}), '[a-z]+|[0-9]+', 0)"
 
 
@@ -66,27 +87,45 @@ def _vectors(texts: DataFrame, weights: DataFrame, key: str) -> DataFrame:
     return raw.join(norms, key).selectExpr(key, "term", "weight / norm AS weight")
 
 
-def match_notices(notices: DataFrame, least: float = 0.7) -> DataFrame:
-    """``(notice_id, license, cosine)`` of the best template for each distinct
-    notice ``(notice_id, notice, copies)``; ties go to the first identifier.
+def _version(notice: str) -> Column:
+    """Version number in a notice, or an empty text; 2.0 is the same as 2."""
+    return F.regexp_replace(F.regexp_extract(notice, VERSION, 0), r"\.0$", "")
+
+
+def match_notices(notices: DataFrame, least: float = 0.7, templates: DataFrame | None = None) -> DataFrame:
+    """``(notice_id, license, cosine, shared)`` of the best template for each
+    distinct notice ``(notice_id, notice, copies)``; ties go to the first
+    identifier. ``templates (license, notice, shared)`` replace the customary
+    ones.
 
     A term's rarity is taken over the templates and all notices in the
     corpus, a notice counting once however often it is repeated."""
     spark = notices.sparkSession
-    templates = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(TEMPLATES)], "template int, license string, notice string")
+    if templates is None:
+        templates = spark.createDataFrame([(*t, False) for t in NOTICES] + [(*t, True) for t in SHARED],
+                                          "license string, notice string, shared boolean")
+    templates = store(templates.select("license", "notice", "shared", _version("notice").alias("version"))
+                      .withColumn("template", F.monotonically_increasing_id()), "license_notice_templates")
+    stated = F.regexp_extract("notice", STATED, 1)
+    names = templates.groupBy(F.lower("license").alias("name")).agg(F.min("license").alias("license"))
+    exact = (notices.select("notice_id", stated.alias("stated")).filter("stated <> ''")
+             .join(F.broadcast(names), F.lower("stated") == F.col("name"), "left")
+             .selectExpr("notice_id", "coalesce(license, stated) AS license", "1.0D AS cosine", "false AS shared"))
+    notices = notices.filter(stated == "")
     corpus = notices.select("notice").unionByName(templates.select("notice"))
     seen = corpus.selectExpr(f"explode(array_distinct({TERMS.format('notice')})) AS term").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weights = store(seen.join(F.broadcast(corpus.agg(F.count(F.lit(1)).alias("n")))).selectExpr("term", "1 + ln((1 + n) / (1 + df)) AS idf"), "license_terms")
     known = F.broadcast(store(_vectors(templates, weights, "template"), "license_templates").withColumnRenamed("weight", "known"))
     return (_vectors(notices, weights, "notice_id").join(known, "term")
             .groupBy("notice_id", "template").agg(F.sum(F.expr("weight * known")).alias("cosine"))
-            .filter(F.col("cosine") >= least).join(F.broadcast(templates.select("template", "license")), "template")
-            .groupBy("notice_id").agg(F.expr("min(struct(-round(cosine, 9) AS far, license))").alias("best"))
-            .selectExpr("notice_id", "best.license", "-best.far AS cosine"))
+            .filter(F.col("cosine") >= least).join(F.broadcast(templates.drop("notice")), "template")
+            .join(notices.select("notice_id", _version("notice").alias("version")), ["notice_id", "version"])
+            .groupBy("notice_id").agg(F.expr("min(struct(-round(cosine, 9) AS far, license, shared))").alias("best"))
+            .selectExpr("notice_id", "best.license", "-best.far AS cosine", "best.shared").unionByName(exact))
 
 
 def scan_licenses(files: DataFrame, keys: list[str], path: str = "path", text: str = "text",
-                  file_words: int = 60, least: float = 0.7) -> DataFrame:
+                  file_words: int = 60, least: float = 0.7, templates: DataFrame | None = None) -> DataFrame:
     """One row per file: ``keys``, ``license`` (SPDX identifier or NULL), its
     ``cosine``, ``license_from`` (``file``, ``directory`` or NULL) and the
     ``directory`` it was taken from.
@@ -94,7 +133,7 @@ def scan_licenses(files: DataFrame, keys: list[str], path: str = "path", text: s
     A licence file speaks for its directory: one named like one, or one of at
     most ``file_words`` words with a notice. Among several notices or licence
     files the highest cosine counts, then the first identifier. Whole texts
-    are read. NULL texts have no notice; a file with a NULL path inherits
+    are read. ``templates`` are as in :func:`match_notices`. NULL texts have no notice; a file with a NULL path inherits
     nothing.
     """
     body = F.col(text)
@@ -105,9 +144,10 @@ def scan_licenses(files: DataFrame, keys: list[str], path: str = "path", text: s
                               F.expr(f"regexp_replace({path}, '/?[^/]*$', '')").alias("folder"),
                               F.coalesce(notices, F.array()).alias("notices"), speaks.alias("speaks")), "license_notices")
     spoken = rows.select("row", F.explode("notices").alias("notice")).withColumn("notice_id", row_key(F.col("notice")))
-    found = store(match_notices(store(spoken.select("notice_id", "notice").distinct(), "distinct_notices"), least), "license_matches")
-    best = F.expr("min(struct(-cosine AS far, license))").alias("best")
-    own = store(spoken.select("row", "notice_id").join(found, "notice_id").groupBy("row").agg(best), "license_own")
+    found = store(match_notices(store(spoken.select("notice_id", "notice").distinct(), "distinct_notices"), least, templates), "license_matches")
+    best = F.expr("min(struct(shared, -cosine AS far, license))").alias("best")
+    own = store(spoken.select("row", "notice_id").join(found, "notice_id").groupBy("row").agg(best)
+                .selectExpr("row", "struct(best.far, best.license) AS best"), "license_own")
     folders = store(rows.filter("speaks AND folder IS NOT NULL").select("row", "folder").join(own, "row")
                     .groupBy("folder").agg(F.min("best").alias("best")), "license_folders")
 

@@ -335,12 +335,31 @@ def test_real_licence_files_and_headers(spark):
     rows = [("LICENSE", mit, "MIT"), ("src/deep/a.c", "int main;", "MIT"), ("third/COPYING", gpl.format("3, 29 June 2007"), "GPL-3.0-only"),
             ("third/b.c", "int b;", "GPL-3.0-only"), ("old/COPYING.txt", gpl.format("2, June 1991"), "GPL-2.0-only"), ("old/x/y/c.c", "", "GPL-2.0-only"),
             ("src/d.c", header, "GPL-3.0-or-later"), ("src/e.py", "# SPDX-License-Identifier: Apache-2.0\n" + "x = 1\n" * 90, "Apache-2.0"),
-            ("src/f.py", "# SPDX-License-Identifier: ISC\n" + "x = 1\n" * 90, "MIT"),
+            ("src/f.py", "# SPDX-License-Identifier: ISC\n" + "x = 1\n" * 90, "ISC"),
             ("src/g.py", "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file\n" + "x = 1\n" * 90, "Apache-2.0")]
     found = licenses.scan_licenses(spark.createDataFrame([r[:2] for r in rows], "path string, text string"), ["path"]).collect()
     assert {r.path: r.license for r in found} == {path: name for path, _, name in rows}
 
 
+def test_similar_licences_are_told_apart(spark):
+    bsd = ("Copyright (c) 2024, A. Writer\n\nRedistribution and use in source and binary forms are permitted.\n\n1. Redistributions of source code "
+           "must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n")
+    third = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived "
+             "from\n   this software without specific prior written permission.\n")
+    rows = [("a/LICENSE", bsd, "BSD-2-Clause"), ("a/x.c", "int x;", "BSD-2-Clause"), ("b/LICENSE", bsd + third, "BSD-3-Clause"),
+            ("c.py", "# SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"), ("d/d.py", "# spdx-license-identifier: mit", "MIT"),
+            ("e/e.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0", "MIT OR Apache-2.0"),
+            ("f/COPYING", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999", "LGPL-2.1-only"),
+            ("g/UNLICENSE", "This is free and unencumbered software released into the public domain.", "Unlicense"),
+            ("h/NOTICE", "Licensed under the House License, version 7.", "House-7")]
+    files = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
+    found = {r.path: r.license for r in licenses.scan_licenses(files, ["path"]).collect()}
+    assert {path: found[path] for path, _, name in rows[:-1]} == {path: name for path, _, name in rows[:-1]}
+    assert found["h/NOTICE"] != "House-7"
+    own = spark.createDataFrame([("House-7", rows[-1][1], False)], "license string, notice string, shared boolean")
+    assert {r.path: r.license for r in licenses.scan_licenses(files, ["path"], templates=own).collect()}["h/NOTICE"] == "House-7"
+
+
 def test_archives_round_trip(spark, as_tables):
     """Made-up pages; payloads hold record separators and header lines."""
     odd = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"

@@ -319,14 +319,15 @@ def train(labelled: DataFrame, held_cells: int = 8_000_000, calibration_rows: in
     own = store(with_language(labelled.filter("aside"), model, name="s").select("lang", "s"),
                 "language_calibration").filter("s.lang = lang").selectExpr(
         "lang", "s.entropy AS entropy", "least(s.letters, 200) AS letters")
-    # Medians and quantiles, as some labelled texts are garbled. Style alone
-    # may cost half a nat per character over 200 letters, hence the 7.
+    # Medians and quantiles, as some labelled texts are garbled. A text
+    # that mixes two of the languages costs up to about a nat more per
+    # character; over 200 letters that makes 14.
     usual = own.groupBy("lang").agg(F.expr("percentile(entropy, 0.5, letters)").alias("usual"))
     far = own.join(usual, "lang").withColumn("far", F.expr("abs(entropy - usual) * sqrt(letters)"))
     rows = far.groupBy("lang", "usual").agg(F.expr("percentile(far, 0.9)").alias("far")).collect()
     if rows:
         every = far.agg(F.expr("percentile(far, 0.9)")).first()[0]
-        known = {r.lang: (r.usual, 3 * max(r.far, every) + 7) for r in rows}
+        known = {r.lang: (r.usual, 3 * max(r.far, every) + 14) for r in rows}
         model.usual, model.spread = np.array([known.get(lang, (np.inf, 0.0)) for lang in model.langs]).T
     return model
 

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import decontamination, exact_dedup, language, mixing, pii, sharding, simhash, warc
+from repolens.llm import (decontamination, exact_dedup, fill_in_middle, inner_product, language, mixing, pii, sharding,
+                          simhash, warc)
 from repolens.session import run_folder, store
 
 MIX_WEIGHTS = [3, 1, 2]
@@ -87,3 +88,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.filter("NOT held_out"))
     return language.with_language(docs.select("doc_id", "held_out", "text"), model).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector, by id."""
+    rows = read(spark, data_dir, "embeddings").select("vec_id", inner_product.quantised(F.col("embedding")).alias("vector"))
+    found = inner_product.top_products(rows, F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def middle_last_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its cuts, and digests
+    of the example and of the text rebuilt from it."""
+    done = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents"), ["doc_id"])
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

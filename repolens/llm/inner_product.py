@@ -25,6 +25,8 @@ from repolens.session import store
 # Rows of one bucket, and the cosine from which coordinates prune well.
 BUCKET = 2_048
 STEEP = 0.9
+# How much further each round of chunks reaches than all before it.
+WIDER = 4
 # Room for rounding in thresholds; products themselves are exact.
 SLACK = 1e-9
 
@@ -162,10 +164,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, id_column: s
     copies beyond are no candidates.
 
     Vectors are sorted by length into chunks of about ``chunk_rows``. The
-    longest chunk gives every query its first threshold; each further chunk
-    sees only the queries that it can still serve. A vector is sent once per
-    block of ``query_rows`` queries, and a query once per chunk: raise both
-    for large tables, as far as a task's memory allows.
+    longest chunk gives every query its first threshold. Each further round
+    visits ``WIDER`` times as many chunks, and only for queries that they can
+    still serve, so few answers are returned in vain. A vector is sent once
+    per block of ``query_rows`` queries, and a query once per chunk: raise
+    both for large tables, as far as a task's memory allows.
     """
     rows = store(vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<bigint>").alias("vector"),
                                 F.coalesce(is_query, F.lit(False)).alias("asks"))
@@ -177,24 +180,28 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, id_column: s
     chunks = max(1, -(-rows.count() // chunk_rows))
     chunked = store(candidates.select("id", "vector", "size", "length")
                     .repartitionByRange(chunks, "size", F.desc("length"), "id").withColumn("chunk", F.spark_partition_id()), "products_chunks")
-    lengths = store(chunked.groupBy("size", "chunk").agg(F.max("length").alias("longest")), "products_lengths")
-    first = lengths.groupBy("size").agg(F.min("chunk").alias("chunk"))
-
-    blocks = -(-rows.filter("asks").count() // query_rows)
-    queries = rows.filter("asks").select("id", "vector", "size", "length", F.pmod(F.xxhash64("id"), F.lit(max(1, blocks))).alias("block"))
-
-    def search(asked: DataFrame, among: DataFrame) -> DataFrame:
-        every = among.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1)).cast("long"))))
+    first = Window.partitionBy("size")
+    lengths = store(chunked.groupBy("size", "chunk").agg(F.max("length").alias("longest"))
+                    .withColumn("place", F.col("chunk") - F.min("chunk").over(first)), "products_lengths")
+    places = lengths.agg(F.max("place").alias("last")).first().last or 0
+    blocks = max(1, -(-rows.filter("asks").count() // query_rows))
+    queries = rows.filter("asks").select("id", "vector", "size", "length", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+
+    found = None
+    start, end = 0, 1
+    while found is None or start <= places:
+        turn = lengths.filter(F.col("place").between(start, end - 1))
+        if found is None:
+            asked = queries.join(turn, "size").withColumn("least", F.lit(float("-inf")))
+        else:
+            least = found.filter(F.col("rank") == k).selectExpr("query_id AS id", "CAST(score AS double) AS least")
+            asked = (queries.join(least, "id", "left").fillna(float("-inf"), ["least"]).join(turn, "size")
+                     .filter(F.col("least") <= F.col("length") * F.col("longest") * (1 + SLACK)))
+        among = (chunked.join(turn, ["size", "chunk"], "left_semi")
+                 .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))))
         key = ["size", "chunk", "block"]
-        return (asked.select(*key, "id", "vector", "least").groupBy(*key)
-                .cogroup(every.select(*key, "id", "vector").groupBy(*key))
+        more = (asked.select(*key, "id", "vector", "least").groupBy(*key).cogroup(among.select(*key, "id", "vector").groupBy(*key))
                 .applyInArrow(_search(k), "query_id bigint, id bigint, score bigint"))
-
-    start = store(_ranked(search(queries.join(first, "size").withColumn("least", F.lit(float("-inf"))),
-                                 chunked.join(first, ["size", "chunk"], "left_semi")), k), "products_start")
-    least = start.filter(F.col("rank") == k).selectExpr("query_id AS id", "CAST(score AS double) AS least")
-    rest = lengths.join(first, ["size", "chunk"], "left_anti")
-    asked = (queries.join(least, "id", "left").fillna(float("-inf"), ["least"]).join(rest, "size")
-             .filter(F.col("least") <= F.col("length") * F.col("longest") * (1 + SLACK)))
-    more = search(asked, chunked.join(rest, ["size", "chunk"], "left_semi"))
-    return _ranked(start.select("query_id", "id", "score").unionByName(more), k).select("query_id", "rank", "id", "score")
+        found = store(_ranked(more if found is None else more.unionByName(found.select(*more.columns)), k), "products_found")
+        start, end = end, end * WIDER
+    return found.select("query_id", "rank", "id", "score")

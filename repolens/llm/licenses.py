@@ -109,40 +109,42 @@ def match_notices(notices: DataFrame, least: float = 0.7, templates: DataFrame |
     stated = F.regexp_extract("notice", STATED, 1)
     names = templates.groupBy(F.lower("license").alias("name")).agg(F.min("license").alias("license"))
     exact = (notices.select("notice_id", stated.alias("stated")).filter("stated <> ''")
-             .join(F.broadcast(names), F.lower("stated") == F.col("name"), "left")
+             .join(names, F.lower("stated") == F.col("name"), "left")
              .selectExpr("notice_id", "coalesce(license, stated) AS license", "1.0D AS cosine", "false AS shared"))
     notices = notices.filter(stated == "")
     corpus = notices.select("notice").unionByName(templates.select("notice"))
     seen = corpus.selectExpr(f"explode(array_distinct({TERMS.format('notice')})) AS term").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weights = store(seen.join(F.broadcast(corpus.agg(F.count(F.lit(1)).alias("n")))).selectExpr("term", "1 + ln((1 + n) / (1 + df)) AS idf"), "license_terms")
-    known = F.broadcast(store(_vectors(templates, weights, "template"), "license_templates").withColumnRenamed("weight", "known"))
+    known = store(_vectors(templates, weights, "template"), "license_templates").withColumnRenamed("weight", "known")
     return (_vectors(notices, weights, "notice_id").join(known, "term")
             .groupBy("notice_id", "template").agg(F.sum(F.expr("weight * known")).alias("cosine"))
-            .filter(F.col("cosine") >= least).join(F.broadcast(templates.drop("notice")), "template")
+            .filter(F.col("cosine") >= least).join(templates.drop("notice"), "template")
             .join(notices.select("notice_id", _version("notice").alias("version")), ["notice_id", "version"])
             .groupBy("notice_id").agg(F.expr("min(struct(-round(cosine, 9) AS far, license, shared))").alias("best"))
             .selectExpr("notice_id", "best.license", "-best.far AS cosine", "best.shared").unionByName(exact))
 
 
 def scan_licenses(files: DataFrame, keys: list[str], path: str = "path", text: str = "text",
-                  file_words: int = 60, least: float = 0.7, templates: DataFrame | None = None) -> DataFrame:
+                  least: float = 0.7, templates: DataFrame | None = None) -> DataFrame:
     """One row per file: ``keys``, ``license`` (SPDX identifier or NULL), its
     ``cosine``, ``license_from`` (``file``, ``directory`` or NULL) and the
     ``directory`` it was taken from.
 
-    A licence file speaks for its directory: one named like one, or one of at
-    most ``file_words`` words with a notice. Among several notices or licence
-    files the highest cosine counts, then the first identifier. Whole texts
-    are read. ``templates`` are as in :func:`match_notices`. NULL texts have no notice; a file with a NULL path inherits
-    nothing.
+    Only a file named like a licence file speaks for its directory and those
+    below it; notices in other files hold for that file. Among several notices
+    or licence files the highest cosine counts, then the first identifier.
+    ``templates`` are as in :func:`match_notices`.
+
+    Whole texts are read, however long. NULL and empty texts have no notice; a
+    file with a NULL path inherits nothing; repeated rows stay repeated, and
+    an empty table gives no rows.
     """
     body = F.col(text)
     notices = F.when(body.rlike(CUE), F.filter(
         F.array_union(F.split(body, LINES), F.split(body, SENTENCES)), lambda s: s.rlike(CUE)))
-    speaks = F.col(path).rlike(LICENSE_FILE) | (F.size(F.split(F.trim(body), r"\s+", file_words + 1)) <= file_words)
     rows = store(files.select(F.monotonically_increasing_id().alias("row"), F.struct(*keys).alias("keys"),
                               F.expr(f"regexp_replace({path}, '/?[^/]*$', '')").alias("folder"),
-                              F.coalesce(notices, F.array()).alias("notices"), speaks.alias("speaks")), "license_notices")
+                              F.coalesce(notices, F.array()).alias("notices"), F.col(path).rlike(LICENSE_FILE).alias("speaks")), "license_notices")
     spoken = rows.select("row", F.explode("notices").alias("notice")).withColumn("notice_id", row_key(F.col("notice")))
     found = store(match_notices(store(spoken.select("notice_id", "notice").distinct(), "distinct_notices"), least, templates), "license_matches")
     best = F.expr("min(struct(shared, -cosine AS far, license))").alias("best")

@@ -12,9 +12,12 @@ with the logarithm of the longest conversation.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,22 +140,33 @@ def last_nodes(paths: DataFrame) -> DataFrame:
 
 def member_digests(ends: DataFrame) -> DataFrame:
     """``(depth, a, b, digest)``: SHA-256 of the comma-joined members of each
-    node, in ascending order. Members stream through the digest, so a node
-    with very many of them needs no more memory."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, state = None, None
+    node, in ascending order.
+
+    Members are joined in ranges first, so that a node with very many of them
+    costs the task that takes their digest a few long texts, one at a time."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = []
-            for *key, conv in zip(*[c.to_pylist() for c in batch.columns]):
-                if key != node:
-                    if state:
-                        done.append((*node, state.hexdigest()))
-                    node, state = key, hashlib.sha256(str(conv).encode())
-                else:
-                    state.update(f",{conv}".encode())
-            if done:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], [*NODE, "digest"])
-        if state:
-            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (*node, state.hexdigest())], [*NODE, "digest"])
-    return (ends.select(*NODE, "conv").repartition(*NODE).sortWithinPartitions(*NODE, "conv")
+            keys = np.stack([batch[c].to_numpy() for c in NODE])
+            starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(batch)), pa.int32()), batch["conv"].cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(starts)).columns, pc.binary_join(lists, ",")], [*batch.schema.names, "members"])
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[batch[c].to_pylist() for c in [*NODE, "members"]]))
+        done = []
+        for node, parts in itertools.groupby(rows, lambda row: row[:3]):
+            state = hashlib.sha256(next(parts)[3].encode())
+            for part in parts:
+                state.update(b"," + part[3].encode())
+            done.append((*node, state.hexdigest()))
+            if len(done) == 10_000:
+                yield pa.RecordBatch.from_pylist([dict(zip([*NODE, "digest"], d)) for d in done])
+                done = []
+        if done:
+            yield pa.RecordBatch.from_pylist([dict(zip([*NODE, "digest"], d)) for d in done])
+
+    members = ends.select(*NODE, "conv")
+    joined = (members.repartitionByRange(*NODE, "conv").sortWithinPartitions(*NODE, "conv")
+              .mapInArrow(join, members.schema.add("members", "string")))
+    return (joined.repartition(*NODE).sortWithinPartitions(*NODE, "conv")
             .mapInArrow(digest, "depth bigint, a bigint, b bigint, digest string"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -305,6 +306,17 @@ def test_token_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     assert bag(token_totals.totals(spark, table).collect()) == bag([("a", "en", "words-1", 1, 5), ("b", "en", "words-1", 1, 12)])
 
 
+def test_tokens_match_another_reader_of_the_vocabulary(spark, corpus, corpus_rows):
+    """The same vocabulary, read by an independent library."""
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
+    other = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    text = jobs.F.col("text")
+    found = corpus.select("text", token_totals.subword_tokens(text), token_totals.word_tokens(text)).collect()
+    assert bag(found) == bag((t, len(other.encode(t or "", add_special_tokens=False)), len(re.findall(r"[^\x20\x09-\x0D]+", t or "")))
+                             for t in (r[1] for r in corpus_rows))
+
+
 def test_licenses_are_found_and_inherited(spark, corpus, nothing):
     rows = [("x/LICENSE", "Released under the MIT License."), ("x/a.txt", "plain words"), ("x/y/b.txt", "more words"),
             ("x/y/z/NOTICE", "This work is licensed under the GNU General Public License, version 3.0."), ("x/y/z/c.txt", None),
@@ -341,6 +353,15 @@ def test_real_licence_files_and_headers(spark):
     assert {r.path: r.license for r in found} == {path: name for path, _, name in rows}
 
 
+def test_source_files_do_not_speak_for_their_directory(spark):
+    rows = [("LICENSE", "Released under the MIT License."), ("a.c", "// SPDX-License-Identifier: GPL-3.0-only\nint a;"), ("b.c", "int b;"),
+            ("src/deep/c.c", "int c;"), ("src/d.c", "// Licensed under the Apache License, Version 2.0.")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string"), ["path"]).collect()
+    assert {r.path: (r.license, r.license_from) for r in found} == {
+        "LICENSE": ("MIT", "file"), "a.c": ("GPL-3.0-only", "file"), "b.c": ("MIT", "directory"), "src/deep/c.c": ("MIT", "directory"),
+        "src/d.c": ("Apache-2.0", "file")}
+
+
 def test_similar_licences_are_told_apart(spark):
     bsd = ("Copyright (c) 2024, A. Writer\n\nRedistribution and use in source and binary forms are permitted.\n\n1. Redistributions of source code "
            "must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n")

@@ -27,10 +27,11 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = store(warc.read_archives(spark, folder).select(
         F.col("record_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(id_type).alias("refers_to"), "url"), "warc_records")
-    originals = records.filter("record_type = 'response' AND page_id IS NOT NULL").selectExpr(
-        "page_id AS refers_to", "payload_bytes AS full_bytes").distinct()
-    return records.join(originals, "refers_to", "left").selectExpr(
-        "page_id", "coalesce(payload_bytes, full_bytes) AS payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
+    responses = records.filter("record_type = 'response'")
+    originals = responses.selectExpr("page_id AS refers_to", "payload_digest", "payload_bytes").distinct()
+    revisits = records.filter("record_type = 'revisit'").drop("payload_bytes").join(originals, ["refers_to", "payload_digest"], "left")
+    return responses.select(*columns).unionByName(revisits.select(*columns))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +72,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = found.withColumn("base", F.expr("filter(spans, s -> s.valid)"))
     return found.select(
         "doc_id", *[F.expr(f"CAST(size(filter(base, s -> s.kind = '{kind}')) AS bigint)").alias(f"n_{kind}") for kind in pii.PATTERNS],
-        F.sha2(places("base"), 256).alias("base_sha256"), places("spans").alias("spans"))
+        F.sha2(places("base"), 256).alias("base_sha256"), places("spans").alias("spans"),
+        F.expr("CAST(size(filter(spans, s -> s.kind = 'secret')) AS bigint)").alias("n_secret"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of equal texts of every document; the newest id stays."""
     groups = exact_dedup.exact_duplicates(read(spark, data_dir, "documents"), ["doc_id"], largest=True)
-    return groups.select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256")
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Find personal data by aggregating weak labelers.
 
 Patterns propose spans: e-mail and IP addresses, card and phone numbers. A
-span with a valid format always counts. For the others three labelers vote: the format,
-a gazetteer of words that announce such data, and the surrounding characters.
-Expectation-maximisation estimates how reliable each labeler is, and the
-resulting classifier decides which spans with a flawed format are added.
+span with a valid format always counts. Wider patterns propose more: numbers
+with a flawed format, national phone numbers and secrets such as access
+tokens. On these three labelers vote: the format, a gazetteer of words that
+announce such data, and the surrounding characters. Expectation-maximisation
+estimates how reliable each labeler is, and the resulting classifier decides
+which of these spans are added.
 """
 
 from __future__ import annotations
@@ -27,12 +29,21 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
+# Wider candidates, which only count if the labelers say so: phone numbers
+# without a country code, and long runs of letters and digits. Neither starts
+# inside a longer number or word.
+WIDER = {
+    "phone": r"(?<![0-9A-Za-z+(./-]|[0-9)][\x20-])\(?0?[0-9]{2,5}\)?[\x20/-][0-9](?:[\x20-]?[0-9]){4,9}+(?![0-9A-Za-z])",
+    "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+",
+}
+
 # Words that announce a value of each kind, in the corpus languages.
 GAZETTEER = {
     "email": "e-?mail|mail|contact|kontakt|correo|courriel",
     "ip": "ip|address|adresse|host|server|client|login",
     "card": "card|visa|mastercard|amex|credit|debit|karte|kreditkarte|carte|tarjeta",
     "phone": "phone|tel|telephone|mobile|cell|call|fax|telefon|handy|téléphone|teléfono|móvil",
+    "secret": "token|secret|key|password|passwd|passwort|kennwort|contraseña|clave|mot de passe|jeton",
 }
 BLOCK = 256
 
@@ -66,6 +77,8 @@ def _valid(kind: str, value: Column) -> Column:
         return F.char_length(digits).between(13, 19) & F.call_function("luhn_check", digits)
     if kind == "phone":
         return F.char_length(digits).between(9, 15)
+    if kind == "secret":
+        return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     return F.lit(True)
 
 
@@ -75,11 +88,12 @@ def _near(kind: str, value: Column) -> Column:
     return {"card": digits.between(12, 20), "phone": digits.between(7, 17)}.get(kind, F.lit(True))
 
 
-def matches(text: Column, kind: str) -> Column:
+def matches(text: Column, kind: str, wider: bool = False) -> Column:
     """Matches of a kind's pattern, left to right, as structs ``(kind, first,
-    last, valid, cue, apart)``: code-point positions, end exclusive, and the
-    three votes. Matches that are neither valid nor near are left out."""
-    pattern = PATTERNS[kind]
+    length, wider, valid, near, cue, apart)``: a place in code points, whether
+    the ``wider`` pattern proposed it, and the votes. Matches that are neither
+    valid nor near are left out."""
+    pattern = (WIDER if wider else PATTERNS)[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
 
@@ -87,7 +101,7 @@ def matches(text: Column, kind: str) -> Column:
         sizes = F.transform(hits, lambda h: F.char_length(h["gap"]) + F.char_length(h["value"]))
         return _let(sizes, lambda s: _let(_block_totals(s), lambda blocks: F.transform(hits, lambda h, i: F.struct(
             F.lit(kind).alias("kind"), (_before(i, s, blocks) + F.char_length(h["gap"])).alias("first"),
-            F.char_length(h["value"]).alias("length"), _valid(kind, h["value"]).alias("valid"),
+            F.char_length(h["value"]).alias("length"), F.lit(wider).alias("wider"), _valid(kind, h["value"]).alias("valid"),
             _near(kind, h["value"]).alias("near"),
             F.right(h["gap"], F.lit(40)).rlike(rf"(?iu)\b(?:{GAZETTEER[kind]})\b").alias("cue"),
             (~F.right(h["gap"], F.lit(1)).rlike(r"[\p{L}\p{N}._/=-]") &
@@ -96,8 +110,8 @@ def matches(text: Column, kind: str) -> Column:
     def paired(g: Column) -> Column:
         return F.zip_with(F.zip_with(found, F.slice(g, F.lit(1), F.size(g) - 1), lambda v, b: F.struct(v.alias("value"), b.alias("gap"))),
                           F.slice(g, F.lit(2), F.size(g)), lambda h, a: F.struct(h["value"].alias("value"), h["gap"].alias("gap"), a.alias("after")))
-    none = F.lit(None).cast("array<struct<kind:string,first:int,length:int,valid:boolean,near:boolean,cue:boolean,apart:boolean>>")
-    sign = {"email": "@", "phone": "+"}.get(kind)
+    none = F.lit(None).cast("array<struct<kind:string,first:int,length:int,wider:boolean,valid:boolean,near:boolean,cue:boolean,apart:boolean>>")
+    sign = None if wider else {"email": "@", "phone": "+"}.get(kind)
     whole = F.filter(_let(_let(gaps, paired), located), lambda m: m["valid"] | m["near"])
     return F.coalesce(F.when(F.contains(text, F.lit(sign)), whole).otherwise(none) if sign else whole, F.array())
 
@@ -105,12 +119,12 @@ def matches(text: Column, kind: str) -> Column:
 def fit_labelers(patterns: list[Row], rounds: int = 50) -> set[tuple]:
     """Vote patterns ``(kind, valid, cue, apart)`` that mean personal data.
 
-    ``patterns`` holds how often each occurs: at most 32 rows, whatever the
+    ``patterns`` holds how often each occurs: at most 40 rows, whatever the
     corpus size. Expectation-maximisation for two classes and independent
     votes starts from the format vote and gives every pattern a probability.
     The final classifier learns from these what the gazetteer and the
-    surroundings alone say about a span of a kind; a flawed format is
-    forgiven where both agree and it is over 90 per cent sure.
+    surroundings alone say about a span of a kind; a span is added where both
+    agree and it is over 90 per cent sure.
     """
     chance = {p: 0.95 if p.valid else 0.6 if p.cue and p.apart else 0.05 for p in patterns}
     for _ in range(rounds):
@@ -129,25 +143,29 @@ def fit_labelers(patterns: list[Row], rounds: int = 50) -> set[tuple]:
 
 def find_personal_data(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """One row per document: ``keys`` and ``spans``, an array of ``(kind,
-    first, last, valid)`` by kind (email, ip, card, phone), then position.
-
-    ``valid`` marks spans with a valid format; the others were added by the
-    labelers. Positions are code points, end exclusive. NULL and empty texts
-    have no spans; repeated rows stay repeated. The texts are read once; only
-    vote counts reach the driver.
+    first, last, valid)`` by kind (email, ip, card, phone, secret), then
+    position.
+
+    ``valid`` marks spans of the plain patterns with a valid format; the others
+    were added by the labelers. Positions are code points, end exclusive. NULL
+    and empty texts have no spans, texts of any length are read whole, repeated
+    rows stay repeated, and an empty table gives no rows. The texts are read
+    once; only vote counts reach the driver.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    rows = store(docs.select(F.struct(*keys).alias("keys"), F.concat(*[matches(value, k) for k in PATTERNS]).alias("found")),
+    found = [matches(value, k) for k in PATTERNS if k != "phone"]
+    phones = F.array_sort(F.concat(matches(value, "phone"), matches(value, "phone", wider=True)))
+    rows = store(docs.select(F.struct(*keys).alias("keys"), F.concat(*found, phones, matches(value, "secret", wider=True)).alias("found")),
                  "pii_candidates")
     votes = (rows.select(F.inline("found")).groupBy("kind", "valid", "cue", "apart")
              .agg(F.count(F.lit(1)).alias("n")).collect())
     added = fit_labelers(votes)
 
     def wanted(m: Column) -> Column:
-        out = m["valid"]
+        out = m["valid"] & ~m["wider"]
         for kind, valid, cue, apart in sorted(added):
             out |= (m["kind"] == kind) & (m["valid"] == valid) & (m["cue"] == cue) & (m["apart"] == apart)
         return out
     spans = F.transform(F.filter("found", wanted), lambda m: F.struct(
-        m["kind"].alias("kind"), m["first"].alias("first"), (m["first"] + m["length"]).alias("last"), m["valid"].alias("valid")))
+        m["kind"].alias("kind"), m["first"].alias("first"), (m["first"] + m["length"]).alias("last"), (m["valid"] & ~m["wider"]).alias("valid")))
     return rows.select("keys.*", spans.alias("spans"))

@@ -1,7 +1,8 @@
 """Write web pages as deduplicated WARC archives and read archives back.
 
 A payload that an earlier page already has is not stored again: its record is
-a revisit that names the original response.
+a revisit that names the original response. Every record is a gzip member of its
+own, as readers that jump to a record expect.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 BASE32_DIGITS = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
+# Most bytes of records in a file, as a file is read as one value.
+FILE_BYTES = 1 << 29
+
 RECORDS = pa.schema({"record_id": pa.string(), "record_type": pa.string(), "url": pa.string(), "refers_to": pa.string(),
                      "payload_digest": pa.string(), "payload_bytes": pa.int64(), "payload": pa.binary()})
 
@@ -45,6 +49,17 @@ def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
             .filter("n > 1 AND original IS NOT NULL").select("digest", "original"))
 
 
+def _member(record: Column) -> Column:
+    """Each record as a gzip member without its last byte, which is zero: the
+    highest byte of a size. An empty member follows records whose own size
+    has another one."""
+    @F.arrow_udf("binary")
+    def packed(records: pa.Array) -> pa.Array:
+        members = (gzip.compress(r.as_buffer(), mtime=0) for r in records)
+        return pa.array([(m if m[-1] == 0 else m + gzip.compress(b"", mtime=0))[:-1] for m in members], pa.binary())
+    return packed(record)
+
+
 def _write_records(rows: DataFrame, path: str, date: str, least_bytes: int, records_per_file: int) -> None:
     """Write ``rows (id, url, body, digest, bytes, full)`` with fresh headers."""
     shared = store(resolve_revisits(rows.select("id", "digest", "bytes", "full"), least_bytes), "warc_originals")
@@ -61,20 +76,23 @@ def _write_records(rows: DataFrame, path: str, date: str, least_bytes: int, reco
         F.when(again, f"WARC-Profile: {PROFILE}"),
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(content).cast("string")))
-    (rows.join(shared, "digest", "left").select(F.concat(lines, F.lit("\r\n\r\n"), content))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", records_per_file).text(path))
+    longest = rows.agg(F.max("bytes")).first()[0] or 0
+    record = F.concat(lines, F.lit("\r\n\r\n"), content, F.lit("\r\n\r\n"))
+    # The text writer puts the missing zero byte after every member.
+    (rows.join(shared, "digest", "left").select(_member(record).cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", max(1, min(records_per_file, FILE_BYTES // (longest + 1_000)))).text(path))
 
 
 def write_archives(pages: DataFrame, path: str, date: str, id_column: str = "page_id", url: str = "url",
                    payload: str = "html", least_bytes: int = 0, records_per_file: int = 5_000) -> None:
-    """Write one gzipped WARC record per page to a new folder.
+    """Write one gzipped WARC record per page to a new folder. Files hold at
+    most ``records_per_file`` records, fewer if pages are long.
 
     Of equal payloads the smallest id becomes the response and the others
     revisits; payloads under ``least_bytes`` are all responses. A NULL payload
     is empty, a NULL url stays out of the header, and a page with a NULL id is
     always a response without an id. Rows that repeat id and payload of a
-    response are responses too.
+    response are responses too. An empty table gives an empty folder.
     """
     body = F.coalesce(F.col(payload), F.lit(""))
     rows = pages.select(F.col(id_column).alias("id"), F.regexp_replace(F.col(url), r"[\x00-\x20]", "%20").alias("url"),
@@ -133,6 +151,6 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
                 if held:
                     yield pa.RecordBatch.from_pylist(held, RECORDS)
 
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    return (spark.read.format("binaryFile").load(path).select("content")
             .mapInArrow(parse, "record_id string, record_type string, url string, refers_to string, "
                                "payload_digest string, payload_bytes bigint, payload binary"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import gzip
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -144,6 +146,24 @@ def test_labelers_add_announced_cards_with_a_wrong_digit(spark):
     assert {r.doc_id for r in found.filter("exists(spans, s -> NOT s.valid)").collect()} == {50}
 
 
+def test_labelers_add_announced_secrets_and_national_numbers(spark):
+    """Made-up tokens, hashes and phone numbers: long strings and numbers
+    without a country code count only where something announces them."""
+    rng = random.Random(6)
+
+    def run(n):
+        return "".join(rng.choices("0123456789abcdef", k=n))
+    rows = [(i, f'set token = "{run(40)}" here, call Tel. 030 12345{i:02}') for i in range(40)]
+    rows += [(100 + i, f"at commit/{run(40)} of 12 {i} 1990 2000") for i in range(40)]
+    rows += [(200 + i, f"write to ann{i}@a.example.com or +49 30 1234567, phone: 0171 2345678") for i in range(40)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()
+    text = dict(rows)
+    got = {r.doc_id: [(s.kind, text[r.doc_id][s["first"]:s["last"]], s.valid) for s in r.spans] for r in found}
+    assert [k for k, _, _ in got[5]] == ["phone", "secret"] and got[5][0][1] == "030 1234505" and len(got[5][1][1]) == 40
+    assert all(not got[100 + i] for i in range(40))
+    assert got[205] == [("email", "ann5@a.example.com", True), ("phone", "+49 30 1234567", True), ("phone", "0171 2345678", False)]
+
+
 @pytest.mark.parametrize("largest", [True, False])
 def test_exact_duplicates_match_brute_force(corpus, corpus_rows, nothing, largest):
     groups = defaultdict(list)
@@ -152,7 +172,10 @@ def test_exact_duplicates_match_brute_force(corpus, corpus_rows, nothing, larges
     pick = max if largest else min
     expected = [(r[0], pick((i for i in groups[t] if i is not None), default=None), len(groups[t]), hashlib.sha256(t.encode()).hexdigest())
                 for r in corpus_rows for t in [(r[1] or "").translate(ASCII)]]
-    assert bag(exact_dedup.exact_duplicates(corpus, ["doc_id"], largest=largest).collect()) == bag(expected)
+    found = exact_dedup.exact_duplicates(corpus, ["doc_id"], largest=largest).collect()
+    assert bag(r[:4] for r in found) == bag(expected)
+    assert Counter(r.text_sha256 for r in found if r.kept) == Counter({r.text_sha256 for r in found})
+    assert all(r.doc_id == r.keep_id for r in found if r.kept)
     assert exact_dedup.exact_duplicates(nothing, ["doc_id"]).count() == 0
 
 
@@ -396,10 +419,31 @@ def test_archives_round_trip(spark, as_tables):
         expected.append((i, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(),
                          "revisit" if again else "response", first if again else None))
     assert bag(r[:5] for r in found.collect()) == bag(expected)
+    twice = [(7, "u", "one payload"), (7, "u", "another one, longer"), (9, "u", "one payload"), (9, "u", "another one, longer")]
+    found = jobs.archive_pages(spark, as_tables(pages=spark.createDataFrame(twice, "page_id long, url string, html string"))).collect()
+    assert bag((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found) == bag(
+        [(7, 11, "response", None), (7, 19, "response", None), (9, 11, "revisit", 7), (9, 19, "revisit", 7)])
     none = as_tables(pages=spark.createDataFrame([], "page_id long, url string, html string"))
     assert jobs.archive_pages(spark, none).count() == 0
 
 
+def test_every_record_is_a_gzip_member(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "short"), (2, "u", "é" * 9_000_000), (3, "u", "short")], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "a"), "2026-07-01T00:00:00Z")
+    kinds = []
+    for file in (tmp_path / "a").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(31)
+            record = member.decompress(rest)
+            rest = member.unused_data
+            assert not record or (record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") and record.count(b"WARC/1.1") == 1)
+            kinds += re.findall(rb"WARC-Type: (\w+)", record)
+        assert gzip.decompress(file.read_bytes())
+    assert sorted(kinds) == [b"response", b"response", b"revisit"]
+    assert sorted(r.payload_bytes or 0 for r in warc.read_archives(spark, str(tmp_path / "a")).collect()) == [0, 5, 18_000_000]
+
+
 def test_merged_archives_keep_each_payload_once(spark, tmp_path):
     schema = "page_id long, url string, html string"
     first = spark.createDataFrame([(2, "u", "same"), (3, "u", "same"), (4, "u", "own")], schema)

@@ -35,8 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
                  .agg(F.expr("min(struct(doc_id IS NULL AS last, doc_id, `document key`))").alias("first"))
                  .select("first.document key"), "kept_documents")
     return (_with_key(docs).join(kept, "document key")
-            .withColumn("repeat", F.expr("row_number() OVER (PARTITION BY `document key` ORDER BY doc_id)"))
-            .filter("repeat = 1").select(*docs.columns))
+            .withColumn("document repeat", F.expr("row_number() OVER (PARTITION BY `document key` ORDER BY doc_id)"))
+            .filter("`document repeat` = 1").select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,10 +50,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Repeat or leave out whole documents so that sources come near their
     target weights. Documents without words are left out."""
     taken = mixing.mix(_with_key(docs), ["document key"], MIX_WEIGHTS)
-    times = store(taken.select("document key", mixing.copies().alias("copies")).filter("copies > 0")
-                  .groupBy("document key").agg(F.max("copies").alias("copies")), "document_copies")
+    times = store(taken.select("document key", mixing.copies().alias("document copies")).filter("`document copies` > 0")
+                  .groupBy("document key").agg(F.max("document copies").alias("document copies")), "document_copies")
     return (_with_key(docs).join(times, "document key")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+            .withColumn("document copy", F.explode(F.sequence(F.lit(1), "document copies"))).select(*docs.columns))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def children(text: str, dtype: str) -> Column:
     ``text`` and ``dtype`` are column names. ``k`` is the object key (NULL for
     array elements), ``t`` the child's text (strings unquoted, numbers in
     the parser's spelling, containers as compact JSON, NULL for null) and ``y`` its JSON
-    type name, in written order. Scalars give NULL.
+    type name, in written order. Of a key that an object repeats, the last
+    value counts, at the place of the first. Scalars give NULL.
     """
     return F.expr(children_sql(text, dtype))
 
@@ -92,6 +93,9 @@ def children_sql(text: str, dtype: str) -> str:
     obj = (f"zip_with(map_entries(from_json({t}, 'map<string,string>')), "
            f"map_values(from_json({t}, 'map<string,variant>')), "
            f"(e, v) -> named_struct('k', e.key, 't', e.value, 'y', {variant_type_sql('v', 'e.value')}))")
+    keys = "array_distinct(transform(o, e -> e.k))"
+    obj = (f"transform(array({obj}), o -> CASE WHEN size({keys}) = size(o) THEN o "
+           f"ELSE transform({keys}, k -> element_at(filter(o, e -> e.k = k), -1)) END)[0]")
     arr = (f"zip_with(from_json({t}, 'array<string>'), from_json({t}, 'array<variant>'), "
            f"(s, v) -> named_struct('k', CAST(NULL AS STRING), 't', s, 'y', {variant_type_sql('v', 's')}))")
     return f"CASE {y} WHEN 'dict' THEN {obj} WHEN 'list' THEN {arr} END"

@@ -9,13 +9,15 @@ models) add a version to the output folder, see
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import fields, graph, prune, sketches
+from repolens.operators import centrality, fields, graph, prune, sketches
 from repolens.operators import walk as wk
 from repolens.operators.flatten import document_roots, expand, flatten
-from repolens.plans import activity, api_schema, feature_table, indicators, models, snapshot, upkeep
+from repolens.plans import activity, api_schema, feature_table, indicators, models, phases, snapshot, survival, upkeep
 from repolens.plans import contributors as contrib
 from repolens.plans import deployments as deploy
 from repolens.plans import events as ev
@@ -24,7 +26,7 @@ from repolens.plans import root
 from repolens.plans import tags as tg
 from repolens.plans.collect import collect_repo_health as run_collection
 from repolens.session import error_table, input_version, output_folder, run_folder, stable_folder, store, store_once
-from repolens.sources import crawl, decode, http
+from repolens.sources import crawl, decode, frontier, http, recrawl
 from repolens.sources import responses as rs
 from repolens.sources.sinks import read_csv, write_csv, write_table
 from repolens.sources.tables import read_table
@@ -125,6 +127,11 @@ def _scan_and_root_responses(spark: SparkSession, data_dir: str):
     return scan, rs.effective_responses(_t(spark, data_dir, "api_responses").join(wanted, "url", "left_semi"))
 
 
+def _scan_and_outcomes(spark: SparkSession, data_dir: str):
+    """As above with outcomes only, without bodies."""
+    return rs.repo_scan(_t(spark, data_dir, "crawl_requests")), rs.response_outcomes(_t(spark, data_dir, "api_responses"))
+
+
 def _roots(spark: SparkSession, data_dir: str, scanned=None) -> DataFrame:
     scan, eff = scanned or _scan_and_root_responses(spark, data_dir)
     return rs.root_documents(scan, eff)
@@ -142,19 +149,17 @@ def repo_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_repo_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every requested repository's root fetch, replayed from
     stored responses."""
-    return rs.fetch_repo_roots(*_scan_and_root_responses(spark, data_dir))
+    return rs.fetch_repo_roots(*_scan_and_outcomes(spark, data_dir))
 
 
 def fetch_endpoint_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of the seven followed lists of each fetched repository."""
-    scan, eff = _scan_and_responses(spark, data_dir)
-    return rs.fetch_endpoint_lists(scan, eff)
+    return rs.fetch_endpoint_lists(*_scan_and_outcomes(spark, data_dir))
 
 
 def endpoint_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per followed list, how often its fetch failed across repositories."""
-    scan, eff = _scan_and_responses(spark, data_dir)
-    return rs.endpoint_failure_rates(rs.fetch_endpoint_lists(scan, eff))
+    return rs.endpoint_failure_rates(rs.fetch_endpoint_lists(*_scan_and_outcomes(spark, data_dir)))
 
 
 def select_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,8 +321,8 @@ def _link_errors(spark: SparkSession, data_dir: str, http: bool, job: str) -> Da
     """Errors of one kind, added with their failed marker rows to the shared
     error tables under a part that names job and input, so that a rerun over
     the same input adds nothing."""
-    scanned = _scan_and_responses(spark, data_dir)
-    errs = wk.link_errors(wk.root_links(_selected(spark, data_dir, scanned)), scanned[1])
+    scan, outcomes = _scan_and_outcomes(spark, data_dir)
+    errs = wk.link_errors(wk.stored_root_links(_t(spark, data_dir, "api_responses"), scan), outcomes)
     is_http = F.col("error_type") == "HTTPError"
     errs = errs.filter(is_http if http else ~is_http)
     version = input_version(spark, *[f"{data_dir}/{t}.parquet" for t in ("crawl_requests", "api_responses")])
@@ -619,6 +624,32 @@ def replay_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return http.fetch_replay(urls, eff)
 
 
+def live_walk(spark: SparkSession, data_dir: str, **fetching) -> DataFrame:
+    """URLs that a link-following crawl of the requested repositories meets,
+    with the round and outcome of each. Stored responses answer the requests,
+    or the API itself if ``fetching`` names a transport, token or pauses.
+
+    The crawl is kept for these inputs; a rerun goes on where it stopped."""
+    version = input_version(spark, *[f"{data_dir}/{t}.parquet" for t in ("crawl_requests", "api_responses")])
+    if fetching:
+        folder = stable_folder(spark, "live_walk", data_dir, version, "live")
+        return frontier.live_walk(_t(spark, data_dir, "crawl_requests"), lambda urls: http.fetch_live(urls, **fetching), folder,
+                                  batch_urls=1_000)[0]
+    folder = stable_folder(spark, "live_walk", data_dir, version)
+    return frontier.live_walk(_t(spark, data_dir, "crawl_requests"), frontier.stored_answers(_t(spark, data_dir, "api_responses")), folder)[0]
+
+
+def polite_recrawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How four checks of every requested root document and list go when
+    unchanged bodies are kept and refused requests wait. The stored responses
+    of a URL answer its requests one after the other."""
+    scan = rs.repo_scan(_t(spark, data_dir, "crawl_requests"))
+    roots = scan.select(F.col("root_url").alias("url"))
+    lists = rs.endpoint_urls(scan).select("url")
+    ask = recrawl.answers_in_turn(_t(spark, data_dir, "api_responses"))
+    return recrawl.recrawl(roots.unionByName(lists), ask, start=dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc))
+
+
 # ------------------------------------------------------- upkeep and comparison
 
 def profile_api_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -637,9 +668,11 @@ def benchmark_against_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated versions of every repository's record, written."""
-    return _write(spark, "repo_history", upkeep.repo_history(
-        *[_t(spark, data_dir, n) for n in ("repos", "crawl_requests", "api_responses")]), "history")
+    """Dated versions of every repository's record, written once for the same
+    reads."""
+    tables = ("repos", "crawl_requests", "api_responses")
+    version = input_version(spark, *[f"{data_dir}/{t}.parquet" for t in tables])
+    return store_once(upkeep.repo_history(*[_t(spark, data_dir, n) for n in tables]), stable_folder(spark, "repo_history", data_dir, version))
 
 
 def plan_next_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -657,3 +690,33 @@ def issue_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 def actor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's newcomers stay active."""
     return upkeep.actor_retention(_t(spark, data_dir, "repo_events"))
+
+
+def issue_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each opened issue with its first answer by someone else."""
+    return upkeep.issue_first_response(_t(spark, data_dir, "repo_events"))
+
+
+def deployment_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployment with the last push before it."""
+    return deploy.deployment_lead_time(_t(spark, data_dir, "deployments"), _t(spark, data_dir, "repo_events"))
+
+
+def release_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version tags ranked by version within their repository."""
+    return tg.release_order(_t(spark, data_dir, "tags"))
+
+
+def project_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival curves from creation to archiving, by type of owner."""
+    return survival.project_survival(_t(spark, data_dir, "repos"))
+
+
+def activity_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phases of steady activity of each repository."""
+    return phases.activity_phases(_t(spark, data_dir, "repo_events"))
+
+
+def central_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each repository is among people who work on several."""
+    return centrality.central_repositories(_t(spark, data_dir, "contributors"))

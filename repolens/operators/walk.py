@@ -27,10 +27,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolens.functions.json import preview_sql
+from repolens.functions.json import is_valid_json, preview_sql
 from repolens.functions.patterns import API_ROOT, is_followable
 from repolens.operators.flatten import NODE_COLUMNS, expand
 from repolens.session import store_once
+from repolens.sources.decode import typed
+from repolens.sources.tables import latest_by
 
 PATH_ROW_COLUMNS = ["repo_id", "ord", "path", "key", "dtype", "example_value",
                     "is_api_url", "is_template_url", "fetch_status", "error_message", "depth"]
@@ -190,13 +192,27 @@ def root_links(entries: DataFrame, api_root: str = API_ROOT) -> DataFrame:
     return cand.select("repo_id", F.col("key").alias("path"), F.col("t").alias("url"))
 
 
+def stored_root_links(api_responses: DataFrame, scan: DataFrame, api_root: str = API_ROOT) -> DataFrame:
+    """:func:`root_links` of every requested repository, straight from the
+    stored responses: the links are read before the latest response of a URL
+    is chosen, so no body is shuffled."""
+    v = F.col("v")
+    roots = (api_responses.filter((F.col("page") == 1) & F.col("url").rlike(rf"^\Q{api_root}\Erepos/[^/]*/[^/]*$"))
+             .withColumn("v", F.when((F.col("status_code") == 200) & is_valid_json(F.col("body")), F.try_parse_json("body"))))
+    links = F.array(*[F.struct(F.lit(k).alias("path"), typed(v, f"$.{k}", "string").alias("url")) for k in LINK_KEYS])
+    followed = F.filter(F.when(F.schema_of_variant(v).startswith("OBJECT"), links), lambda x: is_followable(x["url"], api_root=api_root))
+    latest = latest_by(roots.select(F.col("url").alias("root_url"), "fetched_at", followed.alias("links")), "root_url", "fetched_at")
+    found = scan.select("repo_id", "root_url").join(latest, "root_url").select("repo_id", F.posexplode("links").alias("place", "link"))
+    return (found.groupBy("repo_id", "link.url").agg(F.min_by("link.path", "place").alias("path")).select("repo_id", "path", "url"))
+
+
 def expand_links(links: DataFrame, effective: DataFrame) -> DataFrame:
     """Success markers of depth-0 links, with the body's type and size."""
     nodes = links.select("repo_id", F.array().cast("array<int>").alias("ord"),
                          "path", "url", F.lit(0).alias("depth"))
     out = link_outcomes(nodes, effective).filter(F.col("ok"))
     body_type = F.col("body_type")
-    n_children = (F.when(body_type == "dict", F.size(F.from_json("body", "map<string,string>")))
+    n_children = (F.when(body_type == "dict", F.size(F.array_distinct(F.map_keys(F.from_json("body", "map<string,string>")))))
                   .when(body_type == "list", F.json_array_length("body"))
                   .otherwise(F.lit(0))).cast("bigint")
     return out.select(

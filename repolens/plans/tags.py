@@ -6,10 +6,11 @@ position. All measures are partial aggregates per repository.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.functions.patterns import PRERELEASE, SEMVER, STABLE, matches, version_part
+from repolens.operators.running import running_totals
 
 
 def classified_tags(tags: DataFrame) -> DataFrame:
@@ -53,6 +54,34 @@ def tag_latest_and_versions(tags: DataFrame) -> DataFrame:
     )
 
 
+def version_key(name: str) -> Column:
+    """A value that orders version tags as their versions; NULL for others.
+
+    Numbers of any length compare by digits without leading zeros: first by
+    how many there are, then as text. A prerelease comes before the plain
+    version and any other suffix after it; suffixes compare piece by piece,
+    numbers before words, and a longer one after its own beginning."""
+    digits = "ltrim('0', {})"
+    number = f"named_struct('size', length({digits}), 'digits', {digits})".format
+    whole = r"'(?s)^v?(\\d+)\\.(\\d+)\\.(\\d+)(.*)$'"
+    parts = [number(*[f"regexp_extract({name}, {whole}, {i})"] * 2) for i in (1, 2, 3)]
+    suffix = rf"regexp_replace(regexp_replace(regexp_extract({name}, {whole}, 4), '(?s)\\+.*', ''), '\\s+$', '')"
+    early = f"startswith(s, '-') OR s RLIKE '{PRERELEASE}'".replace("\\", "\\\\")
+    piece = f"IF(p RLIKE '^[0-9]+$', {number('p', 'p')}, named_struct('size', 2147483647, 'digits', p))"
+    tail = (f"transform(array({suffix}), s -> named_struct('kind', CASE WHEN s = '' THEN 1 WHEN {early} THEN 0 ELSE 2 END, "
+            f"'pieces', IF(s = '', array(), transform(split(regexp_replace(s, '^[-.]', ''), '[.]'), p -> {piece}))))[0]")
+    return F.expr(f"IF({name} RLIKE {whole}, named_struct('major', {parts[0]}, 'minor', {parts[1]}, 'patch', {parts[2]}, 'tail', {tail}), NULL)")
+
+
+def release_order(tags: DataFrame) -> DataFrame:
+    """Each version tag with its place among the repository's versions, from
+    the highest; tags of equal versions share a place."""
+    versions = tags.dropDuplicates(["repo_id", "pos"]).select("repo_id", "pos", "name", version_key("name").alias("version")).filter("version IS NOT NULL")
+    counts = running_totals(versions.groupBy("repo_id", "version").agg(F.count(F.lit(1)).alias("n")), ["repo_id"], [F.desc("version")], {"upto": "n"})
+    ranks = counts.select("repo_id", "version", (F.col("upto") - F.col("n") + 1).alias("version_rank"))
+    return versions.join(ranks, ["repo_id", "version"]).select("repo_id", "pos", "name", "version_rank")
+
+
 def tag_features(tags: DataFrame) -> DataFrame:
     """All eight tag features in one aggregate."""
     t = classified_tags(tags)

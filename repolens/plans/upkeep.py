@@ -3,9 +3,12 @@ tended: turnaround of issues and return of its people."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolens.functions.json import is_valid_json
 from repolens.functions.patterns import API_ROOT
 from repolens.plans.events import distinct_events
 from repolens.sources.decode import typed
@@ -14,6 +17,8 @@ from repolens.sources.tables import latest_by
 
 TRACKED = {"full_name": "string", "archived": "boolean", "stargazers_count": "bigint",
            "forks_count": "bigint", "open_issues_count": "bigint"}
+# URL of a repository's root document.
+ROOT_URL = rf"^\Q{API_ROOT}\Erepos/[^/]*/[^/]*$"
 
 
 def repo_history(repos: DataFrame, crawl_requests: DataFrame, api_responses: DataFrame) -> DataFrame:
@@ -21,11 +26,15 @@ def repo_history(repos: DataFrame, crawl_requests: DataFrame, api_responses: Dat
 
     Reads come from the snapshot and from every fetched root document; at
     equal times the snapshot wins. The window covers one repository's reads.
+    Fields are read before the join, so no body is shuffled.
     """
     roots = repo_scan(crawl_requests).select("repo_id", F.col("root_url").alias("url"))
-    fetched = api_responses.filter("page = 1 AND status_code = 200").join(roots, "url").withColumn("v", F.try_parse_json("body"))
-    fetched = fetched.filter(F.schema_of_variant("v").startswith("OBJECT")).select(
-        "repo_id", "fetched_at", F.lit(1).alias("rank"), *[typed(F.col("v"), f"$.{c}", kind).alias(c) for c, kind in TRACKED.items()])
+    documents = (api_responses.filter((F.col("page") == 1) & (F.col("status_code") == 200) & F.col("url").rlike(ROOT_URL))
+                 .filter(is_valid_json(F.col("body"))).withColumn("v", F.try_parse_json("body"))
+                 .filter(F.schema_of_variant("v").startswith("OBJECT")))
+    fetched = documents.select(
+        "url", "fetched_at", F.lit(1).alias("rank"), *[typed(F.col("v"), f"$.{c}", kind).alias(c) for c, kind in TRACKED.items()]
+    ).join(roots, "url").drop("url")
     reads = (repos.select("repo_id", "fetched_at", F.lit(0).alias("rank"), *TRACKED).unionByName(fetched)
              .groupBy("repo_id", "fetched_at").agg(F.min_by(F.struct(*TRACKED), "rank").alias("now")))
     order = Window.partitionBy("repo_id").orderBy("fetched_at")
@@ -40,11 +49,10 @@ def plan_next_crawl(events: DataFrame, repos: DataFrame, **lists: DataFrame) ->
     """Stored records and lists that events have outdated since they were
     fetched, with the URL to request. ``lists`` are tables by part name."""
     tables = {"root": repos, **lists}
-    seen = distinct_events(events).select("repo_id", "created_at")
-    for part, table in tables.items():
-        stored = table.groupBy("repo_id").agg(F.max("fetched_at").alias(part))
-        seen = seen.join(stored, "repo_id", "left")
-    counts = seen.groupBy("repo_id").agg(*[
+    times = reduce(DataFrame.unionByName, [t.groupBy("repo_id").agg(F.max("fetched_at").alias("at")).withColumn("part", F.lit(part))
+                                           for part, t in tables.items()])
+    stored = times.groupBy("repo_id").agg(*[F.max(F.when(F.col("part") == part, F.col("at"))).alias(part) for part in tables])
+    counts = distinct_events(events).select("repo_id", "created_at").join(stored, "repo_id", "left").groupBy("repo_id").agg(*[
         F.struct(F.lit(part).alias("part"), F.max(part).alias("stored_at"),
                  F.count_if(F.col(part).isNull() | (F.col("created_at") > F.col(part))).alias("n_new_events")).alias(part)
         for part in tables])
@@ -59,7 +67,8 @@ def issue_turnaround(events: DataFrame) -> DataFrame:
     for issues and for pull requests. One repository's items are few enough
     for an exact median."""
     v = F.try_parse_json("payload")
-    acts = distinct_events(events.filter(F.col("type").isin("IssuesEvent", "PullRequestEvent"))).select(
+    told = events.filter(F.col("type").isin("IssuesEvent", "PullRequestEvent") & is_valid_json(F.col("payload")))
+    acts = distinct_events(told).select(
         "repo_id", "type", typed(v, "$.number", "bigint").alias("number"), typed(v, "$.action", "string").alias("action"), "created_at")
     items = acts.filter("number IS NOT NULL").groupBy("repo_id", "type", "number").agg(
         F.expr("min(created_at) FILTER (WHERE action = 'opened')").alias("opened"),
@@ -71,6 +80,26 @@ def issue_turnaround(events: DataFrame) -> DataFrame:
         F.percentile("hours", F.lit(0.5)).alias("median_hours_to_close"))
 
 
+def issue_first_response(events: DataFrame) -> DataFrame:
+    """Each opened issue with its first comment by someone else.
+
+    Openings and comments only meet by issue, and only a minimum is kept.
+    Repeated deliveries change no minimum, so they need no dedup."""
+    v = F.try_parse_json("payload")
+    told = events.filter(F.col("type").isin("IssuesEvent", "IssueCommentEvent") & is_valid_json(F.col("payload"))).select(
+        "repo_id", "type", "actor_login", "created_at", "event_id", typed(v, "$.action", "string").alias("action"),
+        F.when(F.col("type") == "IssuesEvent", typed(v, "$.number", "bigint")).otherwise(typed(v, "$.issue.number", "bigint")).alias("number"))
+    told = told.filter("number IS NOT NULL")
+    issues = told.filter("type = 'IssuesEvent' AND action = 'opened'").groupBy("repo_id", "number").agg(
+        F.min(F.struct("created_at", "event_id", "actor_login")).alias("opening")).select(
+        "repo_id", "number", F.col("opening.created_at").alias("opened_at"), F.col("opening.actor_login").alias("author"))
+    answers = told.filter("type = 'IssueCommentEvent' AND action = 'created'").select("repo_id", "number", "actor_login", "created_at")
+    first = (issues.join(answers, ["repo_id", "number"]).filter("created_at >= opened_at AND NOT actor_login <=> author")
+             .groupBy("repo_id", "number").agg(F.min("created_at").alias("first_response_at")))
+    hours = (F.unix_micros("first_response_at") - F.unix_micros("opened_at")) / 3_600_000_000
+    return issues.join(first, ["repo_id", "number"], "left").select("repo_id", "number", "opened_at", "first_response_at", hours.alias("response_hours"))
+
+
 def actor_retention(events: DataFrame) -> DataFrame:
     """Per repository and month of first activity, how many newcomers are
     active in each later month."""
@@ -109,6 +138,18 @@ SELECT repo_id, type, count(*)::BIGINT AS n_items, count(opened)::BIGINT AS n_op
   median((epoch_us(closed) - epoch_us(opened)) / 3600000000.0) AS median_hours_to_close FROM c GROUP BY ALL
 """
 
+ISSUE_FIRST_RESPONSE_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM repo_events WHERE type IN ('IssuesEvent', 'IssueCommentEvent') AND json_valid(payload)),
+o AS (SELECT repo_id, (payload->>'$.number')::BIGINT AS number, arg_min(actor_login, (created_at, event_id)) AS author, min(created_at) AS opened_at
+  FROM e WHERE type = 'IssuesEvent' AND payload->>'$.action' = 'opened' AND json_type(payload, '$.number') IN ('BIGINT', 'UBIGINT') GROUP BY ALL),
+a AS (SELECT repo_id, (payload->>'$.issue.number')::BIGINT AS number, actor_login, created_at
+  FROM e WHERE type = 'IssueCommentEvent' AND payload->>'$.action' = 'created' AND json_type(payload, '$.issue.number') IN ('BIGINT', 'UBIGINT'))
+SELECT o.repo_id, o.number, opened_at, min(created_at) AS first_response_at,
+  (epoch_us(min(created_at)) - epoch_us(opened_at)) / 3600000000.0 AS response_hours
+FROM o LEFT JOIN a ON a.repo_id = o.repo_id AND a.number = o.number AND created_at >= opened_at AND actor_login IS DISTINCT FROM author
+GROUP BY o.repo_id, o.number, opened_at
+"""
+
 ACTOR_RETENTION_SQL = """
 WITH m AS (SELECT DISTINCT repo_id, actor_login, date_trunc('month', created_at)::DATE AS month FROM repo_events),
 f AS (SELECT *, min(month) OVER (PARTITION BY repo_id, actor_login) AS cohort_month FROM m),

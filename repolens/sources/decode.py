@@ -135,13 +135,15 @@ def decode_deployment_pages(scan: DataFrame, effective: DataFrame) -> DataFrame:
 
 def decode_language_maps(scan: DataFrame, effective: DataFrame) -> DataFrame:
     """One row per language key of the page-1 language object, with its
-    integer size (NULL when the value is not an integer)."""
+    integer size (NULL when the value is not an integer). Of a repeated key
+    the last value counts."""
     roots = successful_roots(scan, effective).select(
         "repo_id", F.concat(F.col("root_url"), F.lit("/languages")).alias("url"))
     page1 = effective.filter((F.col("page") == 1) & (F.col("body_type") == "dict")) \
         .select("url", "body")
     j = roots.join(page1, "url")
-    kv = j.select("repo_id", F.explode(F.from_json("body", "map<string,variant>")).alias("language", "v"))
+    kv = j.withColumn("m", F.map_entries(F.from_json("body", "map<string,variant>"))).selectExpr(
+        "repo_id", "inline(transform(array_distinct(m.key), k -> named_struct('language', k, 'v', element_at(filter(m, e -> e.key = k), -1).value)))")
     size = F.when(F.schema_of_variant("v").isin(*_INTEGRAL), F.try_variant_get("v", "$", "bigint"))
     return kv.select("repo_id", "language", size.alias("code_size"))
 

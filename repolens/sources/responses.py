@@ -60,6 +60,13 @@ def effective_responses(api_responses: DataFrame) -> DataFrame:
     return with_validity(latest)
 
 
+def response_outcomes(api_responses: DataFrame) -> DataFrame:
+    """:func:`effective_responses` with NULL for every body: where only the
+    outcome matters, bodies are checked where they lie and never shuffled."""
+    checked = with_validity(api_responses.select(*RESPONSE_COLUMNS)).withColumn("body", F.lit(None).cast("string"))
+    return latest_by(checked, ["url", "page"], "fetched_at")
+
+
 def failure_type(status_code, error_type, valid):
     """Why a response is not usable: its own error type, else
     'JSONDecodeError' for a status-200 body that does not parse."""

@@ -33,6 +33,7 @@ from repolens.sources.tables import read_table
 from repolens.streaming import events as stream_events
 from repolens.streaming import io as stream_io
 from repolens.streaming import responses as stream_responses
+from repolens.streaming import sessions
 
 # Reference instant for every elapsed-time feature of the collected tables.
 AS_OF = "2026-07-01T00:00:00Z"
@@ -562,6 +563,24 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.unionByName(stream_events.open_windows(spark, f"{base}/checkpoint"))
 
 
+def stream_quiet_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each silence of 30 days, from the stream."""
+    base = _stream_folder(spark, "stream_quiet_alerts", data_dir, "repo_events")
+    src = stream_io.stream_table(spark, data_dir, "repo_events")
+    stream_io.run_append(sessions.quiet_alerts(src), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.schema(sessions.ALERTS_SCHEMA).parquet(f"{base}/out")
+
+
+def stream_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of activity: final ones as written by the stream, open ones from
+    its state."""
+    base = _stream_folder(spark, "stream_activity_bursts", data_dir, "repo_events")
+    src = stream_io.stream_table(spark, data_dir, "repo_events")
+    stream_io.run_append(sessions.activity_bursts(src), f"{base}/out", f"{base}/checkpoint")
+    final = spark.read.schema(sessions.BURSTS_SCHEMA).parquet(f"{base}/out")
+    return final.unionByName(sessions.open_bursts(spark, f"{base}/checkpoint"))
+
+
 def stream_repo_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-repository event totals, from the stream."""
     return _stream_upserts(spark, data_dir, "stream_repo_event_counts", "repo_events",
@@ -720,3 +739,8 @@ def activity_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 def central_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each repository is among people who work on several."""
     return centrality.central_repositories(_t(spark, data_dir, "contributors"))
+
+
+def similar_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten repositories most like each one in all health indicators."""
+    return indicators.similar_repositories(store(repo_feature_table(spark, data_dir), "features"))

@@ -66,7 +66,8 @@ def grams_of(text: str | None) -> tuple[np.ndarray, int]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts ``(lang, gram, n)`` of the texts in one task."""
+    """Partial counts ``(lang, gram, n)`` of the texts in one task, which holds
+    back a bounded number of sequences over all languages."""
     held: dict[str, list[np.ndarray]] = defaultdict(list)
     size: dict[str, int] = defaultdict(int)
 
@@ -80,8 +81,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams, _ = grams_of(text.as_py())
             held[lang].append(grams)
             size[lang] += len(grams)
-            if size[lang] > COUNTED_AT_ONCE:
-                yield counts(lang)
+            if sum(size.values()) > COUNTED_AT_ONCE:
+                yield counts(max(size, key=size.get))
     yield from map(counts, list(held))
 
 

@@ -99,8 +99,9 @@ def fingerprint_links(prints: DataFrame, crowded: int = 16) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, keys: list[str], text: str = "text", id_column: str = "doc_id",
                     shingle_words: int = 3) -> DataFrame:
-    """One row per document: ``keys``, ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest id reachable over links.
+    """One row per document: ``keys``, ``fingerprint`` (16 hex digits),
+    ``component_id``, the smallest id reachable over links, and
+    ``component_fingerprint``, a fingerprint that tells components apart.
 
     ``keys`` are columns of ``docs`` to carry along. Texts without words,
     empty or NULL, have fingerprint zero and link like any other. Repeated
@@ -114,6 +115,6 @@ def near_duplicates(docs: DataFrame, keys: list[str], text: str = "text", id_col
     placed = (prints.join(found, prints["fp"] == found["node"], "left")
               .select("fp", "id", F.coalesce("component", "fp").alias("component")))
     lowest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
-    groups = store(placed.join(lowest, "component").select("fp", "component_id"), "simhash_groups")
-    return rows.join(groups, "fp").select(
-        "keys.*", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    groups = store(placed.join(lowest, "component").select("fp", "component_id", "component"), "simhash_groups")
+    digits = [F.lower(F.lpad(F.hex(c), 16, "0")).alias(name) for c, name in (("fp", "fingerprint"), ("component", "component_fingerprint"))]
+    return rows.join(groups, "fp").select("keys.*", digits[0], "component_id", digits[1])

@@ -50,7 +50,8 @@ def test_near_duplicates_match_brute_force(corpus, corpus_rows, nothing):
     for r, p in zip(corpus_rows, prints):
         if r[0] is not None:
             low[label[p]] = min(low.get(label[p], r[0]), r[0])
-    expected = [(r[0], f"{p:016x}", low.get(label[p])) for r, p in zip(corpus_rows, prints)]
+    first = {c: min((p for p in prints if label[p] == c), key=lambda p: p - (p >> 63 << 64)) for c in label.values()}
+    expected = [(r[0], f"{p:016x}", low.get(label[p]), f"{first[label[p]]:016x}") for r, p in zip(corpus_rows, prints)]
     assert bag(simhash.near_duplicates(corpus, ["doc_id"]).collect()) == bag(expected)
     assert simhash.near_duplicates(nothing, ["doc_id"]).count() == 0
 

@@ -31,9 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the document with the smallest id of each near-duplicate group,
     once even if its row is repeated. NULL ids come last."""
     groups = simhash.near_duplicates(_with_key(docs), ["doc_id", "document key"])
-    kept = store(groups.groupBy("component_id", F.expr("IF(component_id IS NULL, fingerprint, NULL)").alias("unnamed"))
-                 .agg(F.expr("min(struct(doc_id IS NULL AS last, doc_id, `document key`))").alias("first"))
-                 .select("first.document key"), "kept_documents")
+    kept = store(groups.groupBy("component_fingerprint").agg(
+        F.expr("min(struct(doc_id IS NULL AS last, doc_id, `document key`))").alias("first")).select("first.document key"), "kept_documents")
     return (_with_key(docs).join(kept, "document key")
             .withColumn("document repeat", F.expr("row_number() OVER (PARTITION BY `document key` ORDER BY doc_id)"))
             .filter("`document repeat` = 1").select(*docs.columns))

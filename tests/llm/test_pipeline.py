@@ -8,6 +8,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from repolens.llm.simhash import fingerprint_of
+
+BITS = [1 << i for i in range(64)]
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +55,14 @@ def test_each_stage_takes_effect(spark, docs, folder, corpus_rows):
 
     shards = Counter(r.shard for r in stages["sharding"](spark, docs, folder).collect())
     assert sum(shards.values()) == len(corpus_rows)
+
+
+def test_near_copies_without_ids_leave_one(spark, folder):
+    """Two made-up texts whose fingerprints differ in a bit or two."""
+    text = " ".join(f"w{i * 7919 % 10007 * i % 9973}" for i in range(3_000))
+    near = f"{text} x x x"
+    prints = {fingerprint_of(t.encode(), 3) for t in (text, near)}
+    assert len(prints) == 2 and (min(prints) ^ max(prints)) % 2 ** 64 in {a | b for a in BITS for b in BITS}
+    docs = spark.createDataFrame([(None, text), (None, near), (None, "something else entirely")], "doc_id bigint, text string")
+    kept = {r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect()}
+    assert len(kept) == 2 and "something else entirely" in kept

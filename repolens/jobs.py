@@ -55,6 +55,11 @@ def bot_contribution_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return contrib.bot_contribution_share(_t(spark, data_dir, "contributors"))
 
 
+def key_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, how few people made half of all contributions."""
+    return contrib.key_people(_t(spark, data_dir, "contributors"))
+
+
 def language_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository language with its role and kind."""
     return lang.attach_language_groups(_t(spark, data_dir, "repo_languages"),
@@ -648,10 +653,12 @@ def live_walk(spark: SparkSession, data_dir: str, **fetching) -> DataFrame:
     with the round and outcome of each. Stored responses answer the requests,
     or the API itself if ``fetching`` names a transport, token or pauses.
 
-    The crawl is kept for these inputs; a rerun goes on where it stopped."""
+    The crawl is kept for these inputs and request parameters; a rerun goes on
+    where it stopped."""
     version = input_version(spark, *[f"{data_dir}/{t}.parquet" for t in ("crawl_requests", "api_responses")])
     if fetching:
-        folder = stable_folder(spark, "live_walk", data_dir, version, "live")
+        asked = [f"{name}={value}" for name, value in sorted((fetching.get("parameters") or {}).items())]
+        folder = stable_folder(spark, "live_walk", data_dir, version, "live", *asked)
         return frontier.live_walk(_t(spark, data_dir, "crawl_requests"), lambda urls: http.fetch_live(urls, **fetching), folder,
                                   batch_urls=1_000)[0]
     folder = stable_folder(spark, "live_walk", data_dir, version)

@@ -112,3 +112,32 @@ SELECT repo_id, count(*)::BIGINT AS num_contributors,
     AS anonymous_contribution_share
 FROM c GROUP BY repo_id
 """
+
+
+def key_people(contributors: DataFrame) -> DataFrame:
+    """Per repository, the smallest number of people who made at least half
+    of all contributions, and the share they made. The fewer they are, the
+    sooner a project stops when someone leaves.
+
+    Bots are left out, and so are repositories that have nobody else. Without
+    contributions nobody is key and the share is NULL. As equal people are
+    interchangeable, a window over distinct values is enough."""
+    hist = contributor_histogram(contributors.filter("NOT user_type <=> 'Bot'"))
+    by_repo = Window.partitionBy("repo_id")
+    upto = by_repo.orderBy(F.desc("x")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = hist.withColumn("s", F.sum(F.expr("c * x")).over(by_repo)).withColumn("left", F.expr("s + 2 * c * x") - 2 * F.sum(F.expr("c * x")).over(upto))
+    key = left.withColumn("key", F.expr("IF(left > 0, least(c, (left + 2 * x - 1) DIV (2 * x)), 0)"))
+    return key.groupBy("repo_id").agg(
+        F.sum("c").alias("n_people"), F.sum("key").alias("n_key_people"),
+        F.expr("IF(max(s) > 0, sum(key * x) / CAST(max(s) AS DOUBLE), NULL)").alias("key_share"))
+
+
+# Reference SQL (DuckDB) for key_people over a ``contributors`` view.
+KEY_PEOPLE_SQL = """
+WITH c AS (SELECT DISTINCT ON (repo_id, pos) repo_id, pos, COALESCE(contributions, 0) AS x
+           FROM contributors WHERE user_type IS DISTINCT FROM 'Bot'),
+r AS (SELECT *, sum(x) OVER (PARTITION BY repo_id) AS s, sum(x) OVER (PARTITION BY repo_id ORDER BY x DESC, pos) - x AS before FROM c)
+SELECT repo_id, count(*)::BIGINT AS n_people, count(*) FILTER (WHERE 2 * before < s)::BIGINT AS n_key_people,
+  sum(x) FILTER (WHERE 2 * before < s) / nullif(any_value(s), 0)::DOUBLE AS key_share
+FROM r GROUP BY repo_id
+"""

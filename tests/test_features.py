@@ -12,6 +12,7 @@ from tests.compare import assert_same
 CASES = [
     ("contributor_features", contributors.CONTRIBUTOR_FEATURES_SQL, ["repo_id"]),
     ("bot_contribution_share", contributors.BOT_CONTRIBUTION_SHARE_SQL, ["repo_id"]),
+    ("key_people", contributors.KEY_PEOPLE_SQL, ["repo_id"]),
     ("language_groups", languages.LANGUAGE_GROUPS_SQL, ["repo_id", "language"]),
     ("language_mix_features", languages.LANGUAGE_MIX_FEATURES_SQL, ["repo_id"]),
     ("language_group_ratios", languages.LANGUAGE_GROUP_RATIOS_SQL, ["repo_id"]),

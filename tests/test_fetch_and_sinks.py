@@ -3,13 +3,14 @@ resumable walk."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from repolens import jobs
-from repolens.sources.http import fetch_live
+from repolens.sources.http import fetch_live, with_parameters
 
 API = "https://api.codehub.example"
 
@@ -39,6 +40,21 @@ def test_fetch_live_records_every_outcome(spark):
     assert all("made-up-token" not in str(r) for r in rows.values())
 
 
+def echo_transport(url, headers, timeout):
+    # a made-up list that shows the request; its first page is full
+    return 200, json.dumps([url] * (2 if "page=1" in url.split("&") else 1))
+
+
+def test_requests_carry_parameters_on_every_page(spark):
+    urls = spark.createDataFrame([(f"{API}/issues?state=open&q=a%20b",), ("https://[broken",)], "url string")
+    rows = fetch_live(urls, echo_transport, partitions=1, pause_seconds=0, per_page=2, parameters={"state": "all"}).collect()
+    asked = {(r.url, r.page): json.loads(r.body)[0] for r in rows}
+    assert asked == {(u, n): f"{start}state=all&per_page=2&page={n}" for n in (1, 2) for u, start in (
+        (f"{API}/issues?state=open&q=a%20b", f"{API}/issues?q=a+b&"), ("https://[broken", "https://[broken?"))}
+    assert with_parameters(f"{API}/x?a=1#top", {}) == f"{API}/x?a=1#top"
+    assert with_parameters(f"{API}/x", {"label": ["a", "b&c"]}) == f"{API}/x?label=a&label=b%26c"
+
+
 def test_export_pruned_keeps_pre_filter_index(spark, sf0001):
     out = jobs.export_pruned(spark, sf0001)
     walk = jobs.walk_documents(spark, sf0001)

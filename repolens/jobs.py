@@ -713,6 +713,11 @@ def issue_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.issue_turnaround(_t(spark, data_dir, "repo_events"))
 
 
+def star_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a repository got far more stars than usual."""
+    return activity.star_surges(_t(spark, data_dir, "repo_events"))
+
+
 def actor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's newcomers stay active."""
     return upkeep.actor_retention(_t(spark, data_dir, "repo_events"))

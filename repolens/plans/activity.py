@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.plans.events import distinct_events
@@ -42,7 +42,43 @@ def language_ecosystem_summary(languages: DataFrame, repos: DataFrame) -> DataFr
         F.avg(F.col("archived").cast("double")).alias("archived_share"))
 
 
+def star_surges(events: DataFrame, least: int = 3, spread: float = 3.0, days: int = 28) -> DataFrame:
+    """UTC days on which a repository got far more stars than usual: at least
+    ``least``, and above the daily mean of the ``days`` before by more than
+    ``spread`` times its square root, which is how much rare events vary.
+
+    ``n_single_use`` counts stars of accounts with no other event in the whole
+    log. Many of them suggest that stars were bought, so that popularity says
+    little. A surge of other accounts rather follows a release or a mention.
+
+    Stars are counted by day first: the window has a row for each day of a
+    repository, however many stars it got. Single-use accounts come from one
+    partial aggregate per account and carry their day along, so that events
+    never join on accounts."""
+    ev = distinct_events(events).select("repo_id", "actor_login", "type", F.to_date("created_at").alias("day"))
+    stars = ev.filter("type = 'WatchEvent'").groupBy("repo_id", "day").agg(F.count(F.lit(1)).alias("n_stars"))
+    before = Window.partitionBy("repo_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    usual = stars.withColumn("usual_stars", F.coalesce(F.sum("n_stars").over(before), F.lit(0)) / F.lit(float(days)))
+    surges = usual.filter((F.col("n_stars") >= least) & (F.col("n_stars") > F.col("usual_stars") + spread * F.sqrt("usual_stars")))
+    single = (ev.filter("actor_login IS NOT NULL").groupBy("actor_login")
+              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("repo_id", "day", "type")).alias("only"))
+              .filter("n = 1 AND only.type = 'WatchEvent'").groupBy("only.repo_id", "only.day").agg(F.count(F.lit(1)).alias("n_single_use")))
+    return surges.join(single, ["repo_id", "day"], "left").select(
+        "repo_id", "day", "n_stars", "usual_stars", F.coalesce("n_single_use", F.lit(0)).alias("n_single_use"))
+
+
 # Reference SQL (DuckDB) over the tables.
+STAR_SURGES_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) repo_id, actor_login, type, created_at::DATE AS day FROM repo_events),
+a AS (SELECT *, count(*) OVER (PARTITION BY actor_login) = 1 AND actor_login IS NOT NULL AS single FROM e),
+s AS (SELECT repo_id, day, count(*)::BIGINT AS n_stars, count(*) FILTER (WHERE single)::BIGINT AS n_single_use
+      FROM a WHERE type = 'WatchEvent' GROUP BY ALL),
+u AS (SELECT s.*, (SELECT coalesce(sum(p.n_stars), 0) FROM s p WHERE p.repo_id = s.repo_id AND p.day < s.day AND p.day >= s.day - 28) / 28.0::DOUBLE
+      AS usual_stars FROM s)
+SELECT repo_id, day, n_stars, usual_stars, n_single_use FROM u
+WHERE n_stars >= 3 AND n_stars > usual_stars + 3 * sqrt(usual_stars)
+"""
+
 DAILY_EVENT_ACTIVITY_SQL = """
 WITH e AS (SELECT DISTINCT ON (event_id) * FROM repo_events)
 SELECT repo_id, CAST(created_at AS DATE) AS day, count(*)::BIGINT AS n_events,

@@ -13,7 +13,7 @@ import pytest
 
 from repolens import jobs
 from repolens.operators.centrality import central_repositories
-from repolens.plans import deployments, phases, survival, tags, upkeep
+from repolens.plans import activity, deployments, phases, survival, tags, upkeep
 from tests.compare import assert_same
 
 CASES = [
@@ -130,3 +130,22 @@ def test_centrality_equals_a_small_matrix(spark, sf001):
     assert [found[r].n_accounts for r in repos] == list(member.sum(axis=1)) and exact.max() > 1.2 / len(repos)
     none = jobs._t(spark, sf001, "contributors").limit(0)
     assert central_repositories(none).isEmpty()
+
+
+def test_star_surges_tell_single_use_accounts(spark):
+    """Made-up stars: three a day are usual for one repository, not for
+    the other; two of its sudden stars come from accounts seen nowhere else."""
+    start, rows = dt.datetime(2026, 1, 1, 12), []
+    for day in range(40):
+        rows += [(1, f"fan{day}_{i}", "WatchEvent", start + dt.timedelta(days=day)) for i in range(3)]
+    rows += [(1, f"fan{day}_{i}", "PushEvent", start) for day in range(40) for i in range(3)]
+    sudden = start + dt.timedelta(days=35)
+    rows += [(2, who, "WatchEvent", sudden) for who in ("new1", "new2", "fan1_1", None)] + [(2, "new3", "PushEvent", sudden)]
+    rows = [(str(i), *r) for i, r in enumerate(rows)]
+    events = spark.createDataFrame(rows + rows[-5:], "event_id string, repo_id bigint, actor_login string, type string, created_at timestamp")
+    found = {(r.repo_id, r.day): r for r in activity.star_surges(events).collect()}
+    # The first days of the steady repository are new to it, too.
+    assert all(repo == 2 or day < dt.date(2026, 1, 29) for repo, day in found)
+    surge = found[2, sudden.date()]
+    assert (surge.n_stars, surge.usual_stars, surge.n_single_use) == (4, 0.0, 2)
+    assert activity.star_surges(events.limit(0)).count() == 0

@@ -38,6 +38,7 @@ CASES = [
     ("upsert_contributor_lists", R + snapshot.UPSERT_CONTRIBUTOR_LISTS_SQL, ["repo_id", "pos"]),
     ("daily_event_activity", activity.DAILY_EVENT_ACTIVITY_SQL, ["repo_id", "day"]),
     ("contributor_reach", activity.CONTRIBUTOR_REACH_SQL, ["contributor_id"]),
+    ("star_surges", activity.STAR_SURGES_SQL, ["repo_id", "day"]),
     ("language_ecosystem_summary", activity.LANGUAGE_ECOSYSTEM_SUMMARY_SQL, ["language"]),
 ]
 

@@ -54,15 +54,16 @@ def star_surges(events: DataFrame, least: int = 3, spread: float = 3.0, days: in
     Stars are counted by day first: the window has a row for each day of a
     repository, however many stars it got. Single-use accounts come from one
     partial aggregate per account and carry their day along, so that events
-    never join on accounts."""
-    ev = distinct_events(events).select("repo_id", "actor_login", "type", F.to_date("created_at").alias("day"))
-    stars = ev.filter("type = 'WatchEvent'").groupBy("repo_id", "day").agg(F.count(F.lit(1)).alias("n_stars"))
+    never join on accounts. Copies of an event leave both ids of an account's
+    events equal, so only stars need a dedup."""
+    ev = events.select("event_id", "repo_id", "actor_login", "type", F.to_date("created_at").alias("day"))
+    stars = distinct_events(ev.filter("type = 'WatchEvent'")).groupBy("repo_id", "day").agg(F.count(F.lit(1)).alias("n_stars"))
     before = Window.partitionBy("repo_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     usual = stars.withColumn("usual_stars", F.coalesce(F.sum("n_stars").over(before), F.lit(0)) / F.lit(float(days)))
     surges = usual.filter((F.col("n_stars") >= least) & (F.col("n_stars") > F.col("usual_stars") + spread * F.sqrt("usual_stars")))
     single = (ev.filter("actor_login IS NOT NULL").groupBy("actor_login")
-              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("repo_id", "day", "type")).alias("only"))
-              .filter("n = 1 AND only.type = 'WatchEvent'").groupBy("only.repo_id", "only.day").agg(F.count(F.lit(1)).alias("n_single_use")))
+              .agg(F.min(F.struct("event_id", "repo_id", "day", "type")).alias("only"), F.max("event_id").alias("last"))
+              .filter("only.event_id = last AND only.type = 'WatchEvent'").groupBy("only.repo_id", "only.day").agg(F.count(F.lit(1)).alias("n_single_use")))
     return surges.join(single, ["repo_id", "day"], "left").select(
         "repo_id", "day", "n_stars", "usual_stars", F.coalesce("n_single_use", F.lit(0)).alias("n_single_use"))
 

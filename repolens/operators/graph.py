@@ -1,12 +1,16 @@
 """Repository graphs linked by shared human contributor accounts.
 
 The graph is kept bipartite (repository - account) throughout. Repository
-pairs are only formed where they are needed, and never as all pairs of a
-popular account's repositories: see :func:`shared_contributor_pairs`.
+pairs are only formed where they are needed, and never shuffled: see
+:func:`shared_contributor_pairs`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,64 +26,73 @@ def human_memberships(contributors: DataFrame) -> DataFrame:
                 .select("repo_id", "contributor_id").distinct())
 
 
-def _pairs_of(arr: str) -> F.Column:
-    """All (h1, h2) with h1 before h2 in a sorted array column."""
-    return F.expr(
-        f"flatten(transform(sequence(1, size({arr})), i -> "
-        f"transform(slice({arr}, i + 1, size({arr})), h -> named_struct('h1', element_at({arr}, i), 'h2', h))))")
-
-
-def _light_pairs(light: DataFrame) -> DataFrame:
-    """``(repo_a, repo_b, n_light)`` from accounts of bounded degree."""
-    a, b = light.alias("a"), light.alias("b")
-    return (a.join(b, "contributor_id")
-            .filter(F.col("a.repo_id") < F.col("b.repo_id"))
-            .groupBy(F.col("a.repo_id").alias("repo_a"), F.col("b.repo_id").alias("repo_b"))
-            .agg(F.count(F.lit(1)).alias("n_light")))
+def _counted(min_shared: int, max_light_degree: int, at_once: int = 1 << 20):
+    """Counts the accounts shared by repositories of two blocks, or within one,
+    for some repositories of the first block at a time."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        block, other, repo, account = (rows[c].to_numpy() for c in ("block", "other", "repo_id", "contributor_id"))
+        first, last = block <= other, block >= other
+        if not (first.any() and last.any()):
+            return
+        account = np.unique(account, return_inverse=True)[1]
+        near, row = np.unique(repo[first], return_inverse=True)
+        far, col = np.unique(repo[last], return_inverse=True)
+        # The second block by account: how many repositories, and which.
+        degree = np.bincount(account[last], minlength=account.max() + 1)
+        start = np.cumsum(degree) - degree
+        col = col[np.argsort(account[last], kind="stable")]
+        # Sparse rows would make the matrix large and slow.
+        heavy = (degree > max_light_degree) & (degree * 16 > len(far))
+        popular = np.flatnonzero(heavy)
+        dense = np.zeros((len(popular), len(far)), "float32")
+        for i, a in enumerate(popular):
+            dense[i, col[start[a]:start[a] + degree[a]]] = 1
+        order = np.argsort(row, kind="stable")
+        row, account = row[order], account[first][order]
+        listed = np.where(heavy[account], 0, degree[account])
+        # Bounds both the counters and the listed places of a step.
+        ends = np.searchsorted(row, np.arange(len(near)), "right")
+        steps = (np.cumsum(listed)[ends - 1] + np.arange(len(near)) * len(far)) // at_once
+        for low, high in zip(*(np.searchsorted(steps, np.unique(steps), side) for side in ("left", "right"))):
+            part = slice(ends[low - 1] if low else 0, ends[high - 1])
+            r, a, n = row[part] - low, account[part], listed[part]
+            place = np.arange(n.sum()) + np.repeat(start[a] - np.cumsum(n) + n, n)
+            shared = np.bincount(np.repeat(r * len(far), n) + col[place], minlength=(high - low) * len(far))
+            if len(popular):
+                held = np.zeros((high - low, len(popular)), "float32")
+                held[r[heavy[a]], np.searchsorted(popular, a[heavy[a]])] = 1
+                shared += (held @ dense).ravel().astype("int64")
+            found = np.flatnonzero(shared >= min_shared)
+            x, y = near[low + found // len(far)], far[found % len(far)]
+            once = (x < y) | (block[0] != other[0])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(v[once]) for v in (np.minimum(x, y), np.maximum(x, y), shared[found])], ["repo_a", "repo_b", "n_shared"])
+    return count
 
 
 def shared_contributor_pairs(contributors: DataFrame, min_shared: int = 2,
-                             max_light_degree: int = 1000) -> DataFrame:
+                             max_light_degree: int = 1000, block_rows: int = 2_000_000) -> DataFrame:
     """Pairs ``repo_a < repo_b`` sharing at least ``min_shared`` human accounts.
 
-    Accounts in at most ``max_light_degree`` repositories (*light*) form
-    candidate pairs by a self-join, at most that degree squared per account.
-    Popular (*heavy*) accounts never do: each repository keeps the sorted
-    array of its heavy accounts, bounded by edges / max_light_degree, and
-    shared heavy accounts are counted by intersecting two arrays. Pairs that
-    share no light account but at least two heavy ones are found by grouping
-    repositories on each pair of heavy accounts they hold; every pair formed
-    there is a result pair. The answer is exact.
+    Pairs can be far more than memberships, so only memberships are shuffled:
+    repositories are dealt into blocks, and each two blocks meet in one task,
+    which counts and returns their pairs. There are 16 blocks, more only where
+    one would exceed ``block_rows`` memberships; that bounds a task's memory.
+    There, accounts in at most ``max_light_degree`` repositories of a block, or
+    in few of its repositories, are counted from lists of their repositories,
+    popular ones by a matrix product. The answer is exact.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
-    acc = human_memberships(contributors)
-    degree = acc.groupBy("contributor_id").agg(F.count(F.lit(1)).alias("deg"))
-    acc = store(acc.join(degree, "contributor_id"), "memberships")
-    light = acc.filter(F.col("deg") <= max_light_degree).select("repo_id", "contributor_id")
-    heavy = acc.filter(F.col("deg") > max_light_degree).select("repo_id", "contributor_id")
-    light_pairs = _light_pairs(light)
-
-    hsets = heavy.groupBy("repo_id").agg(F.array_sort(F.collect_list("contributor_id")).alias("hs"))
-    ha = hsets.select(F.col("repo_id").alias("repo_a"), F.col("hs").alias("hs_a"))
-    hb = hsets.select(F.col("repo_id").alias("repo_b"), F.col("hs").alias("hs_b"))
-    both = F.coalesce(F.size(F.array_intersect("hs_a", "hs_b")), F.lit(0))
-
-    via_light = (light_pairs.join(ha, "repo_a", "left").join(hb, "repo_b", "left")
-                 .select("repo_a", "repo_b", (F.col("n_light") + both).alias("n_shared")))
-
-    hp = hsets.select("repo_id", F.explode(_pairs_of("hs")).alias("p"))
-    pa = hp.select(F.col("repo_id").alias("repo_a"), "p")
-    pb = hp.select(F.col("repo_id").alias("repo_b"), "p")
-    via_heavy = (pa.join(pb, "p").filter(F.col("repo_a") < F.col("repo_b"))
-                 .select("repo_a", "repo_b").distinct()
-                 .join(light_pairs.select("repo_a", "repo_b"), ["repo_a", "repo_b"], "left_anti")
-                 .join(ha, "repo_a").join(hb, "repo_b")
-                 .select("repo_a", "repo_b", both.alias("n_shared")))
-
-    return (via_light.unionByName(via_heavy)
-            .filter(F.col("n_shared") >= min_shared)
-            .select("repo_a", "repo_b", F.col("n_shared").cast("bigint")))
+    members = store(human_memberships(contributors).filter("repo_id IS NOT NULL"), "memberships")
+    blocks = max(16, -(-members.count() // block_rows))
+    met = (members.withColumn("block", F.expr(f"pmod(xxhash64(repo_id), {blocks})"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+           .selectExpr("greatest(block, other) * (greatest(block, other) + 1) div 2 + least(block, other) AS meeting",
+                       "block", "other", "repo_id", "contributor_id"))
+    return (met.repartition(blocks * (blocks + 1) // 2, "meeting").groupBy("meeting")
+            .applyInArrow(_counted(min_shared, max_light_degree), "repo_a bigint, repo_b bigint, n_shared bigint"))
 
 
 def contributor_repo_components(contributors: DataFrame) -> DataFrame:

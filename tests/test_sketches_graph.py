@@ -86,6 +86,19 @@ def test_shared_pairs_light_and_heavy_paths_agree(spark, sf001):
         assert_same(df, SHARED_CONTRIBUTOR_PAIRS_SQL, sf001, ["repo_a", "repo_b"])
 
 
+def test_shared_pairs_shuffle_memberships_only(spark):
+    # made-up accounts: 1 to 3 are in all seven repositories, 10 to 16 in one each
+    rows = [(repo, pos, account, "User") for repo in range(7) for pos, account in enumerate((1, 2, 3, 10 + repo))]
+    c = spark.createDataFrame(rows + rows[:5] + [(None, 0, 1, "User"), (None, 1, 2, "User")],
+                              "repo_id bigint, pos int, contributor_id bigint, user_type string")
+    for degree, block_rows in ((1000, 2_000_000), (1, 1)):
+        df = graph.shared_contributor_pairs(c, max_light_degree=degree, block_rows=block_rows)
+        assert sorted(map(tuple, df.collect())) == [(a, b, 3) for a in range(7) for b in range(a + 1, 7)]
+    plan = graph.shared_contributor_pairs(c)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and not any("repo_a" in line for line in exchanges)
+
+
 def test_components_match_transitive_closure(spark, sf001):
     df = jobs.contributor_repo_components(spark, sf001)
     assert_same(df, CONTRIBUTOR_REPO_COMPONENTS_SQL, sf001, ["repo_id"])

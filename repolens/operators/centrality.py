@@ -16,14 +16,16 @@ def central_repositories(contributors: DataFrame, jump: float = 0.15, tolerance:
     account's repositories, or jumps anywhere with probability ``jump``. Only
     accounts with several repositories lead elsewhere, so only their links are
     passed along; steps back to the same repository are solved for directly.
-    Sums per account and per repository are partial aggregates. Steps repeat
+    Sums per account and per repository are partial aggregates. The joins
+    merge: a broadcast in each step would send every value through the driver
+    again and again. Steps repeat
     until no value moves by more than ``tolerance`` of itself."""
     seats = store(contributors.filter("user_type = 'User' AND contributor_id IS NOT NULL AND repo_id IS NOT NULL")
                   .select("repo_id", F.col("contributor_id").alias("account")).distinct(), "centrality_seats")
     sizes = seats.groupBy("repo_id").agg(F.count(F.lit(1)).alias("n_accounts"))
     reach = seats.groupBy("account").agg(F.count(F.lit(1)).alias("n_repos"))
     n = sizes.count()
-    weighed = seats.join(reach, "account").join(sizes, "repo_id").withColumn("back", F.lit(1.0) / F.col("n_repos"))
+    weighed = seats.join(reach.hint("merge"), "account").join(sizes.hint("merge"), "repo_id").withColumn("back", F.lit(1.0) / F.col("n_repos"))
     links = store(weighed.filter("n_repos > 1").select("repo_id", "account", "back", (F.lit(1.0) / F.col("n_accounts")).alias("out")), "centrality_links")
     # The chance to step from a repository to itself, in all and over shared accounts.
     stays = weighed.groupBy("repo_id", "n_accounts").agg(
@@ -31,11 +33,11 @@ def central_repositories(contributors: DataFrame, jump: float = 0.15, tolerance:
     values = store(stays.withColumn("x", F.lit(1.0) / max(n, 1)).withColumn("moved", F.lit(0.0)), "centrality_values")
 
     def step(values: DataFrame) -> DataFrame:
-        met = links.join(values.select("repo_id", "x"), "repo_id").groupBy("account").agg(F.sum(F.col("x") * F.col("out")).alias("met"))
-        flows = links.join(met, "account").groupBy("repo_id").agg(F.sum(F.col("met") * F.col("back")).alias("flow"))
+        met = links.join(values.select("repo_id", "x").hint("merge"), "repo_id").groupBy("account").agg(F.sum(F.col("x") * F.col("out")).alias("met"))
+        flows = links.join(met.hint("merge"), "account").groupBy("repo_id").agg(F.sum(F.col("met") * F.col("back")).alias("flow"))
         others = F.coalesce("flow", F.lit(0.0)) - F.col("shared") * F.col("x")
         new = (F.lit(jump / max(n, 1)) + (1 - jump) * others) / (1 - (1 - jump) * F.col("stay"))
-        return values.join(flows, "repo_id", "left").withColumn("new", new).select(
+        return values.join(flows.hint("merge"), "repo_id", "left").withColumn("new", new).select(
             "repo_id", "n_accounts", "stay", "shared", F.col("new").alias("x"), F.abs(F.col("new") / F.col("x") - 1).alias("moved"))
     while not links.isEmpty():
         for _ in range(steps_at_once):

@@ -11,7 +11,8 @@ import re
 import numpy as np
 import pytest
 
-from repolens import jobs
+from repolens import jobs, session
+from repolens.operators import centrality
 from repolens.operators.centrality import central_repositories
 from repolens.plans import activity, deployments, phases, survival, tags, upkeep
 from tests.compare import assert_same
@@ -132,6 +133,19 @@ def test_centrality_equals_a_small_matrix(spark, sf001):
     assert central_repositories(none).isEmpty()
 
 
+def test_centrality_steps_send_nothing_through_the_driver(spark, monkeypatch):
+    # made-up accounts: 1 works on two repositories, 2 on one
+    members = spark.createDataFrame([(1, 1, "User"), (2, 1, "User"), (2, 2, "User")], "repo_id long, contributor_id long, user_type string")
+    plans = []
+
+    def store(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return session.store(df, job)
+    monkeypatch.setattr(centrality, "store", store)
+    assert central_repositories(members).count() == 2
+    assert sum("SortMergeJoin" in plan for plan in plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_star_surges_tell_single_use_accounts(spark):
     """Made-up stars: three a day are usual for one repository, not for
     the other; two of its sudden stars come from accounts seen nowhere else."""

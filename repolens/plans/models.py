@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repolens.session import checkpoint_root
+
 # Never inputs: the label itself and the flag that implies it.
 EXCLUDED = {"repo_id", "archived", "disabled"}
 
@@ -37,6 +39,22 @@ def numeric_features(table: DataFrame) -> tuple[DataFrame, list[str]]:
     return table.select(*cols), inputs
 
 
+def computed_once(data: DataFrame) -> DataFrame:
+    """The features, checkpointed and then persisted: fitting passes over them
+    many times. Over rows persisted alone, each task of each pass would also
+    report to the driver on every join and aggregate that the features came
+    from. Persisting first keeps rows in the partitions and order of the joins,
+    which decide where k-means starts."""
+    context = data.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(data.sparkSession))
+    joined = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return joined.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        joined.unpersist()
+
+
 def held_out(repo_id: F.Column) -> F.Column:
     """The evaluation split: one repository in five, by id."""
     return (repo_id % 5) == 0
@@ -78,7 +96,7 @@ def repo_health_clusters(table: DataFrame, model_path: str, out_path: str, k: in
     save the fitted pipeline and write ``(repo_id, cluster)`` plus the
     archived flag for inspection to ``out_path``; returns what was written."""
     data, inputs = numeric_features(table)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = computed_once(data)
     try:
         pipeline = Pipeline(stages=[
             VectorAssembler(inputCols=inputs, outputCol="raw"),

@@ -7,9 +7,11 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from repolens import jobs
+from repolens.plans import models
 from repolens.sources.http import fetch_live, with_parameters
 
 API = "https://api.codehub.example"
@@ -77,6 +79,28 @@ def test_checkpoint_walk_resumes(spark, sf0001):
     assert jobs.checkpoint_walk(spark, sf0001).count() == first
 
 
+def test_feature_families_are_not_broadcast(spark, sf0001):
+    plan = jobs.repo_feature_table(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [repo_id" in plan and "BroadcastHashJoin [repo_id" not in plan
+
+
+@pytest.mark.parametrize("fit", [models.repo_health_clusters])
+def test_models_fit_on_checkpointed_features(spark, monkeypatch, fit):
+    # made-up repositories
+    table = spark.range(9).selectExpr("id AS repo_id", "id % 2 = 0 AS archived").join(
+        spark.range(9).selectExpr("id AS repo_id", "id * 2 AS stars"), "repo_id")
+
+    class Fitting(Exception):
+        pass
+
+    def stop(pipeline, data):
+        raise Fitting(data._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(models.Pipeline, "fit", stop)
+    with pytest.raises(Fitting) as plan:
+        fit(table, "unused", "unused")
+    assert "Scan ExistingRDD" in str(plan.value) and "Join" not in str(plan.value)
+
+
 def test_archived_model_quality(spark, data_root):
     sf = os.path.join(data_root, "sf0.1")
     if not os.path.isdir(sf):

@@ -84,7 +84,7 @@ def test_feature_families_are_not_broadcast(spark, sf0001):
     assert "SortMergeJoin [repo_id" in plan and "BroadcastHashJoin [repo_id" not in plan
 
 
-@pytest.mark.parametrize("fit", [models.repo_health_clusters])
+@pytest.mark.parametrize("fit", [models.repo_health_clusters, models.archived_risk_model])
 def test_models_fit_on_checkpointed_features(spark, monkeypatch, fit):
     # made-up repositories
     table = spark.range(9).selectExpr("id AS repo_id", "id % 2 = 0 AS archived").join(
